@@ -25,7 +25,7 @@ def _cell(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("",)
-        return ("f", round(v, 6))
+        return ("f", float(v))
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -41,9 +41,25 @@ def _cell(v):
     return ("s", str(v))
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((c[0], round(c[1], 3)) if c[0] == "f" else c for c in row)
+
+
 def rows(df: pd.DataFrame) -> list[tuple]:
     df = df.astype(object).where(pd.notna(df), None)
-    return sorted(tuple(_cell(v) for v in r) for r in df.itertuples(index=False, name=None))
+    return sorted((tuple(_cell(v) for v in r) for r in df.itertuples(index=False, name=None)), key=_sort_key)
+
+
+def same_row(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x[0] == "f" and y[0] == "f":
+            if not math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same(spark_df, data_dir: str, sql: str, check_order_of_columns: bool = True) -> None:
@@ -58,4 +74,4 @@ def assert_same(spark_df, data_dir: str, sql: str, check_order_of_columns: bool
     g, w = rows(got), rows(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert same_row(a, b), (a, b)
