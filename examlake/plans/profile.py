@@ -95,6 +95,17 @@ def masked_extract_no_raw_id_job(spark: SparkSession, data_dir: str, lake: Lake
     return write_and_publish(spark, lake, out, MASKED_EXTRACT_NO_ID)
 
 
+def catalog_publish_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The masked extract written to the consumer zone and read back by its catalog name.
+
+    Publishing again after a rewrite replaces the catalog entry, so readers
+    by name see the rewritten columns and rows.
+    """
+    lake = lake or scratch_lake(spark, "catalog-publish")
+    out = masked_extract(read_table(spark, data_dir, "exam_records"))
+    return write_and_publish(spark, lake, out, "masked_extract_published")
+
+
 # Expected results over the table exam_records, in DuckDB SQL.
 
 STATE_PROFILE_SQL = """

@@ -49,14 +49,15 @@ def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "ordinal int, name string, type string")
 
 
-def read_parquet(spark: SparkSession, uri: str, merge_schema: bool = False) -> DataFrame:
-    """Read a Parquet dataset.
+def read_parquet(spark: SparkSession, uri: str | list[str], merge_schema: bool = False) -> DataFrame:
+    """Read a Parquet dataset, or several as one table.
 
     With ``merge_schema`` files whose column sets differ are read as one table
     holding the union of their columns (missing ones NULL); a column whose type
     differs between files makes the read fail instead of silently widening.
     """
-    return spark.read.option("mergeSchema", merge_schema).parquet(uri)
+    uris = [uri] if isinstance(uri, str) else list(uri)
+    return spark.read.option("mergeSchema", merge_schema).parquet(*uris)
 
 
 def _normalise(uri: str) -> str:
