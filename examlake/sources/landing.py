@@ -153,10 +153,15 @@ def typed_candidates(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _bad_value_position(name: str, kind: str) -> Column:
-    text = field(name)
-    fails = text.isNotNull() & parse_value(text, kind).isNull()
-    return F.when(fails, F.array_position(F.col("header"), F.lit(name)))
+def _fails(name: Column, text: Column) -> Column:
+    """True when a non-empty field does not parse as the type of the column its header names."""
+    by_kind: dict[str, list[str]] = {}
+    for col, kind in TYPED_COLUMNS:
+        by_kind.setdefault(kind, []).append(col)
+    bad = F.lit(False)
+    for kind, cols in by_kind.items():
+        bad = bad | (name.isin(*cols) & parse_value(text, kind).isNull())
+    return text.isNotNull() & (text != "") & bad
 
 
 def quarantined_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -164,12 +169,15 @@ def quarantined_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
     ``field_count`` when the line's field count differs from its header's;
     otherwise ``bad_value:<column>`` naming the first column, in header order,
-    whose non-empty text does not parse as its type.
+    whose non-empty text does not parse as its type. The header and the
+    fields are walked once, side by side, per line.
     """
-    first_bad = F.array_min(F.array(*[_bad_value_position(n, k) for n, k in TYPED_COLUMNS]))
-    reason = (
-        F.when(F.size("fields") != F.size("header"), F.lit("field_count"))
-        .when(first_bad.isNotNull(), F.concat(F.lit("bad_value:"), F.get(F.col("header"), (first_bad - 1).cast("int"))))
+    bad_names = F.filter(
+        F.zip_with(F.col("header"), F.col("fields"), lambda h, f: F.when(_fails(h, f), h)),
+        lambda n: n.isNotNull(),
+    )
+    reason = F.when(F.size("fields") != F.size("header"), F.lit("field_count")).otherwise(
+        F.concat(F.lit("bad_value:"), F.get(bad_names, 0))
     )
     return (
         data_lines(lines, manifest)
