@@ -35,15 +35,19 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[Col
     )
 
 
-def current_records(records: DataFrame) -> DataFrame:
+def current_records(records: DataFrame, whole_row_tie_break: bool = False) -> DataFrame:
     """Latest delivered version of each registration: greatest load time, then greatest file name.
 
-    Rows with a NULL id are dropped. Versions still tied are identical
-    re-deliveries, so which one stays does not matter.
+    Rows with a NULL id are dropped. Versions still tied should be identical
+    re-deliveries. With ``whole_row_tie_break`` a hash of the whole row
+    decides between tied rows that differ, so a recomputed partition keeps
+    the same row; it costs reading every column, so jobs that project a few
+    columns leave it off and keep their pruned scans.
     """
-    return latest_per_key(
-        records, ID, [F.col("loaded_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
-    )
+    order = [F.col("loaded_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
+    if whole_row_tie_break:
+        order.append(F.xxhash64(*records.columns).desc())
+    return latest_per_key(records, ID, order)
 
 
 def exact_duplicates_removed(records: DataFrame) -> DataFrame:
@@ -103,8 +107,13 @@ def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     Both inputs carry the same columns including ``loaded_at`` (NULL ranks
     lowest) and ``source_file`` (the tie-break). Rows with a NULL id drop out.
     """
+    both = current.unionByName(delivery)
     return latest_per_key(
-        current.unionByName(delivery),
+        both,
         ID,
-        [F.col("loaded_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()],
+        [
+            F.col("loaded_at").desc_nulls_last(),
+            F.col("source_file").desc_nulls_last(),
+            F.xxhash64(*both.columns).desc(),
+        ],
     )

@@ -8,13 +8,16 @@ processing zone.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examlake.operators.extracts import masked_extract
 from examlake.sources import landing
 from examlake.sources.files import read_parquet, schema_table, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
 from examlake.sources.tables import read_table
+from examlake.schema import LANDING_NAMES
 
 CANDIDATES = "candidates"
 QUARANTINE = "quarantine/landing_lines"
@@ -30,13 +33,19 @@ def convert_landing(spark: SparkSession, lines: DataFrame, manifest: DataFrame,
 
     The declared schema types every column; lines that fail it are written to
     the quarantine dataset with their reason, and the schema used is stored
-    beside the data.
+    beside the data. The lines are parsed once and kept (memory, then disk)
+    for both writes; a lost block is recomputed from the landing lines.
     """
-    typed = landing.typed_candidates(lines, manifest)
-    uri = lake.uri("processing", CANDIDATES)
-    write_parquet(typed, uri)
-    write_parquet(landing.quarantined_lines(lines, manifest), lake.uri("processing", QUARANTINE))
-    write_parquet(schema_table(spark, typed), lake.uri("processing", SCHEMAS))
+    parsed = landing.parsed_lines(lines, manifest).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed = parsed.select(*LANDING_NAMES, "source_file", "line_no")
+        uri = lake.uri("processing", CANDIDATES)
+        write_parquet(typed, uri)
+        quarantined = parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "text", "reason")
+        write_parquet(quarantined, lake.uri("processing", QUARANTINE))
+        write_parquet(schema_table(spark, typed), lake.uri("processing", SCHEMAS))
+    finally:
+        parsed.unpersist()
     return read_parquet(spark, uri)
 
 

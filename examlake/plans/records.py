@@ -16,8 +16,8 @@ from examlake.schema import LANDING_NAMES
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivered version of each registration."""
-    return records.current_records(read_table(spark, data_dir, "exam_records"))
+    """Latest delivered version of each registration, ties between differing rows broken by a row hash."""
+    return records.current_records(read_table(spark, data_dir, "exam_records"), whole_row_tie_break=True)
 
 
 def dedup_latest_records_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -144,13 +144,18 @@ def csv_scan(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def typed_columns() -> list[Column]:
+    """The 17 typed columns of a classified line, then ``source_file, line_no``."""
+    return [
+        *[parse_value(field(name), kind).alias(name) for name, kind in LANDING_COLUMNS],
+        F.col("source_file"),
+        F.col("line_no"),
+    ]
+
+
 def typed_candidates(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """All data lines typed: ids bigint, scores double, codes int, text kept exactly."""
-    return data_lines(lines, manifest).select(
-        *[parse_value(field(name), kind).alias(name) for name, kind in LANDING_COLUMNS],
-        "source_file",
-        "line_no",
-    )
+    return data_lines(lines, manifest).select(*typed_columns())
 
 
 def _fails(name: Column, text: Column) -> Column:
@@ -164,28 +169,37 @@ def _fails(name: Column, text: Column) -> Column:
     return text.isNotNull() & (text != "") & bad
 
 
-def quarantined_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Data lines that cannot be read cleanly, with the reason.
+def quarantine_reason() -> Column:
+    """Why a classified line cannot be read cleanly; NULL for a good line.
 
     ``field_count`` when the line's field count differs from its header's;
     otherwise ``bad_value:<column>`` naming the first column, in header order,
     whose non-empty text does not parse as its type. The header and the
-    fields are walked once, side by side, per line.
+    fields are walked once, side by side.
     """
     bad_names = F.filter(
         F.zip_with(F.col("header"), F.col("fields"), lambda h, f: F.when(_fails(h, f), h)),
         lambda n: n.isNotNull(),
     )
-    reason = F.when(F.size("fields") != F.size("header"), F.lit("field_count")).otherwise(
+    return F.when(F.size("fields") != F.size("header"), F.lit("field_count")).otherwise(
         F.concat(F.lit("bad_value:"), F.get(bad_names, 0))
     )
+
+
+def quarantined_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Data lines that cannot be read cleanly: ``source_file, line_no, text, reason``."""
     return (
         data_lines(lines, manifest)
-        .select("source_file", "line_no", "text", reason.alias("reason"))
+        .select("source_file", "line_no", "text", quarantine_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
+def parsed_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Data lines with their typed columns, raw text and quarantine reason, from one parse."""
+    return data_lines(lines, manifest).select(*typed_columns(), "text", quarantine_reason().alias("reason"))
+
+
 def _type_rule(values: DataFrame) -> DataFrame:
     v = F.col("value")
     integral = v.rlike(r"^-?[0-9]+$")
