@@ -39,6 +39,11 @@ def apply_score_revisions_job(spark: SparkSession, data_dir: str, lake: Lake | N
     return read_parquet(spark, uri).select("NU_INSCRICAO", "NU_NOTA_CN", "NU_NOTA_CH", "NU_NOTA_LC", "NU_NOTA_MT", "NU_NOTA_REDACAO", "applied_areas")
 
 
+def revision_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revision messages that cannot apply, counted per reason (unknown registration, stale, unknown area)."""
+    return revisions.rejected_revisions(*_inputs(spark, data_dir))
+
+
 def score_history_versions_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Validity-dated versions of each revised score, stored as the history table."""
     lake = lake or scratch_lake(spark, "score-history")
@@ -130,3 +135,15 @@ WHERE SG_UF_PROVA IS NOT NULL
 GROUP BY SG_UF_PROVA
 HAVING count(*) FILTER (WHERE TP_SEXO = 'M') > 0 AND count(*) FILTER (WHERE TP_SEXO = 'F') > 0
 """
+
+REVISION_REJECTIONS_SQL = f"""WITH {CURRENT_RECORDS_CTE},
+msgs AS (
+  SELECT DISTINCT revision_id, NU_INSCRICAO, upper(trim(SG_AREA)) AS area, NU_NOTA_NOVA, revised_at
+  FROM score_revisions),
+checked AS (
+  SELECT CASE WHEN m.area NOT IN ('CN', 'CH', 'LC', 'MT', 'REDACAO') THEN 'unknown_area'
+              WHEN c.loaded_at IS NULL THEN 'unknown_registration'
+              WHEN m.revised_at <= c.loaded_at THEN 'stale' END AS reason
+  FROM msgs m LEFT JOIN current c USING (NU_INSCRICAO))
+SELECT reason, count(*) AS n_messages FROM checked WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -20,6 +20,7 @@ CASES = [
     (revisions.apply_score_revisions_job, revisions.APPLY_SCORE_REVISIONS_SQL),
     (revisions.score_history_versions_job, revisions.SCORE_HISTORY_VERSIONS_SQL),
     (revisions.corrected_state_profile_job, revisions.CORRECTED_STATE_PROFILE_SQL),
+    (revisions.revision_rejections_job, revisions.REVISION_REJECTIONS_SQL),
     (analytics.score_histogram_job, analytics.SCORE_HISTOGRAM_SQL),
     (analytics.candidate_percentile_rank_job, analytics.CANDIDATE_PERCENTILE_RANK_SQL),
     (analytics.score_zscore_job, analytics.SCORE_ZSCORE_SQL),
