@@ -68,22 +68,32 @@ def input_fingerprint(*frames: DataFrame) -> str:
 
 
 class Journal:
-    """Completed steps of a refresh, one small dataset per step."""
+    """Completed steps of a refresh, one small marker dataset per step.
+
+    The markers are listed once when a run starts; each step then records its
+    own marker after its write has succeeded.
+    """
 
     def __init__(self, spark: SparkSession, lake: Lake, fingerprint: str):
         self.spark = spark
         self.root = lake.uri("processing", f"_refresh/{fingerprint}")
+        self.finished = self._read()
 
-    def done(self, step: str) -> bool:
+    def _read(self) -> set[str]:
         try:
-            return self.spark.read.parquet(f"{self.root}/{step}").count() > 0
+            markers = self.spark.read.parquet(f"{self.root}/*")
         except AnalysisException:
-            return False
+            return set()
+        return {r.step for r in markers.select("step").distinct().collect()}
+
+    def done(self, step: str) -> bool:
+        return step in self.finished
 
     def record(self, step: str) -> None:
         row = [(step, datetime.now(timezone.utc).replace(tzinfo=None))]
         marker = self.spark.createDataFrame(row, "step string, finished_at timestamp")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{step}")
+        self.finished.add(step)
 
 
 def state_summary(candidates: DataFrame) -> DataFrame:
