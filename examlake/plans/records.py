@@ -44,15 +44,22 @@ def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_records_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Rule violations per record; clean rows go to the validated dataset, others to quarantine."""
+    """Rule violations per record; clean rows land in the validated dataset, others in quarantine.
+
+    Both come from one pass: the checked records are written once, split by
+    status into ``checked_records/status=valid`` (the validated dataset) and
+    ``checked_records/status=quarantine`` (with their rule names).
+    """
     lake = lake or scratch_lake(spark, "validate")
     checked = quality.rule_violations(
         read_table(spark, data_dir, "exam_records"), read_table(spark, data_dir, "municipalities")
     )
-    write_parquet(checked.where(F.size("rules") == 0).drop("rules"), lake.uri("processing", "validated_records"))
-    bad_uri = lake.uri("processing", "quarantine/records")
-    write_parquet(checked.where(F.size("rules") > 0), bad_uri)
-    return read_parquet(spark, bad_uri).select(
+    status = F.when(F.size("rules") == 0, F.lit("valid")).otherwise(F.lit("quarantine"))
+    root = lake.uri("processing", "checked_records")
+    with_status = checked.withColumn("status", status)
+    write_parquet(with_status, root, partition_by=("status",))
+    stored = spark.read.schema(with_status.schema).parquet(root)
+    return stored.where(F.col("status") == "quarantine").select(
         "NU_INSCRICAO", "source_file", "loaded_at", F.explode("rules").alias("rule")
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators import aggregates as agg
@@ -9,6 +10,7 @@ from examlake.operators import revisions
 from examlake.operators.records import current_records
 from examlake.plans.profile import write_and_publish
 from examlake.plans.records import CURRENT_RECORDS_CTE
+from examlake.schema import SCORE_COLUMN
 from examlake.sources.files import read_parquet, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
 from examlake.sources.tables import read_table
@@ -29,14 +31,19 @@ def apply_score_revisions_job(spark: SparkSession, data_dir: str, lake: Lake | N
 
     The table is rebuilt from the current records and the whole feed, so
     applying the same feed again leaves it unchanged. Messages that cannot
-    apply are counted per reason beside it.
+    apply are counted per reason beside it; the current records are kept
+    (memory, then disk) for both writes instead of being derived twice.
     """
     lake = lake or scratch_lake(spark, "revisions")
     current, feed = _inputs(spark, data_dir)
-    uri = lake.uri("processing", "revised_records")
-    write_parquet(revisions.apply_revisions(current, feed), uri)
-    write_parquet(revisions.rejected_revisions(current, feed), lake.uri("processing", "revisions_rejected"))
-    return read_parquet(spark, uri).select("NU_INSCRICAO", "NU_NOTA_CN", "NU_NOTA_CH", "NU_NOTA_LC", "NU_NOTA_MT", "NU_NOTA_REDACAO", "applied_areas")
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        uri = lake.uri("processing", "revised_records")
+        write_parquet(revisions.apply_revisions(current, feed), uri)
+        write_parquet(revisions.rejected_revisions(current, feed), lake.uri("processing", "revisions_rejected"))
+    finally:
+        current.unpersist()
+    return read_parquet(spark, uri).select("NU_INSCRICAO", *SCORE_COLUMN.values(), "applied_areas")
 
 
 def revision_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
