@@ -49,12 +49,11 @@ DELTA_SCHEMA = (
 SUM_TYPE = "decimal(38,6)"
 
 
-def _later(a: tuple, b: tuple) -> bool:
-    """True when version key ``a`` (loaded_at, source_file) comes after ``b``; NULLs rank lowest."""
-    def key(v):
-        return (v[0] is not None, pd.Timestamp(v[0]) if v[0] is not None else pd.Timestamp.min, v[1] or "")
-
-    return key(a) > key(b)
+def _version_key(version: tuple) -> tuple:
+    """Order of versions: load time (missing lowest), then file name."""
+    loaded, source = version[0], version[1]
+    missing = loaded is None or loaded is pd.NaT
+    return (not missing, pd.Timestamp(loaded) if not missing else pd.Timestamp.min, source or "")
 
 
 def _plain(value):
@@ -68,21 +67,20 @@ def _plain(value):
 
 def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per registration: emit -1 for the version that stops counting and +1 for the one that starts."""
-    best = None
+    previous = tuple(state.get) if state.exists else None
+    best, best_key = previous, _version_key(previous) if previous is not None else None
+    fields = ("loaded_at", "source_file", *VERSION_FIELDS)
     for pdf in batches:
-        pdf = pdf.sort_values(["loaded_at", "source_file"], na_position="first")
-        row = pdf.iloc[-1]
-        candidate = tuple(_plain(row[c]) for c in ("loaded_at", "source_file", *VERSION_FIELDS))
-        if best is None or _later(candidate[:2], best[:2]):
-            best = candidate
-    previous = state.get if state.exists else None
-    if best is None or (previous is not None and not _later(best[:2], previous[:2])):
+        columns = [pdf[c].tolist() for c in fields]
+        for row in zip(*columns):
+            row_key = _version_key(row)
+            if best_key is None or row_key > best_key:
+                best, best_key = row, row_key
+    if best is None or best is previous:
         return
-    rows = []
-    if previous is not None:
-        rows.append((-1, *previous[2:]))
-    rows.append((1, *best[2:]))
+    best = tuple(_plain(v) for v in best)
     state.update(best)
+    rows = [(1, *best[2:])] if previous is None else [(-1, *previous[2:]), (1, *best[2:])]
     yield pd.DataFrame(rows, columns=["sign", *VERSION_FIELDS])
 
 
