@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.schema import PROFILE_COLUMNS
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -93,16 +95,17 @@ def state_score_means(candidates: DataFrame) -> DataFrame:
     return group_means(candidates.where(F.col(STATE).isNotNull()), STATE, SCORE_MEANS)
 
 
-def state_profile(candidates: DataFrame) -> DataFrame:
+def state_profile(candidates: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL state having both sex codes: mean age band, counts, mean scores.
 
     Equal to inner-joining the three summaries above, computed in one scan and
     one shuffle: the NULL-state filter and the both-codes condition stand in
-    for the rows the joins would drop.
+    for the rows the joins would drop. ``extra_keys`` splits each state
+    further (by exam year, say).
     """
     return (
         candidates.where(F.col(STATE).isNotNull())
-        .groupBy(STATE)
+        .groupBy(STATE, *extra_keys)
         .agg(
             F.avg(AGE_BAND_MEAN["med_nu_idade"]).alias("med_nu_idade"),
             *category_count_columns("TP_SEXO", SEX_CODES),
@@ -112,6 +115,11 @@ def state_profile(candidates: DataFrame) -> DataFrame:
     )
 
 
+def state_year_profile(candidates: DataFrame) -> DataFrame:
+    """The state profile per exam year: one row per non-NULL state and year having both sex codes."""
+    return state_profile(candidates, ("NU_ANO",)).select(STATE, "NU_ANO", *[c for c in PROFILE_COLUMNS if c != STATE])
+
+
 def state_profile_from_summaries(age: DataFrame, sex: DataFrame, scores: DataFrame) -> DataFrame:
     """The state profile from the three stored summaries, joined on the state."""
     return join_on_key([age, sex, scores], STATE)

@@ -117,3 +117,27 @@ def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
             F.xxhash64(*both.columns).desc(),
         ],
     )
+
+
+def delivery_file_summary(records: DataFrame) -> DataFrame:
+    """Per delivered file: rows, distinct registrations, rows still current, and its load window.
+
+    A row is current when no version of its registration was loaded later (or
+    at the same time from a later file); copies of the current version all
+    count. A file whose rows are mostly superseded was largely corrected by
+    later deliveries. One shuffle of three narrow columns by registration
+    flags the rows, one aggregate per file counts them.
+    """
+    latest = Window.partitionBy(ID).orderBy(
+        F.col("loaded_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()
+    )
+    flagged = records.select(ID, "loaded_at", "source_file").withColumn(
+        "_current", F.when(F.col(ID).isNotNull() & (F.rank().over(latest) == 1), F.lit(1))
+    )
+    return flagged.groupBy("source_file").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(ID).alias("n_registrations"),
+        F.count("_current").alias("n_current"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators import aggregates as agg
 from examlake.operators.extracts import masked_extract
+from examlake.operators.records import current_records
 from examlake.sources.catalog import publish
 from examlake.sources.files import read_parquet, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
@@ -51,6 +52,11 @@ def state_profile_job(spark: SparkSession, data_dir: str, lake: Lake | None = No
     return write_and_publish(spark, lake, profile, STATE_PROFILE)
 
 
+def state_year_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state profile per exam year over current records (latest version per registration)."""
+    return agg.state_year_profile(current_records(read_table(spark, data_dir, "exam_records")))
+
+
 def state_age_band_mean_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Mean age-band code per state (NULL state included), stored as ``uf_idade``."""
     lake = lake or scratch_lake(spark, "uf-idade")
@@ -154,3 +160,22 @@ SELECT '*****' || substring(CAST(NU_INSCRICAO AS VARCHAR), 5, 4) || '***' AS ins
        NU_NOTA_MT, SG_UF_PROVA
 FROM exam_records
 """
+
+STATE_YEAR_PROFILE_SQL = """
+WITH current AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY NU_INSCRICAO ORDER BY loaded_at DESC, source_file DESC) AS _rn
+    FROM exam_records WHERE NU_INSCRICAO IS NOT NULL)
+  WHERE _rn = 1)
+SELECT SG_UF_PROVA, NU_ANO,
+       avg(TP_FAIXA_ETARIA) AS med_nu_idade,
+       count(*) FILTER (WHERE TP_SEXO = 'M') AS count_m,
+       count(*) FILTER (WHERE TP_SEXO = 'F') AS count_f,
+       avg(NU_NOTA_MT) AS med_mt, avg(NU_NOTA_CN) AS med_cn,
+       avg(NU_NOTA_CH) AS med_ch, avg(NU_NOTA_LC) AS med_lc
+FROM current
+WHERE SG_UF_PROVA IS NOT NULL
+GROUP BY SG_UF_PROVA, NU_ANO
+HAVING count(*) FILTER (WHERE TP_SEXO = 'M') > 0 AND count(*) FILTER (WHERE TP_SEXO = 'F') > 0
+"""

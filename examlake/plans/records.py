@@ -28,6 +28,11 @@ def dedup_latest_records_job(spark: SparkSession, data_dir: str, lake: Lake | No
     return read_parquet(spark, uri)
 
 
+def delivery_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, registrations, rows still current and the load window."""
+    return records.delivery_file_summary(read_table(spark, data_dir, "exam_records"))
+
+
 def exact_duplicate_removal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct full record."""
     return records.exact_duplicates_removed(read_table(spark, data_dir, "exam_records"))
@@ -210,3 +215,15 @@ SELECT p.CO_MUNICIPIO_PROVA, p.NO_MUNICIPIO_PROVA, m.NO_MUNICIPIO, p.n_rows,
          false) AS normalized
 FROM pairs p JOIN municipalities m ON p.CO_MUNICIPIO_PROVA = m.CO_MUNICIPIO
 """
+
+DELIVERY_FILE_SUMMARY_SQL = """
+WITH flagged AS (
+  SELECT NU_INSCRICAO, loaded_at, source_file,
+         CASE WHEN NU_INSCRICAO IS NOT NULL AND rank() OVER (
+                PARTITION BY NU_INSCRICAO ORDER BY loaded_at DESC NULLS LAST, source_file DESC NULLS LAST) = 1
+              THEN 1 END AS is_current
+  FROM exam_records)
+SELECT source_file, count(*) AS n_rows, count(DISTINCT NU_INSCRICAO) AS n_registrations,
+       count(is_current) AS n_current, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM flagged GROUP BY source_file
+"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from examlake.plans import analytics, estimates, items, records, revisions
+from examlake.plans import analytics, estimates, items, profile, records, revisions
 from tests.oracle import assert_same
 
 CASES = [
+    (profile.state_year_profile_job, profile.STATE_YEAR_PROFILE_SQL),
+    (records.delivery_file_summary_job, records.DELIVERY_FILE_SUMMARY_SQL),
     (records.dedup_latest_records_job, records.DEDUP_LATEST_RECORDS_SQL),
     (records.exact_duplicate_removal_job, records.EXACT_DUPLICATE_REMOVAL_SQL),
     (records.registration_conflicts_job, records.REGISTRATION_CONFLICTS_SQL),
