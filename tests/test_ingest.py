@@ -65,3 +65,17 @@ def test_refresh_publishes_the_profile_of_converted_landing_rows(spark, sf001):
     expected = sorted(map(tuple, agg.state_profile(landing.typed_candidates(t.landing_lines, t.landing_manifest)).collect()))
     first = sorted(map(tuple, refresh.lake_refresh_job(spark, sf001).collect()))
     assert first == expected
+
+
+def test_second_refresh_leaves_identical_datasets(spark, sf001):
+    from examlake.sources.lake import scratch_lake
+
+    t = Tables(spark, sf001)
+    lake = scratch_lake(spark, "refresh-twice")
+    first = {k: sorted(map(tuple, v.collect()), key=str) for k, v in refresh.refresh(spark, lake, t.landing_lines, t.landing_manifest).items()}
+    second = {k: sorted(map(tuple, v.collect()), key=str) for k, v in refresh.refresh(spark, lake, t.landing_lines, t.landing_manifest).items()}
+    assert first.keys() == second.keys() == {
+        "candidates", "state_summary", "uf_idade", "uf_sexo", "uf_notas", "masked_extract", "state_profile"
+    }
+    assert first == second
+    assert sorted(map(tuple, spark.table("examlake_consumer.state_profile").collect()), key=str) == first["state_profile"]

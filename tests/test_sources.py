@@ -135,3 +135,13 @@ def test_republish_shows_new_columns_and_no_stale_rows(spark, scratch):
     again = publish(spark, uri, "test_consumer", "extract", os.path.join(scratch, "catalog"))
     assert again.columns == ["id", "v", "w"]
     assert [tuple(r) for r in spark.table("test_consumer.extract").collect()] == [(3, "c", 1.5)]
+
+
+def test_failed_overwrite_is_reported(spark, scratch):
+    from examlake.sources.files import DatasetLostError
+
+    uri = os.path.join(scratch, "fails")
+    write_parquet(spark.range(3), uri)
+    failing = spark.range(3).withColumn("x", F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))))
+    with pytest.raises(DatasetLostError):
+        write_parquet(failing, uri)
