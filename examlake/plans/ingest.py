@@ -55,6 +55,11 @@ def csv_to_parquet_job(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return convert_landing(spark, lines, manifest, lake or scratch_lake(spark, "csv-to-parquet"))
 
 
+def convert_delivered_files(spark: SparkSession, landing_uri: str, manifest: DataFrame, lake: Lake) -> DataFrame:
+    """Convert delivered files found under ``landing_uri`` (paths relative to it name the files)."""
+    return convert_landing(spark, landing.lines_from_files(spark, landing_uri), manifest, lake)
+
+
 def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every landed file as text fields, mapped by header name."""
     return landing.csv_scan(*_landing(spark, data_dir))

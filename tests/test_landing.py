@@ -46,3 +46,24 @@ def test_quarantine_matches_plain_reading(spark, data_root, folder):
     )
     want = sorted((r[-2], r[-1], reason) for r, reason in scanned_rows(d) if reason)
     assert got == want
+
+
+def test_delivered_files_read_as_the_stored_lines(spark, data_root, tmp_path):
+    import duckdb
+
+    d = f"{data_root}/odd"
+    rows = duckdb.sql(f"SELECT source_file, line_no, raw FROM '{d}/landing_lines.parquet' ORDER BY 1, 2").fetchall()
+    files: dict[str, list[bytes]] = {}
+    for name, _, raw in rows:
+        files.setdefault(name, []).append(bytes(raw))
+    for name, lines in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"".join(lines))
+    read = landing.lines_from_files(spark, str(tmp_path))
+    assert sorted((r.source_file, r.line_no, bytes(r.raw)) for r in read.collect()) == sorted(
+        (n, i, bytes(raw)) for n, i, raw in rows
+    )
+    manifest = Tables(spark, d).landing_manifest
+    got = sorted(_norm(r) for r in landing.typed_candidates(read, manifest).collect())
+    assert got == sorted(_norm(r) for r, _ in scanned_rows(d, typed=True))
