@@ -39,23 +39,32 @@ TYPED_COLUMNS = tuple((name, kind) for name, kind in LANDING_COLUMNS if kind not
 def lines_from_files(spark: SparkSession, uri: str, root: str | None = None) -> DataFrame:
     """Delivered files under ``uri`` as stored lines: ``source_file, line_no, raw``.
 
-    Each file is read as bytes and cut after every line feed. The cut goes
-    through ISO-8859-1, which maps each byte to one character and back, so the
-    bytes of every line (its line end included) come out unchanged whatever
-    the file's own encoding. ``source_file`` is the path relative to ``root``
-    (default: ``uri``). A file is one task, which suits delivery files of a
-    few thousand lines.
+    ``source_file`` is the path relative to ``root`` (default: ``uri``). A file
+    is one task, which suits delivery files of a few thousand lines.
     """
-    base = (root or uri).rstrip("/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    pieces = F.split(text, "(?<=\n)", -1)
-    anchor = base.split(":", 1)[-1].lstrip("/")
+    return split_files(files, root or uri)
+
+
+def split_files(files: DataFrame, root: str) -> DataFrame:
+    """Rows of ``path, content`` (the binary-file source) cut into stored lines.
+
+    Each file's bytes are cut after every line feed. The cut goes through
+    ISO-8859-1, which maps each byte to one character and back, so the bytes
+    of every line (its line end included) come out unchanged whatever the
+    file's own encoding.
+    """
+    anchor = root.rstrip("/").split(":", 1)[-1].lstrip("/")
     relative = F.substring(F.col("path"), F.locate(anchor, F.col("path")) + len(anchor) + 1, F.lit(1 << 30))
+    pieces = F.split(F.decode(F.col("content"), "ISO-8859-1"), "(?<=\\n)", -1)
     return (
         files.select(relative.alias("source_file"), F.posexplode(pieces).alias("pos", "piece"))
         .where(F.length("piece") > 0)
-        .select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), F.encode("piece", "ISO-8859-1").alias("raw"))
+        .select(
+            "source_file",
+            (F.col("pos") + 1).cast("int").alias("line_no"),
+            F.encode("piece", "ISO-8859-1").alias("raw"),
+        )
     )
 
 

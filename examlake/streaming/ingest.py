@@ -1,7 +1,9 @@
 """Landing files ingested once each as they arrive.
 
-The stream source is a folder into which each delivered file lands as its
-stored lines (``source_file, line_no, raw``), one data file per delivery. The
+The stream source is either the landing folder itself, where delivered files
+arrive as they are (read whole by the binary-file source and cut into lines
+per micro-batch), or a folder of stored lines (``source_file, line_no,
+raw``), one data file per delivery. The
 file source's checkpoint records which files each micro-batch consumed, so a
 restarted stream resumes with the first unfinished file and never reads a
 finished one again. A micro-batch holds whole files, so it is parsed as a
@@ -20,6 +22,7 @@ from examlake.sources import landing
 from examlake.streaming.sinks import BATCH, read_batches, write_batch
 
 LINE_SCHEMA = "source_file string, line_no int, raw binary"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landing_stream(spark: SparkSession, arrivals: str, files_per_batch: int = 1) -> DataFrame:
@@ -27,10 +30,31 @@ def landing_stream(spark: SparkSession, arrivals: str, files_per_batch: int = 1)
     return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
 
 
+def delivered_file_stream(spark: SparkSession, landing_uri: str, files_per_batch: int = 1) -> DataFrame:
+    """Delivered files arriving under ``landing_uri``, as ``path, content`` rows of the binary-file source."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(FILE_SCHEMA)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing_uri)
+        .select("path", "content")
+    )
+
+
 def start_incremental_ingest(
-    lines: DataFrame, manifest: DataFrame, target_root: str, quarantine_root: str, checkpoint: str
+    lines: DataFrame,
+    manifest: DataFrame,
+    target_root: str,
+    quarantine_root: str,
+    checkpoint: str,
+    files_root: str | None = None,
 ) -> StreamingQuery:
+    """Start the ingest; ``lines`` streams stored lines, or whole files when ``files_root`` names their root."""
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        if files_root is not None:
+            batch = landing.split_files(batch, files_root)
         write_batch(landing.typed_candidates(batch, manifest), target_root, batch_id)
         write_batch(landing.quarantined_lines(batch, manifest), quarantine_root, batch_id)
 
