@@ -125,14 +125,22 @@ def delivery_file_summary(records: DataFrame) -> DataFrame:
     A row is current when no version of its registration was loaded later (or
     at the same time from a later file); copies of the current version all
     count. A file whose rows are mostly superseded was largely corrected by
-    later deliveries. One shuffle of three narrow columns by registration
-    flags the rows, one aggregate per file counts them.
+    later deliveries. The latest (load time, file) per registration is a
+    partial aggregate, so a registration delivered very often costs one row
+    per task before the shuffle; joining it back flags the current rows, and
+    adaptive execution splits a skewed join key.
     """
-    latest = Window.partitionBy(ID).orderBy(
-        F.col("loaded_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()
+    rows = records.select(ID, "loaded_at", "source_file")
+    latest = (
+        rows.where(F.col(ID).isNotNull())
+        .groupBy(ID)
+        .agg(F.max(F.struct(F.col("loaded_at").alias("l"), F.col("source_file").alias("s"))).alias("_latest"))
     )
-    flagged = records.select(ID, "loaded_at", "source_file").withColumn(
-        "_current", F.when(F.col(ID).isNotNull() & (F.rank().over(latest) == 1), F.lit(1))
+    flagged = rows.join(latest, ID, "left").withColumn(
+        "_current",
+        F.when(
+            (F.col("loaded_at") == F.col("_latest.l")) & (F.col("source_file") == F.col("_latest.s")), F.lit(1)
+        ),
     )
     return flagged.groupBy("source_file").agg(
         F.count("*").alias("n_rows"),
