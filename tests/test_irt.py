@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 from examlake.operators.irt import ability_modes
+from examlake.operators.records import current_records
+from examlake.operators.scores import area_scores
 from examlake.plans import item_response, items
 
 
@@ -42,3 +44,6 @@ def test_calibration_and_abilities_behave(spark, sf001):
     both = ab.merge(scored, on=["NU_INSCRICAO", "area"])
     assert len(both) == len(ab) == len(scored)
     assert both.theta.corr(both.n_correct) > 0.9
+    published = area_scores(current_records(spark.read.parquet(f"{sf001}/exam_records.parquet"))).toPandas()
+    joined = ab.merge(published, on=["NU_INSCRICAO", "area", "NU_ANO"])
+    assert joined.theta.corr(joined.score) > 0.9
