@@ -79,3 +79,51 @@ def test_second_refresh_leaves_identical_datasets(spark, sf001):
     }
     assert first == second
     assert sorted(map(tuple, spark.table("examlake_consumer.state_profile").collect()), key=str) == first["state_profile"]
+
+
+def test_schema_inference_on_odd_rows(spark, odd_dir):
+    rows = [r for r, _ in scanned_rows(odd_dir)]
+    want = {name: _infer([r[i] for r in rows if r[i] is not None]) for i, name in enumerate(LANDING_NAMES)}
+    got = {r.name: r.type for r in ingest.csv_infer_schema_job(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_zone_roundtrip_is_the_masked_extract_of_converted_rows(spark, sf001):
+    got = sorted(map(tuple, ingest.zone_roundtrip_job(spark, sf001).collect()), key=str)
+    typed = [r for r, _ in scanned_rows(sf001, typed=True)]
+    ids = LANDING_NAMES.index("NU_INSCRICAO")
+    mt, uf = LANDING_NAMES.index("NU_NOTA_MT"), LANDING_NAMES.index("SG_UF_PROVA")
+    want = sorted(
+        ((r[ids], None if r[ids] is None else "*****" + str(r[ids])[4:8] + "***", r[mt], r[uf]) for r in typed), key=str
+    )
+    assert got == want
+
+
+def test_new_delivery_merges_by_latest_version(spark, sf001):
+    from datetime import timezone
+
+    from examlake.plans import records as record_jobs
+
+    old = duckdb.sql(
+        f"SELECT {', '.join(LANDING_NAMES)}, source_file, loaded_at FROM '{sf001}/exam_records.parquet'"
+    ).fetchall()
+    delivered = dict(duckdb.sql(f"SELECT source_file, delivered_at FROM '{sf001}/landing_manifest.parquet'").fetchall())
+    new = [(*r[:-1], delivered.get(r[-2])) for r, _ in scanned_rows(sf001, typed=True)]
+    best: dict[int, tuple] = {}
+
+    def key(row):
+        loaded = row[-1]
+        return (loaded is not None, loaded.astimezone(timezone.utc) if loaded is not None else None, row[-2] or "")
+
+    for row in [*old, *new]:
+        if row[0] is None:
+            continue
+        if row[0] not in best or key(row) > key(best[row[0]]):
+            best[row[0]] = row
+    got = {r.NU_INSCRICAO: r for r in record_jobs.append_new_delivery_job(spark, sf001).collect()}
+    assert got.keys() == best.keys()
+    for rid, row in best.items():
+        assert got[rid].source_file == row[-2]
+        assert got[rid].NU_NOTA_MT == row[LANDING_NAMES.index("NU_NOTA_MT")] or (
+            got[rid].NU_NOTA_MT is None and row[LANDING_NAMES.index("NU_NOTA_MT")] is None
+        )
