@@ -9,6 +9,7 @@ from examlake.operators import quality, records
 from examlake.operators.joins import dimension
 from examlake.plans.ingest import QUARANTINE
 from examlake.sources import landing
+from examlake.sources.catalog import write_bucketed
 from examlake.sources.files import read_parquet, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
 from examlake.sources.tables import read_table
@@ -20,12 +21,30 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.current_records(read_table(spark, data_dir, "exam_records"), whole_row_tie_break=True)
 
 
+PROCESSING_DATABASE = "examlake_processing"
+
+
 def dedup_latest_records_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Current records written as the deduplicated processing dataset and read back."""
+    """Current records written as the deduplicated processing table, bucketed by registration.
+
+    Later jobs that join or group the current records by registration (score
+    revisions, answer sheets) read the table's layout instead of shuffling
+    the records again. The bucket count follows the session's shuffle
+    partitions, so the window's output needs no further exchange to be written.
+    """
     lake = lake or scratch_lake(spark, "dedup")
-    uri = lake.uri("processing", "current_records")
-    write_parquet(current_records(spark, data_dir), uri)
-    return read_parquet(spark, uri)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = write_bucketed(
+        spark,
+        current_records(spark, data_dir),
+        lake.uri("processing", "current_records"),
+        PROCESSING_DATABASE,
+        "current_records",
+        ("NU_INSCRICAO",),
+        buckets,
+        lake.uri("processing", "_catalog"),
+    )
+    return table
 
 
 def delivery_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

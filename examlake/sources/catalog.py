@@ -37,3 +37,33 @@ def publish(
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.catalog.createTable(f"{database}.{table}", path=uri, source="parquet")
     return spark.table(full)
+
+
+def write_bucketed(
+    spark: SparkSession,
+    df: DataFrame,
+    uri: str,
+    database: str,
+    table: str,
+    keys: tuple[str, ...],
+    buckets: int,
+    database_location: str | None = None,
+) -> DataFrame:
+    """Write ``df`` to ``uri`` as a table bucketed and sorted by ``keys``; returns it read by name.
+
+    Joins and aggregations on ``keys`` over the table then reuse its layout
+    instead of shuffling it again; only the other side of a join is shuffled
+    into the same number of buckets.
+    """
+    ensure_database(spark, database, database_location)
+    full = f"{_quote(database)}.{_quote(table)}"
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .option("path", uri)
+        .format("parquet")
+        .saveAsTable(f"{database}.{table}")
+    )
+    return spark.table(full)
