@@ -45,3 +45,19 @@ def test_refresh_rejects_unknown_steps(spark, sf001):
     manifest = spark.read.parquet(f"{sf001}/landing_manifest.parquet")
     with pytest.raises(ValueError):
         refresh(spark, scratch_lake(spark, "refresh"), lines, manifest, until="no_such_step")
+
+
+def test_bucketed_current_records_are_not_shuffled_again(spark, sf001):
+    import re
+
+    from examlake.operators.revisions import apply_revisions
+    from examlake.plans.records import dedup_latest_records_job
+
+    current = dedup_latest_records_job(spark, sf001)
+    feed = spark.read.parquet(f"{sf001}/score_revisions.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(apply_revisions(current, feed))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
