@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions.stats import pearson
-from examlake.operators.joins import dimension
+from examlake.operators.joins import small_side
 from examlake.schema import AREAS, presence, score
 
 ID = "NU_INSCRICAO"
@@ -92,7 +92,7 @@ def percentile_ranks(current: DataFrame) -> DataFrame:
         "score",
         F.when(F.col("n") == 1, F.lit(0.0)).otherwise(F.col("below") / (F.col("n") - 1)).alias("pct_rank"),
     )
-    return scores.join(dimension(ranks), [*groups, "score"]).select(ID, "area", "NU_ANO", "score", "pct_rank")
+    return scores.join(small_side(ranks), [*groups, "score"]).select(ID, "area", "NU_ANO", "score", "pct_rank")
 
 
 def zscores(current: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def zscores(current: DataFrame) -> DataFrame:
         F.count("*").alias("_n"), F.avg("score").alias("_mean"), F.stddev_samp("score").alias("_sd")
     )
     z = F.when((F.col("_n") >= 2) & (F.col("_sd") > 0), (F.col("score") - F.col("_mean")) / F.col("_sd"))
-    return scores.join(dimension(stats), ["area", "NU_ANO"]).select(
+    return scores.join(small_side(stats), ["area", "NU_ANO"]).select(
         ID, "area", "NU_ANO", "score", z.alias("zscore")
     )
 
