@@ -17,7 +17,8 @@ column expressions in one map-side pass:
 
 The manifest and the per-file headers are the only inputs joined to the
 lines. Both hold one row per file and are broadcast when their counted size
-allows it, so the lines themselves are never shuffled.
+allows it, so the lines themselves are never shuffled. The headers are stored
+once before they are counted, so checking their size costs no extra pass.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import dimension
+from examlake.operators.joins import dimension, small_side
 from examlake.schema import LANDING_COLUMNS, LANDING_NAMES
 
 # Split on a semicolon followed by an even number of double quotes up to the
@@ -133,7 +134,7 @@ def classified_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     is_data``. ``is_data`` is false for blank lines and header copies.
     """
     decoded = decoded_lines(lines, manifest)
-    headers = dimension(file_headers(decoded))
+    headers = small_side(file_headers(decoded))
     body = decoded.where(F.col("line_no") > 1)
     is_blank = F.col("text").rlike(r"^\s*$")
     is_header_copy = F.col("text") == F.col("header_text")
