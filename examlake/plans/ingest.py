@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators.extracts import masked_extract
 from examlake.sources import landing
-from examlake.sources.files import read_parquet, schema_table, write_parquet
+from examlake.sources.files import read_csv, read_parquet, schema_table, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
 from examlake.sources.tables import read_table
 from examlake.schema import LANDING_NAMES
@@ -28,6 +28,17 @@ def _landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "landing_lines"), read_table(spark, data_dir, "landing_manifest")
 
 
+def ingest(spark: SparkSession, src: str, dst: str, schema=None, **options) -> DataFrame:
+    """Convert a directory of ``;``-delimited files with headers to Parquet at ``dst``; returns it read back.
+
+    Every row and column is kept. With ``schema`` the files are read once with
+    the declared types; without it types are inferred from all values first.
+    Reader options (``encoding``, ``enforceSchema`` ...) pass through.
+    """
+    write_parquet(read_csv(spark, src, schema=schema, **options), dst)
+    return read_parquet(spark, dst)
+
+
 def convert_landing(spark: SparkSession, lines: DataFrame, manifest: DataFrame, lake: Lake) -> DataFrame:
     """Convert landed files into the typed processing dataset; returns it read back.
 

@@ -41,6 +41,7 @@ from examlake.plans.profile import (
     UF_SEX,
     catalog_location,
 )
+from examlake.sources import landing
 from examlake.sources.catalog import publish
 from examlake.sources.files import read_parquet, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
@@ -173,6 +174,13 @@ def refresh(
     return {step: read(step) for step in uris if journal.done(step)}
 
 
+def refresh_landing_zone(
+    spark: SparkSession, lake: Lake, manifest: DataFrame, until: str | None = None
+) -> dict[str, DataFrame]:
+    """Refresh from the files delivered in the lake's landing zone (paths relative to it name the files)."""
+    return refresh(spark, lake, landing.lines_from_files(spark, lake.zone("landing")), manifest, until)
+
+
 def lake_refresh_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The whole dataflow from landing files; returns the published state profile read by name."""
     lake = lake or scratch_lake(spark, "refresh")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators import aggregates as agg
 from examlake.operators.extracts import masked_extract
+from examlake.sources import landing
 from examlake.sources.catalog import publish
 from examlake.sources.files import (
     OverlappingWriteError,
@@ -145,3 +147,42 @@ def test_failed_overwrite_is_reported(spark, scratch):
     failing = spark.range(3).withColumn("x", F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))))
     with pytest.raises(DatasetLostError):
         write_parquet(failing, uri)
+
+
+def test_ingest_keeps_every_row_and_column(spark, scratch):
+    from examlake.plans.ingest import ingest
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-1.csv"), "w", encoding="utf-8") as f:
+        f.write(GOLDEN_CSV)
+    out = ingest(spark, folder, os.path.join(scratch, "processing", "candidates"))
+    assert out.count() == 10
+    assert out.columns[-1] == "EXTRA" and len(out.columns) == 9
+    assert sorted(r.EXTRA for r in out.collect() if r.EXTRA) == ["a", "b;c"]
+
+
+def test_refresh_from_delivered_files(spark, data_root, tmp_path):
+    import duckdb
+
+    from examlake.plans import refresh as refresh_plan
+    from examlake.sources.lake import Lake
+
+    d = f"{data_root}/sf0.01"
+    lake = Lake.under(str(tmp_path / "lake"))
+    for name, line_no, raw in duckdb.sql(f"SELECT * FROM '{d}/landing_lines.parquet' ORDER BY 1, 2").fetchall():
+        path = tmp_path / "lake" / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "ab") as f:
+            f.write(bytes(raw))
+    manifest = spark.read.parquet(f"{d}/landing_manifest.parquet")
+    from_files = refresh_plan.refresh_landing_zone(spark, lake, manifest)["state_profile"]
+    lines = spark.read.parquet(f"{d}/landing_lines.parquet")
+    want = agg.state_profile(landing.typed_candidates(lines, manifest))
+    got, expected = sorted(map(tuple, from_files.collect())), sorted(map(tuple, want.collect()))
+    assert len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert all(
+            math.isclose(x, y, rel_tol=1e-12) if isinstance(x, float) and isinstance(y, float) else x == y
+            for x, y in zip(a, b)
+        )
