@@ -293,7 +293,7 @@ def manifest_reconciliation(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each landed file's header against the most common one.
 
-    The reference header is the one most files share, ties to the text that
+    The common header is the one most files share, ties to the text that
     sorts first. ``matches`` means equal field by field; ``reordered`` means
     the same names, each once, in another order.
     """
