@@ -303,14 +303,14 @@ def schema_drift(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .select(F.min_by("header", F.struct((-F.col("n")).alias("rank"), F.col("header_text"))).alias("ref"))
     )
-    reference = most_common.select("ref").scalar()
-    reference_sorted = most_common.select(F.array_sort("ref")).scalar()
+    common = most_common.select("ref").scalar()
+    common_sorted = most_common.select(F.array_sort("ref")).scalar()
     h = F.col("header")
-    matches = h == reference
+    matches = h == common
     same_names = (
-        (F.size(h) == F.size(reference))
+        (F.size(h) == F.size(common))
         & (F.size(F.array_distinct(h)) == F.size(h))
-        & (F.array_sort(h) == reference_sorted)
+        & (F.array_sort(h) == common_sorted)
     )
     return headers.select(
         "source_file",
