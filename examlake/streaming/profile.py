@@ -5,8 +5,10 @@ Each registration counts once, with its latest delivered version (greatest
 nothing is dropped as late.
 
 ``applyInPandasWithState`` keeps, per registration, the version that
-currently counts. When a later version arrives it emits two delta rows: the
-old version's contribution with sign -1 and the new one's with sign +1. Each
+currently counts; registrations are grouped into hash buckets so that one
+Python call handles many of them with pandas. When a later version arrives it
+emits two delta rows: the old version's contribution with sign -1 and the new
+one's with sign +1. Each
 micro-batch folds its deltas into a per-state totals table (sums and counts,
 one row per state), so the work per batch grows with the batch, not with the
 history. Totals are written per batch id on top of the previous batch's
@@ -35,64 +37,102 @@ ID = "NU_INSCRICAO"
 SCORES = ("NU_NOTA_MT", "NU_NOTA_CN", "NU_NOTA_CH", "NU_NOTA_LC")
 VERSION_FIELDS = ("SG_UF_PROVA", "TP_FAIXA_ETARIA", "TP_SEXO", *SCORES)
 
-INPUT_COLUMNS = (ID, "loaded_at", "source_file", *VERSION_FIELDS)
-
-STATE_SCHEMA = (
-    "loaded_at timestamp, source_file string, SG_UF_PROVA string, TP_FAIXA_ETARIA int, TP_SEXO string, "
-    "NU_NOTA_MT double, NU_NOTA_CN double, NU_NOTA_CH double, NU_NOTA_LC double"
+# Short names of the per-version values kept in state, with their Spark types.
+KEPT = (
+    ("id", "bigint"),
+    ("lt", "bigint"),
+    ("sf", "string"),
+    ("uf", "string"),
+    ("age", "int"),
+    ("sex", "string"),
+    ("mt", "double"),
+    ("cn", "double"),
+    ("ch", "double"),
+    ("lc", "double"),
 )
+KEPT_NAMES = tuple(n for n, _ in KEPT)
+VALUE_NAMES = ("uf", "age", "sex", "mt", "cn", "ch", "lc")
+STATE_SCHEMA = ", ".join(f"{n} array<{t}>" for n, t in KEPT)
 DELTA_SCHEMA = (
     "sign int, SG_UF_PROVA string, TP_FAIXA_ETARIA int, TP_SEXO string, "
     "NU_NOTA_MT double, NU_NOTA_CN double, NU_NOTA_CH double, NU_NOTA_LC double"
 )
+LOWEST = -(2**62)
 
 SUM_TYPE = "decimal(38,6)"
 
 
-def _version_key(version: tuple) -> tuple:
-    """Order of versions: load time (missing lowest), then file name."""
-    loaded, source = version[0], version[1]
-    missing = loaded is None or loaded is pd.NaT
-    return (not missing, pd.Timestamp(loaded) if not missing else pd.Timestamp.min, source or "")
-
-
-def _plain(value):
-    """A pandas or numpy scalar as a plain Python value; missing values as None."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    return value.item() if hasattr(value, "item") else value
-
-
-def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per registration: emit -1 for the version that stops counting and +1 for the one that starts."""
-    previous = tuple(state.get) if state.exists else None
-    best, best_key = previous, _version_key(previous) if previous is not None else None
-    fields = ("loaded_at", "source_file", *VERSION_FIELDS)
-    for pdf in batches:
-        columns = [pdf[c].tolist() for c in fields]
-        for row in zip(*columns):
-            row_key = _version_key(row)
-            if best_key is None or row_key > best_key:
-                best, best_key = row, row_key
-    if best is None or best is previous:
+def _latest(rows: pd.DataFrame) -> pd.DataFrame:
+    """The latest version of each registration: greatest load time (missing lowest), then file name."""
+    order = rows.assign(_lt=rows["lt"].astype(float).fillna(float(LOWEST)), _sf=rows["sf"].fillna(""))
+    order = order.sort_values(["id", "_lt", "_sf"], kind="mergesort")
+    return order.drop_duplicates("id", keep="last").drop(columns=["_lt", "_sf"])
+
+
+def _as_list(series: pd.Series, kind: str) -> list:
+    convert = {"bigint": int, "int": int, "double": float, "string": str}[kind]
+    return [None if v is None or (not isinstance(v, str) and pd.isna(v)) else convert(v) for v in series.tolist()]
+
+
+def bucket_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one bucket of registrations: -1 for versions that stop counting, +1 for those that start.
+
+    The state holds the counting version of every registration in the bucket
+    as parallel arrays. Each incoming chunk is first cut to its latest
+    version per registration, so a registration delivered many times adds
+    one row per chunk.
+    """
+    incoming = _latest(pd.concat([_latest(chunk) for chunk in batches], ignore_index=True))
+    if state.exists:
+        held = pd.DataFrame({name: values for name, values in zip(KEPT_NAMES, state.get)})
+    else:
+        held = pd.DataFrame({name: pd.Series(dtype=object) for name in KEPT_NAMES})
+    merged = incoming.merge(held, on="id", how="left", suffixes=("", "_old"), indicator=True)
+    fresh = (merged["_merge"] == "left_only").to_numpy()
+    lt = merged["lt"].astype(float).fillna(float(LOWEST))
+    lt_old = merged["lt_old"].astype(float).fillna(float(LOWEST))
+    sf, sf_old = merged["sf"].fillna(""), merged["sf_old"].fillna("")
+    later = ((lt > lt_old) | ((lt == lt_old) & (sf > sf_old))).to_numpy()
+    changed = merged[fresh | later]
+    if changed.empty:
         return
-    best = tuple(_plain(v) for v in best)
-    state.update(best)
-    rows = [(1, *best[2:])] if previous is None else [(-1, *previous[2:]), (1, *best[2:])]
-    yield pd.DataFrame(rows, columns=["sign", *VERSION_FIELDS])
-
-
-def version_delta_stream(records: DataFrame) -> DataFrame:
-    """Contribution deltas of a stream of candidate records, one pair per superseded version."""
+    replaced = changed[~fresh[fresh | later]]
+    plus = changed[list(VALUE_NAMES)].assign(sign=1)
+    minus = replaced[[f"{v}_old" for v in VALUE_NAMES]].set_axis(list(VALUE_NAMES), axis=1).assign(sign=-1)
+    kept = pd.concat([held[~held["id"].isin(changed["id"])], changed[list(KEPT_NAMES)]], ignore_index=True)
+    state.update(tuple(_as_list(kept[name], kind) for name, kind in KEPT))
+    deltas = pd.concat([minus, plus], ignore_index=True)
+    deltas["age"] = deltas["age"].astype("Int32")
+    yield deltas.rename(
+        columns={"uf": "SG_UF_PROVA", "age": "TP_FAIXA_ETARIA", "sex": "TP_SEXO", "mt": "NU_NOTA_MT",
+                 "cn": "NU_NOTA_CN", "ch": "NU_NOTA_CH", "lc": "NU_NOTA_LC"}
+    )[["sign", *VERSION_FIELDS]]
+
+
+def version_delta_stream(records: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Contribution deltas of a stream of candidate records, one pair per superseded version.
+
+    Registrations are grouped into ``buckets`` state keys by a hash of the
+    id, so each Python call handles a bucket of registrations at once; pick
+    about one bucket per thousand registrations expected.
+    """
     return (
-        records.select(*INPUT_COLUMNS)
-        .where(F.col(ID).isNotNull())
-        .groupBy(ID)
-        .applyInPandasWithState(
-            version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        records.where(F.col(ID).isNotNull())
+        .select(
+            F.pmod(F.xxhash64(ID), F.lit(buckets)).alias("bucket"),
+            F.col(ID).alias("id"),
+            F.unix_micros("loaded_at").alias("lt"),
+            F.col("source_file").alias("sf"),
+            F.col("SG_UF_PROVA").alias("uf"),
+            F.col("TP_FAIXA_ETARIA").alias("age"),
+            F.col("TP_SEXO").alias("sex"),
+            F.col("NU_NOTA_MT").alias("mt"),
+            F.col("NU_NOTA_CN").alias("cn"),
+            F.col("NU_NOTA_CH").alias("ch"),
+            F.col("NU_NOTA_LC").alias("lc"),
         )
+        .groupBy("bucket")
+        .applyInPandasWithState(bucket_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
 
 
@@ -141,7 +181,7 @@ def profile_from_totals(totals: DataFrame) -> DataFrame:
     ).select(*PROFILE_COLUMNS)
 
 
-def start_state_profile(records: DataFrame, totals_root: str, checkpoint: str) -> StreamingQuery:
+def start_state_profile(records: DataFrame, totals_root: str, checkpoint: str, buckets: int = 1024) -> StreamingQuery:
     """Start the stream: deltas per arriving batch folded into ``totals_root``; drains what is available."""
     spark = records.sparkSession
 
@@ -150,7 +190,7 @@ def start_state_profile(records: DataFrame, totals_root: str, checkpoint: str) -
         write_batch(fold_totals(previous, batch), totals_root, batch_id)
 
     return (
-        version_delta_stream(records)
+        version_delta_stream(records, buckets)
         .writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
