@@ -77,3 +77,49 @@ def test_streaming_load_counts_equal_batch_counts(spark):
     want = loads.daily_load_counts(_all_rows(spark))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.where(F.col("state").isNull()).count() == 1
+
+
+REVISION_SCHEMA = "revision_id long, NU_INSCRICAO long, SG_AREA string, NU_NOTA_NOVA double, revised_at timestamp, motivo string"
+
+# Made-up revision messages: out of time order, re-sent whole, a tie on revised_at, one older than its record,
+# one for an unknown registration, an annulment and an area with stray case and blanks.
+MESSAGES = [
+    [
+        (10, 1, "MT", 530.0, _t(5), "recount"),
+        (11, 2, " ch", 560.0, _t(6), "appeal"),
+        (12, 99, "MT", 100.0, _t(6), "unknown registration"),
+    ],
+    [
+        (13, 1, "MT", 525.0, _t(4), "older message arriving late"),
+        (10, 1, "MT", 530.0, _t(5), "recount"),
+        (14, 3, "REDACAO", None, _t(7), "annulled"),
+    ],
+    [
+        (15, 2, "CH", 570.0, _t(6), "same time, higher id"),
+        (16, 3, "LC", 330.0, _t(1), "before the record was loaded"),
+        (17, 7, "xx", 1.0, _t(9), "unknown area"),
+    ],
+]
+
+
+def test_streaming_revisions_equal_batch_revisions(spark):
+    from examlake.operators.revisions import revised_scores
+    from examlake.streaming import revisions as stream_revisions
+
+    records = spark.createDataFrame([r for rows in DELIVERIES for r in rows], SCHEMA).withColumn(
+        "NU_NOTA_REDACAO", F.lit(800.0)
+    )
+    current = current_records(records)
+    lake = scratch_lake(spark, "stream-revisions-test")
+    root = lake.uri("landing", "revisions")
+    for k, rows in enumerate(MESSAGES):
+        spark.createDataFrame(rows, REVISION_SCHEMA).coalesce(1).write.parquet(f"{root}/{k:04d}")
+    feed = spark.readStream.schema(REVISION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/*")
+    got = stream_revisions.stream_revision_upsert(
+        feed, current, lake.uri("processing", "winners"), lake.uri("processing", "ckpt")
+    )
+    want = revised_scores(current, spark.createDataFrame([m for rows in MESSAGES for m in rows], REVISION_SCHEMA))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    by_id = {r.NU_INSCRICAO: r for r in got.collect()}
+    assert by_id[1].NU_NOTA_MT == 530.0 and by_id[2].NU_NOTA_CH == 570.0
+    assert by_id[3].NU_NOTA_REDACAO is None and by_id[3].NU_NOTA_LC == 320.0
