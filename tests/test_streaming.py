@@ -123,3 +123,56 @@ def test_streaming_revisions_equal_batch_revisions(spark):
     by_id = {r.NU_INSCRICAO: r for r in got.collect()}
     assert by_id[1].NU_NOTA_MT == 530.0 and by_id[2].NU_NOTA_CH == 570.0
     assert by_id[3].NU_NOTA_REDACAO is None and by_id[3].NU_NOTA_LC == 320.0
+
+
+# Made-up delivery files in the landing layout, with the awkward cases a sender produces.
+HEADER = (
+    "NU_INSCRICAO;NU_ANO;TP_FAIXA_ETARIA;TP_SEXO;CO_MUNICIPIO_PROVA;NO_MUNICIPIO_PROVA;SG_UF_PROVA;TP_PRESENCA_CN;"
+    "TP_PRESENCA_CH;TP_PRESENCA_LC;TP_PRESENCA_MT;NU_NOTA_CN;NU_NOTA_CH;NU_NOTA_LC;NU_NOTA_MT;NU_NOTA_REDACAO;Q006"
+)
+FIRST_FILE = (
+    "﻿" + HEADER + "\r\n"
+    "240000000001;2023;5;M;3550308;\"São Paulo; Centro\";SP;1;1;1;1;500.1;600.2;550.3;700.4;800;B\r\n"
+    "\r\n"
+    + HEADER + "\r\n"
+    "240000000002;2023;6;F;3550308;SAO PAULO;sp ;1;1;1;1;n/a;600;550;700;;C\r\n"
+    "240000000003;2023;7\r\n"
+).encode("utf-8")
+SECOND_FILE = (
+    HEADER.replace("TP_SEXO;CO_MUNICIPIO_PROVA", "CO_MUNICIPIO_PROVA;TP_SEXO") + "\n"
+    "0240000000004;2023;8;3304557;F;Niterói;RJ;1;1;1;1;500,5;600,5;550,5;700,5;640,0;D;extra\n"
+).encode("latin-1")
+
+
+def test_file_ingest_stream_equals_batch_parse(spark, tmp_path):
+    from examlake.sources import landing
+    from examlake.streaming import ingest
+
+    root = tmp_path / "landing"
+    (root / "2023").mkdir(parents=True)
+    manifest = spark.createDataFrame(
+        [("2023/one.csv", _t(1), "UTF-8", ";", 3), ("2023/two.csv", _t(2), "ISO-8859-1", ";", 1)],
+        "source_file string, delivered_at timestamp, encoding string, delimiter string, declared_rows bigint",
+    )
+    lake = scratch_lake(spark, "file-ingest-test")
+
+    def run():
+        ingest.start_incremental_ingest(
+            ingest.delivered_file_stream(spark, str(root)), manifest, lake.uri("processing", "candidates"),
+            lake.uri("processing", "quarantine"), lake.uri("processing", "ckpt"), files_root=str(root),
+        ).awaitTermination()
+
+    (root / "2023" / "one.csv").write_bytes(FIRST_FILE)
+    run()
+    (root / "2023" / "two.csv").write_bytes(SECOND_FILE)
+    run()
+    got = ingest.ingested(spark, lake.uri("processing", "candidates"))
+    want = landing.typed_candidates(landing.lines_from_files(spark, str(root)), manifest)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    rows = {r.NU_INSCRICAO: r for r in got.collect()}
+    assert set(rows) == {240000000001, 240000000002, 240000000003, 240000000004}
+    assert rows[240000000001].NO_MUNICIPIO_PROVA == "São Paulo; Centro"
+    assert rows[240000000002].NU_NOTA_CN is None and rows[240000000002].SG_UF_PROVA == "sp "
+    assert rows[240000000003].TP_SEXO is None
+    assert rows[240000000004].TP_SEXO == "F" and rows[240000000004].NU_NOTA_CN == 500.5
+    assert rows[240000000004].NO_MUNICIPIO_PROVA == "Niterói"
