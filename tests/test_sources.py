@@ -186,3 +186,15 @@ def test_refresh_from_delivered_files(spark, data_root, tmp_path):
             math.isclose(x, y, rel_tol=1e-12) if isinstance(x, float) and isinstance(y, float) else x == y
             for x, y in zip(a, b)
         )
+
+
+def test_command_line_ingest(spark, scratch, capsys):
+    from examlake.__main__ import main
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-1.csv"), "w", encoding="utf-8") as f:
+        f.write(GOLDEN_CSV)
+    assert main(["ingest", folder, os.path.join(scratch, "out")]) == 0
+    assert "wrote 10 rows" in capsys.readouterr().out
+    assert read_parquet(spark, os.path.join(scratch, "out")).count() == 10
