@@ -5,7 +5,8 @@ masks identifiers, builds per-state and per-school profiles, applies score
 revisions, analyses answer sheets and publishes results as catalog tables.
 Every operator is a lazy DataFrame transformation planned by Catalyst; jobs
 in ``examlake.plans`` compose them over a lake with landing, processing and
-consumer zones.
+consumer zones; ``python -m examlake`` runs the ingest and the whole dataflow
+from a shell.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
