@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.sources.lake import shared_dir
+from examlake.llm.storage import stored
 
 TRAINED_ROLES = ("assistant",)
 _TURN = r"(?s)<turn ([^>]*)>(.*?)</turn>"
@@ -41,8 +41,7 @@ def branches(messages: DataFrame) -> DataFrame:
     ``messages`` has unique ``id`` and ``parent``, NULL at a root. Each round
     doubles the distance covered, so a tree of depth d takes log2(d) rounds.
     """
-    shared_dir(messages.sparkSession)
-    jumps = messages.where("parent is not null").select("id", F.col("parent").alias("up")).checkpoint()
+    jumps = messages.where("parent is not null").select("id", F.col("parent").alias("up")).transform(stored)
     replied = jumps.select(F.col("up").alias("id")).distinct()
     leaves = messages.select("id").join(replied, "id", "left_anti")
     paths = leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("distance"))
@@ -51,9 +50,9 @@ def branches(messages: DataFrame) -> DataFrame:
         further = paths.join(jumps, "id").select(
             "leaf", F.col("up").alias("id"), (F.col("distance") + reach).alias("distance")
         )
-        paths = paths.unionByName(further).checkpoint()
+        paths = paths.unionByName(further).transform(stored)
         next_jumps = jumps.select(F.col("id").alias("from"), F.col("up").alias("id"))
-        jumps = next_jumps.join(jumps, "id").select(F.col("from").alias("id"), "up").checkpoint()
+        jumps = next_jumps.join(jumps, "id").select(F.col("from").alias("id"), "up").transform(stored)
         reach *= 2
     return paths
 
@@ -78,7 +77,7 @@ def format_trees(messages: DataFrame, per_tree: int = 1, trained_roles: tuple[st
     ).select("id", "m.*").where("id is not null")
     ids = messages.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
     links = messages.select("id", "parent", "score").join(ids, "parent", "left")
-    links = links.select("id", F.when(F.col("known"), F.col("parent")).alias("parent"), "score").checkpoint()
+    links = links.select("id", F.when(F.col("known"), F.col("parent")).alias("parent"), "score").transform(stored)
 
     on_path = branches(links.select("id", "parent"))
     summed = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.sources.lake import shared_dir
+from examlake.llm.storage import stored
 
 
 def _to_smallest(edges: DataFrame, upwards: bool) -> DataFrame:
@@ -32,12 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Rounds alternate between both moves until every edge leads to the smallest
     node of its component; their number grows with the logarithm of its size.
     """
-    shared_dir(edges.sparkSession)
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = edges.distinct().checkpoint()
+    edges = edges.distinct().transform(stored)
     before = None
     while True:
-        edges = _to_smallest(_to_smallest(edges, upwards=True), upwards=False).checkpoint()
+        edges = _to_smallest(_to_smallest(edges, upwards=True), upwards=False).transform(stored)
         state = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if state == before:
             break

@@ -22,20 +22,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.sources.lake import shared_dir
+from examlake.llm.storage import stored
 
 MIN_WORDS = 5
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, twin, line, words): the words of each line; ``twin`` tells apart texts of one id."""
-    text = F.col(f"`{text_col}`")
-    lines = docs.select(
-        F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("twin"), F.posexplode(F.split(text, "\n"))
-    )
-    words = F.filter(F.split("col", _SPACE), lambda word: word != "")
-    return lines.select("id", "twin", F.col("pos").alias("line"), words.alias("words"))
+def document_key(id_col: Column, text: Column) -> Column:
+    """Tells documents apart, also different texts under one id; ordered by id."""
+    return F.struct(id_col.alias("id"), F.xxhash64(text).alias("twin"))
 
 
 def _half_keys() -> Column:
@@ -53,76 +48,69 @@ def _half_keys() -> Column:
 
 
 def _word_keys(lines: DataFrame) -> DataFrame:
-    """(key, left_out, place): a key without each word, and one for each gap."""
-    words = lines.select("place", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
+    """(key, left_out, doc, line): a key without each word, and one for each gap.
+
+    ``copy`` tells apart rows that repeat a document. The rows of a document are
+    in one partition already, so the windows below move no data.
+    """
+    words = lines.select("doc", "line", "copy", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
     words = words.select(
-        "place",
+        "doc",
+        "line",
+        "copy",
         "at",
         F.xxhash64("at", "word").alias("ahead"),
         F.xxhash64(F.col("n") - F.col("at"), "word").alias("behind"),
     )
-    order = Window.partitionBy("place").orderBy("at")
+    own = Window.partitionBy("doc", "line", "copy")
+    order = own.orderBy("at")
     before = F.coalesce(F.bit_xor("ahead").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     seen = F.bit_xor("behind").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.bit_xor("behind").over(Window.partitionBy("place"))
-    hashes = words.select("place", "at", "ahead", "behind", before.alias("before"), total.bitwiseXOR(seen).alias("after"))
-    last = F.lead("at").over(order).isNull()
-    keys = F.array(
-        F.struct(F.xxhash64("at", "before", "after").alias("key"), F.lit(True).alias("left_out")),
-        F.struct(
-            F.xxhash64("at", "before", F.col("after").bitwiseXOR(F.col("behind"))).alias("key"),
-            F.lit(False).alias("left_out"),
-        ),
+    total = F.bit_xor("behind").over(own.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    hashes = words.select(
+        "doc",
+        "line",
+        "at",
+        "ahead",
+        "behind",
+        before.alias("before"),
+        total.bitwiseXOR(seen).alias("after"),
+        F.lead("at").over(order).isNull().alias("last"),
+    )
+    without = F.struct(F.xxhash64("at", "before", "after").alias("key"), F.lit(True).alias("left_out"))
+    gap = F.struct(
+        F.xxhash64("at", "before", F.col("after").bitwiseXOR(F.col("behind"))).alias("key"),
+        F.lit(False).alias("left_out"),
     )
     end = F.struct(
         F.xxhash64(F.col("at") + 1, F.col("before").bitwiseXOR(F.col("ahead")), F.lit(0).cast("long")).alias("key"),
         F.lit(False).alias("left_out"),
     )
-    hashes = hashes.withColumn("last", last)
     return hashes.select(
-        "place", F.inline(F.when(F.col("last"), F.concat(keys, F.array(end))).otherwise(keys))
+        F.inline(F.when(F.col("last"), F.array(without, gap, end)).otherwise(F.array(without, gap))), "doc", "line"
     )
 
 
-def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
-) -> DataFrame:
-    """(id, twin, line) of every line with an earlier exact or near duplicate; lines count from 0."""
-    shared_dir(docs.sparkSession)
-    place = F.struct("id", "twin", "line")
-    numbered = _numbered_lines(docs, id_col, text_col).where(F.size("words") >= min_words)
-    lines = numbered.select(
-        place.alias("place"),
-        F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words")).alias("content"),
-        _half_keys().alias("halves"),
-    ).checkpoint()
-    first = lines.groupBy("content").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")
-    )
-    first = first.checkpoint()
-
+def _may_have_near(first: DataFrame) -> DataFrame:
+    """(doc, wanted): the lines that share a half with another line, by document."""
     halves = first.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = halves.join(shared, "half", "left_semi").select("first").distinct()
-    candidates = candidates.groupBy("first.id", "first.twin").agg(F.collect_set("first.line").alias("wanted"))
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).withColumn(
-        "twin", F.xxhash64("text")
-    )
-    texts = texts.alias("t").join(
-        candidates.alias("c"), F.col("t.id").eqNullSafe(F.col("c.id")) & (F.col("t.twin") == F.col("c.twin"))
-    )
-    wanted = texts.select("t.id", "t.twin", F.split("t.text", "\n").alias("lines"), F.explode("c.wanted").alias("line"))
-    wanted = wanted.select(
-        place.alias("place"),
-        F.filter(F.split(F.get("lines", F.col("line")), _SPACE), lambda word: word != "").alias("words"),
-    ).dropDuplicates(["place"])
+    lines = halves.join(shared, "half", "left_semi").select("first.*")
+    return lines.groupBy("doc").agg(F.collect_set("line").alias("wanted"))
+
 
-    keys = _word_keys(wanted).checkpoint()
+def _near_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc, line) of the wanted lines within one word of an earlier one."""
+    lines = texts.join(wanted, "doc").withColumn("copy", F.monotonically_increasing_id())
+    lines = lines.select("doc", "copy", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line"))
+    words = F.filter(F.split(F.get("lines", F.col("line")), _SPACE), lambda word: word != "")
+    keys = _word_keys(lines.select("doc", "copy", "line", words.alias("words")))
+    place = F.struct("doc", "line")
     earliest = (
         keys.groupBy("key")
         .agg(
-            F.min(F.when(F.col("left_out"), F.col("place"))).alias("without"),
-            F.min(F.when(~F.col("left_out"), F.col("place"))).alias("whole"),
+            F.min(F.when(F.col("left_out"), place)).alias("without"),
+            F.min(F.when(~F.col("left_out"), place)).alias("whole"),
             F.count("*").alias("n"),
         )
         .where("n > 1 and without is not null")
@@ -130,12 +118,37 @@ def repeated_lines(
     )
     # A key without a word meets any line; a whole line meets only lines without a word.
     rival = F.when(F.col("left_out"), F.least("without", "whole")).otherwise(F.col("without"))
-    near = keys.join(earliest, "key").where(rival < F.col("place")).select(F.col("place").alias("first")).distinct()
+    return keys.join(earliest, "key").where(rival < place).select("doc", "line").distinct()
+
+
+def repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
+    """(doc, line) of every line with an earlier exact or near duplicate.
 
-    flagged = first.join(near.withColumn("near", F.lit(True)), "first", "left").where("copies > 1 or near")
+    ``doc`` holds the id and a hash of the text; lines count from 0.
+    """
+    text = F.col(f"`{text_col}`")
+    texts = docs.select(document_key(F.col(f"`{id_col}`"), text).alias("doc"), text.alias("text"))
+    numbered = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    words = F.filter(F.split("content", _SPACE), lambda word: word != "")
+    numbered = numbered.select(F.struct("doc", "line").alias("place"), words.alias("words"))
+    numbered = numbered.where(F.size("words") >= min_words)
+    content = [F.xxhash64("words").alias("content"), F.xxhash64(F.lit(1), "words").alias("check")]
+
+    first = stored(
+        numbered.select(*content, "place", _half_keys().alias("halves"))
+        .groupBy("content", "check")
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
+    )
+    near = stored(_near_lines(texts, stored(_may_have_near(first))))
+    near = near.select(F.struct("doc", "line").alias("first"), F.lit(True).alias("near"))
+    flagged = stored(
+        first.drop("halves").join(near, "first", "left").where("copies > 1 or near").drop("copies")
+    )
     return (
-        lines.select("place", "content")
-        .join(flagged.select("content", "first", "near"), "content")
+        numbered.select(*content, "place")
+        .join(flagged, ["content", "check"])
         .where(F.col("near") | (F.col("first") < F.col("place")))
         .select("place.*")
         .distinct()
@@ -148,14 +161,12 @@ def remove_repeated_lines(
     """Drop repeated lines: struct ``row`` as given, struct ``found`` with text, n_lines and n_removed."""
     removed = (
         repeated_lines(docs, id_col, text_col, min_words)
-        .groupBy("id", "twin")
+        .groupBy("doc")
         .agg(F.sort_array(F.collect_list("line")).alias("removed"))
     )
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
     text = F.col(f"row.`{text_col}`")
-    joined = rows.join(
-        removed, F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("twin")), "left"
-    )
+    joined = rows.join(removed, document_key(F.col(f"row.`{id_col}`"), text) == F.col("doc"), "left")
     lines = F.split(text, "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")
     return joined.select(

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from examlake.llm.batches import map_column
 from examlake.llm.components import connected_components
 from examlake.llm.words import RangeHasher, mix, text_slices
-from examlake.sources.lake import shared_dir
+from examlake.llm.storage import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -152,8 +152,8 @@ def _loose_groups(texts: DataFrame) -> DataFrame:
         "content",
         "sketch",
         F.when(F.col("n") > BUCKET_ROWS, F.col("path")).alias("whole"),
-    ).checkpoint()
-    links = _bucket_links(rows.select("key", "content", "sketch")).checkpoint()
+    ).transform(stored)
+    links = _bucket_links(rows.select("key", "content", "sketch")).transform(stored)
     leaders = links.where("a = b").select("key", F.col("a").alias("content"))
     leaders = rows.where("whole is not null").join(leaders, ["key", "content"], "left_semi")
     across = _bucket_links(leaders.select(F.col("whole").alias("key"), "content", "sketch"))
@@ -233,12 +233,11 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     different texts among them. ``first`` marks the document that stands for its
     class; ``n_same`` counts the rows with this id and text.
     """
-    shared_dir(docs.sparkSession)
     runs = n_runs()
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     keyed = source.withColumn("twin", F.xxhash64("text"))
     traced = map_column(keyed, "text", lambda column: trace(column, runs), _TRACES, ["id", "twin"])
-    traced = traced.select("row.*", "found.*").checkpoint()
+    traced = traced.select("row.*", "found.*").transform(stored)
     texts = (
         traced.where("content is not null")
         .groupBy("content")
@@ -248,9 +247,9 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             F.first("paths").alias("paths"),
             F.first("sketch").alias("sketch"),
         )
-        .checkpoint()
+        .transform(stored)
     )
-    groups = _loose_groups(texts).checkpoint()
+    groups = _loose_groups(texts).transform(stored)
 
     chosen = groups.join(texts, F.col("node") == F.col("content")).select("component", "content", "copies", "first.*")
     chosen = chosen.withColumnsRenamed({"id": "first_id", "twin": "first_twin"})
@@ -264,7 +263,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "shingles binary",
         ["component", "content", "copies"],
     )
-    links = _settle(sets.select("row.*", "found.*").dropDuplicates(["content"])).checkpoint()
+    links = _settle(sets.select("row.*", "found.*").dropDuplicates(["content"])).transform(stored)
 
     counts = links.where("a = b").groupBy(F.col("a").alias("content")).agg(
         F.sum("n_links").alias("n_links"), F.sum("n_texts").alias("n_texts")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from examlake.llm.batches import map_column
 from examlake.llm.fm_index import FmIndex
 from examlake.llm.words import RangeHasher, covered, text_slices
-from examlake.sources.lake import shared_dir
+from examlake.llm.storage import stored
 
 WINDOW = 20
 ANCHOR = 8
@@ -146,19 +146,18 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, twin, start, n): runs of n windows, from word ``start``, that also start earlier."""
-    shared_dir(docs.sparkSession)
     text = F.col(f"`{text_col}`").alias("text")
     keyed = docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("twin"), text)
     cut = map_column(keyed, "text", segments, _SEGMENTS, ["id", "twin"])
     found = cut.select("row.*", F.inline("found.segments"))
     shared = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     place = F.struct("id", "twin", "start")
-    found = found.join(shared, "anchor").checkpoint()
+    found = found.join(shared, "anchor").transform(stored)
 
     firsts = (
         found.groupBy("anchor", "content")
         .agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("n").alias("n"))
-        .checkpoint()
+        .transform(stored)
     )
     later = (
         found.join(firsts.where("times > 1").select("anchor", "content", "first"), ["anchor", "content"])
@@ -167,7 +166,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
     several = firsts.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1").select("anchor")
-    open_segments = firsts.join(several, "anchor").select("first.*", "n", "anchor").checkpoint()
+    open_segments = firsts.join(several, "anchor").select("first.*", "n", "anchor").transform(stored)
     total = open_segments.agg(F.sum(F.col("n") + WINDOW - 1)).first()[0] or 0
     wanted = open_segments.groupBy("id", "twin").agg(
         F.collect_list(F.struct("start", "n", "anchor")).alias("wanted")
