@@ -33,12 +33,12 @@ from examlake.llm.batches import map_column
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 SHORT_PIECE = 64
 _NONE = 1 << 32
 _WIDE_SPACE = re.compile(r"\s |\s\Z| \s|\A\s").search
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)").split
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 
 
 def _byte_letters() -> dict[str, int]:

@@ -4,7 +4,8 @@ A page is read as a sequence of tags and pieces of text. Words and tags have
 weights: the log ratio of how often they occur inside and outside the article of
 labelled pages, which are pages whose markup names their article. The main text
 is the contiguous run of the sequence with the highest sum, found in one scan;
-menus, adverts, comments and other side matter inside the run are left out.
+menus, adverts, comments and other side matter inside the run do not count and
+are left out.
 
 Character references are decoded, white space within a block becomes one space,
 and blocks follow each other in page order. A NULL or empty page, or one without
@@ -43,7 +44,7 @@ _SIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 _TAG = re.compile(r"""</?([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
-_LABELS = {"text": 1.0, "side text": -4.0}
+_UNLABELLED = {"text": 1.0}
 _OTHER_TAG = -0.5
 MAX_WEIGHT = 4.0
 
@@ -62,7 +63,7 @@ def page_parts(page: str) -> Iterator[tuple[str, str, int, bool]]:
         start = len(page) if start < 0 else start
         if start > at and not hidden:
             text = html.unescape(page[at:start])
-            yield "side text" if side else "text", text, len(text.split()), article
+            yield "side text" if side else "text", text, 0 if side else len(text.split()), article
         if start == len(page):
             return
         if page.startswith("<!--", start):
@@ -136,15 +137,12 @@ def fit_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
     )
     inside, outside = sum(r.inside for r in rows), sum(r.outside for r in rows)
     if not inside or not outside:
-        return dict(_LABELS)
+        return dict(_UNLABELLED)
     weights = {
         r.kind: math.log((r.inside + 1) / (inside + 1)) - math.log((r.outside + 1) / (outside + 1)) for r in rows
     }
     weights = {k: max(-MAX_WEIGHT, min(MAX_WEIGHT, w)) for k, w in weights.items()}
-    return weights | {
-        "text": max(weights.get("text", 0), _LABELS["text"]),
-        "side text": min(weights.get("side text", 0), _LABELS["side text"]),
-    }
+    return weights | {"text": max(weights.get("text", 0), _UNLABELLED["text"])}
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:

@@ -188,7 +188,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .sortWithinPartitions("id", "twin", "start")
     )
     matched = shards.select("id", "twin", "start", "words").mapInArrow(_search_shard, later.schema)
-    return later.unionByName(matched)
+    return later.unionByName(matched).transform(stored)
 
 
 def _without(column: pa.Array) -> list[list]:
