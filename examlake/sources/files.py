@@ -60,18 +60,19 @@ def read_parquet(spark: SparkSession, uri: str | list[str], merge_schema: bool =
     return spark.read.option("mergeSchema", merge_schema).parquet(*uris)
 
 
-def _normalise(uri: str) -> str:
-    uri = uri.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if uri.startswith(prefix):
-            uri = uri[len(prefix):]
-    return uri
+def _qualified(spark: SparkSession, path) -> str:
+    """The full name of a Hadoop path: relative ones resolved, nothing escaped."""
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    return path.getFileSystem(conf).makeQualified(path).toString().rstrip("/")
 
 
 def reads_from(df: DataFrame, uri: str) -> bool:
     """True when any file scanned by ``df`` lies inside ``uri``."""
-    target = _normalise(uri) + "/"
-    return any(_normalise(f).startswith(target) for f in df.inputFiles())
+    spark = df.sparkSession
+    jvm = spark._jvm
+    target = _qualified(spark, jvm.org.apache.hadoop.fs.Path(uri)) + "/"
+    files = (jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in df.inputFiles())
+    return any(_qualified(spark, f).startswith(target) for f in files)
 
 
 def write_parquet(df: DataFrame, uri: str, partition_by: tuple[str, ...] = ()) -> None:

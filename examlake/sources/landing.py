@@ -33,6 +33,10 @@ from examlake.schema import LANDING_COLUMNS, LANDING_NAMES
 # end of the line, i.e. a semicolon outside quotes.
 FIELD_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
+# Letters that windows-1252 has where ISO-8859-1 has control characters.
+_CONTROLS = bytes(range(0x80, 0xA0)).decode("iso-8859-1")
+_WINDOWS_LETTERS = bytes(range(0x80, 0xA0)).decode("windows-1252", errors="replace")
+
 TEXT_TYPES = {"string"}
 TYPED_COLUMNS = tuple((name, kind) for name, kind in LANDING_COLUMNS if kind not in TEXT_TYPES)
 
@@ -70,25 +74,30 @@ def split_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def _charset(encoding: Column) -> Column:
-    """Spark charset name for an announced encoding; NULL stands for UTF-8."""
+    """Charset name for an announced encoding; NULL stands for UTF-8, an unknown name is an error."""
     key = F.upper(F.regexp_replace(encoding, "[^A-Za-z0-9]", ""))
     return (
         F.when(key.isin("ISO88591", "LATIN1", "L1", "ISOLATIN1"), F.lit("ISO-8859-1"))
+        .when(key.isin("WINDOWS1252", "CP1252"), F.lit("windows-1252"))
         .when(key.isin("USASCII", "ASCII"), F.lit("US-ASCII"))
         .when(key == "UTF16", F.lit("UTF-16"))
         .when(key == "UTF16LE", F.lit("UTF-16LE"))
         .when(key == "UTF16BE", F.lit("UTF-16BE"))
         .when(key == "UTF32", F.lit("UTF-32"))
-        .otherwise(F.lit("UTF-8"))
+        .when(key.isNull() | key.isin("", "UTF8"), F.lit("UTF-8"))
+        .otherwise(F.raise_error(F.concat(F.lit("unknown encoding in the manifest: "), encoding)))
     )
 
 
 def decode_line(raw: Column, charset: Column) -> Column:
-    """Text of a line's bytes: BOM and line end removed, bad UTF-8 bytes as U+FFFD."""
+    """Text of a line's bytes: BOM and line end removed, bytes outside the charset as U+FFFD."""
     bom = F.unhex(F.lit("EFBBBF"))
     body = F.when(F.substring(raw, 1, 3) == bom, F.expr("substring(raw, 4)")).otherwise(raw)
     text = F.when(charset == "UTF-8", F.make_valid_utf8(body.cast("string")))
-    for other in ("ISO-8859-1", "US-ASCII", "UTF-16", "UTF-16LE", "UTF-16BE", "UTF-32"):
+    latin = F.decode(body, "ISO-8859-1")
+    text = text.when(charset == "US-ASCII", F.regexp_replace(latin, "[^\\x00-\\x7f]", "\ufffd"))
+    text = text.when(charset == "windows-1252", F.translate(latin, _CONTROLS, _WINDOWS_LETTERS))
+    for other in ("ISO-8859-1", "UTF-16", "UTF-16LE", "UTF-16BE", "UTF-32"):
         text = text.when(charset == other, F.decode(body, other))
     text = F.regexp_replace(text, "^﻿", "")
     return F.regexp_replace(text, "(\r\n|\n|\r)$", "")
@@ -157,11 +166,15 @@ def field(name: str) -> Column:
 
 
 def parse_value(text: Column, kind: str) -> Column:
-    """Typed value of a field's text; NULL when it does not parse. A decimal comma reads as a point."""
+    """Typed value of a field's text; NULL when it does not parse.
+
+    Scores are plain decimal numbers, with a point or a comma.
+    """
     if kind in TEXT_TYPES:
         return text
     if kind == "double":
-        return F.regexp_replace(text, ",", ".").try_cast("double")
+        plain = F.regexp_extract(text, r"^\s*([+-]?[0-9]+(?:[.,][0-9]+)?)\s*$", 1)
+        return F.regexp_replace(plain, ",", ".").try_cast("double")
     return text.try_cast(kind)
 
 

@@ -28,8 +28,10 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
         if schema is not None:
             reader = reader.schema(f"{schema}, {BATCH} bigint")
         return reader.option("basePath", root).parquet(f"{root.rstrip('/')}/{BATCH}=*")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:

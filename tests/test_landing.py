@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from examlake.sources.landing import decoded_lines, parse_value
 from examlake.sources import landing
 from examlake.sources.tables import Tables
 from tests.landing_reference import scanned_rows
@@ -67,3 +68,23 @@ def test_delivered_files_read_as_the_stored_lines(spark, data_root, tmp_path):
     manifest = Tables(spark, d).landing_manifest
     got = sorted(_norm(r) for r in landing.typed_candidates(read, manifest).collect())
     assert got == sorted(_norm(r) for r, _ in scanned_rows(d, typed=True))
+
+
+@pytest.mark.parametrize(
+    "encoding, raw, text",
+    [
+        ("windows-1252", b"S\xe3o \x96 \x80", "São – €"),
+        ("US-ASCII", b"S\xe3o", "S�o"),
+        (None, "São".encode(), "São"),
+    ],
+)
+def test_announced_encodings(spark, encoding, raw, text):
+    lines = spark.createDataFrame([("f", 1, bytearray(raw + b"\r\n"))], "source_file string, line_no int, raw binary")
+    manifest = spark.createDataFrame([("f", encoding)], "source_file string, encoding string")
+    assert decoded_lines(lines, manifest).first().text == text
+
+
+def test_scores_are_plain_decimal_numbers(spark):
+    texts = ["512.5", "512,5", "1.5d", "nan", "Infinity", "1e3", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in rows.select(parse_value(rows.text, "double")).collect()] == [512.5, 512.5] + [None] * 5

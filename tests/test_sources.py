@@ -108,6 +108,17 @@ def test_overwrite_replaces_and_refuses_own_source(spark, scratch):
     assert read_parquet(spark, uri).count() == 3
 
 
+def test_own_source_is_known_by_any_name(spark, tmp_path):
+    spaced = f"{tmp_path}/a folder"
+    spark.range(3).write.parquet(spaced)
+    with pytest.raises(OverlappingWriteError):
+        write_parquet(spark.read.parquet(spaced), spaced)
+    relative = os.path.relpath(spaced)
+    with pytest.raises(OverlappingWriteError):
+        write_parquet(spark.read.parquet(spaced), relative)
+    assert spark.read.parquet(spaced).count() == 3
+
+
 def test_empty_overwrite_keeps_schema(spark, scratch):
     uri = os.path.join(scratch, "empty")
     write_parquet(spark.range(0).withColumn("s", F.lit("a")), uri)
