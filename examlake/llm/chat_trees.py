@@ -75,9 +75,12 @@ def format_trees(messages: DataFrame, per_tree: int = 1, trained_roles: tuple[st
             )
         ).alias("m")
     ).select("id", "m.*").where("id is not null")
+    # Roots have no parent to look up; joined on NULL they would all meet in one task.
+    roots = messages.where("parent is null").select("id", "parent", "score")
     ids = messages.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
-    links = messages.select("id", "parent", "score").join(ids, "parent", "left")
-    links = links.select("id", F.when(F.col("known"), F.col("parent")).alias("parent"), "score").transform(stored)
+    links = messages.where("parent is not null").select("id", "parent", "score").join(ids, "parent", "left")
+    links = links.select("id", F.when(F.col("known"), F.col("parent")).alias("parent"), "score")
+    links = links.unionByName(roots).transform(stored)
 
     on_path = branches(links.select("id", "parent"))
     summed = (
