@@ -98,14 +98,20 @@ _DOT = r"(?:dot|punkt|punto|point)"
 _S = r"\s{1,3}"
 _S0 = r"\s{0,3}"
 _NUMBER_GAP = rf"(?:[\s-]{{1,3}}|{_S0}[\[({{]?{_DOT}[\])}}]?{_S0})"
-_SPELLED = re.compile(rf"\b(?:{_WORD})(?:{_NUMBER_GAP}(?:{_WORD})\b){{3,}}", re.IGNORECASE)
-_SPELLED_PART = re.compile(rf"(?P<digit>{_WORD})|(?P<dot>{_DOT})|(?P<gap>.)", re.IGNORECASE | re.DOTALL)
-_PLUS = re.compile(rf"\bplus{_S}(?=[0-9])", re.IGNORECASE)
+# Patterns over lower-case text. Each begins with plain letters, which the search skips to quickly, and
+# looks back from there for the start of the word.
+_FIRST_WORD = "|".join(
+    rf"{letter}(?<!\w.)(?:{'|'.join(w[1:] for w in _WORD.split('|') if w[0] == letter)})"
+    for letter in sorted({w[0] for w in _DIGIT_WORDS})
+)
+_SPELLED = re.compile(rf"(?:{_FIRST_WORD})(?:{_NUMBER_GAP}(?:{_WORD})\b){{3,}}")
+_SPELLED_PART = re.compile(rf"(?P<digit>{_WORD})|(?P<dot>{_DOT})|(?P<gap>.)", re.DOTALL)
+_PLUS = re.compile(rf"plus(?<!\wplus){_S}(?=[0-9])")
+_MAYBE_SIGN = re.compile(rf"[\s\[({{<](?:{_AT}|{_DOT}|[@.])(?=[\s\])}}>])")
 _SIGNS = re.compile(
     rf"(?P<at>{_S0}[\[({{<](?:{_AT}|@)[\])}}>]{_S0}"
     rf"|{_S}{_AT}{_S}(?=[A-Za-z0-9-]{{1,63}}(?:{_S}{_DOT}{_S}|{_S0}[\[({{<]{_DOT}[\])}}>]{_S0})[A-Za-z]))"
-    rf"|(?P<dot>{_S0}[\[({{<](?:{_DOT}|\.)[\])}}>]{_S0}|(?<=[A-Za-z0-9]){_S}{_DOT}{_S}(?=[A-Za-z0-9]))",
-    re.IGNORECASE,
+    rf"|(?P<dot>{_S0}[\[({{<](?:{_DOT}|\.)[\])}}>]{_S0}|(?<=[A-Za-z0-9]){_S}{_DOT}{_S}(?=[A-Za-z0-9]))"
 )
 _INVISIBLE = "­​‌‍⁠﻿"
 _FOREIGN = re.compile(r"[­Ͱ-￿\U00010000-\U0010ffff]")
@@ -170,15 +176,35 @@ class Rewriting:
         return start + at - self._at[i], start + at - self._at[i] + 1
 
 
+def _lower(text: str) -> str:
+    """Lower case, letter by letter, so that positions stay."""
+    lowered = text.lower()
+    if len(lowered) == len(text):
+        return lowered
+    return "".join(low if len(low := letter.lower()) == 1 else letter for letter in text)
+
+
 def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
     edits = []
     for run in _SPELLED.finditer(text):
         for part in _SPELLED_PART.finditer(text, run.start(), run.end()):
-            new = _DIGIT_WORDS[part[0].lower()] if part["digit"] else "." if part["dot"] else ""
+            new = _DIGIT_WORDS[part[0]] if part["digit"] else "." if part["dot"] else ""
             edits.append((part.start(), part.end(), new))
     return edits
 
 
+def _spelled_signs(text: str) -> list[tuple[int, int, str]]:
+    edits, free = [], 0
+    for maybe in _MAYBE_SIGN.finditer(text):
+        start = word = maybe.start() + maybe[0][0].isspace()
+        while start > free and word - start < 3 and text[start - 1].isspace():
+            start -= 1
+        if start >= free and (sign := _SIGNS.match(text, start)):
+            free = sign.end()
+            edits.append((start, free, "@" if sign["at"] else "."))
+    return edits
+
+
 def find_disguised(text: str) -> list[tuple[int, int, int]]:
     """Personal data that shows only once disguises are undone, as in ``find_plain``."""
     rewritten = Rewriting(text)
@@ -190,11 +216,9 @@ def find_disguised(text: str) -> list[tuple[int, int, int]]:
                 if (plain := _plain_letter(m[0])) != m[0]
             ]
         )
-    rewritten.replace(_spelled_digits(rewritten.text))
-    rewritten.replace([(m.start(), m.end(), "+") for m in _PLUS.finditer(rewritten.text)])
-    rewritten.replace(
-        [(m.start(), m.end(), "@" if m["at"] else ".") for m in _SIGNS.finditer(rewritten.text)]
-    )
+    rewritten.replace(_spelled_digits(_lower(rewritten.text)))
+    rewritten.replace([(m.start(), m.end(), "+") for m in _PLUS.finditer(_lower(rewritten.text))])
+    rewritten.replace(_spelled_signs(_lower(rewritten.text)))
     if rewritten.text == text:
         return []
     return [
