@@ -11,13 +11,13 @@
 4. ``masked_extract`` and ``state_profile``: the consumer datasets;
 5. ``publish``: both consumer datasets registered as catalog tables.
 
-After a step's write succeeds the job records it in a journal inside the
-processing zone, keyed by a fingerprint of the input files. A run that finds
-journal entries for the same inputs skips those steps and redoes the rest,
-overwriting whatever a stopped run left half written. Publishing always
-comes last and only over complete datasets, so a table never points at a
-partial write. Steps are whole-dataset overwrites, so redoing one never
-doubles rows.
+Each version of the input files (their names, sizes and times of change) has
+its own folders for all datasets, and in them a journal of the steps whose
+writes succeeded. A run on the same version skips those steps and redoes the
+rest, overwriting whatever a stopped run left half written. Publishing comes
+last: it points the tables at the complete datasets of this version. Until then
+they show the version published before, whose files no other run touches.
+Earlier versions stay in the lake until its owner removes them.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ from examlake.plans.profile import (
 )
 from examlake.sources import landing
 from examlake.sources.catalog import publish
-from examlake.sources.files import read_parquet, write_parquet
+from examlake.sources.files import file_versions, read_parquet, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
 from examlake.sources.tables import read_table
 from examlake.schema import PROFILE_COLUMNS
@@ -62,10 +62,11 @@ STEPS = (
 )
 
 
-def input_fingerprint(*frames: DataFrame) -> str:
-    """Stable id of the files a set of inputs reads."""
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+def version_lake(lake: Lake, *inputs: DataFrame) -> Lake:
+    """The part of ``lake`` that belongs to the present version of the files the inputs read."""
+    files = "\n".join(f for df in inputs for f in file_versions(df))
+    version = f"versions/{hashlib.sha256(files.encode()).hexdigest()[:16]}"
+    return Lake(lake.landing, lake.uri("processing", version), lake.uri("consumer", version))
 
 
 class Journal:
@@ -75,9 +76,9 @@ class Journal:
     own marker after its write has succeeded.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, fingerprint: str):
+    def __init__(self, spark: SparkSession, lake: Lake):
         self.spark = spark
-        self.root = lake.uri("processing", f"_refresh/{fingerprint}")
+        self.root = lake.uri("processing", "finished_steps")
         self.finished = self._read()
 
     def _read(self) -> set[str]:
@@ -127,7 +128,9 @@ def refresh(
     """
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; steps are {STEPS}")
-    journal = Journal(spark, lake, input_fingerprint(lines, manifest))
+    database_location = catalog_location(lake)
+    lake = version_lake(lake, lines, manifest)
+    journal = Journal(spark, lake)
     uris = {
         "candidates": lake.uri("processing", CANDIDATES),
         "state_summary": lake.uri("processing", STATE_SUMMARY),
@@ -161,7 +164,7 @@ def refresh(
             uris["state_profile"],
         ),
         "publish": lambda: [
-            publish(spark, uris[name], CONSUMER_DATABASE, name, catalog_location(lake))
+            publish(spark, uris[name], CONSUMER_DATABASE, name, database_location)
             for name in ("masked_extract", "state_profile")
         ],
     }

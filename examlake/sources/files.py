@@ -75,6 +75,17 @@ def reads_from(df: DataFrame, uri: str) -> bool:
     return any(_qualified(spark, f).startswith(target) for f in files)
 
 
+def file_versions(df: DataFrame) -> list[str]:
+    """Name, size and time of change of every file scanned by ``df``, in order."""
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    found = []
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def write_parquet(df: DataFrame, uri: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the dataset at ``uri`` with the rows of ``df``.
 

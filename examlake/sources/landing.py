@@ -8,8 +8,9 @@ column expressions in one map-side pass:
 1. decode each line with its file's announced encoding (UTF-8 when the file is
    unannounced; undecodable bytes become U+FFFD), dropping a byte-order mark
    and the line end;
-2. split on ``;`` outside double quotes, then strip the quotes around a field
-   (a doubled quote inside stands for one quote);
+2. split on ``;`` outside quoted fields, then strip the quotes around a field
+   (a doubled quote inside stands for one quote; a quote in the middle of an
+   unquoted field is a plain character);
 3. take line 1 of each file as its header and map fields to columns by header
    name, so files with swapped columns still land right; short rows give NULL
    for missing fields, extra fields are dropped and empty fields are NULL;
@@ -29,9 +30,9 @@ from pyspark.sql import functions as F
 from examlake.operators.joins import dimension, small_side
 from examlake.schema import LANDING_COLUMNS, LANDING_NAMES
 
-# Split on a semicolon followed by an even number of double quotes up to the
-# end of the line, i.e. a semicolon outside quotes.
-FIELD_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the semicolon before it: quoted whole, or all up to the next
+# semicolon. A quote protects semicolons only where it opens the field.
+FIELD = r';("[^"]*+(?:""[^"]*+)*+"(?=;|\z)|[^;]*)'
 
 # Letters that windows-1252 has where ISO-8859-1 has control characters.
 _CONTROLS = bytes(range(0x80, 0xA0)).decode("iso-8859-1")
@@ -119,7 +120,7 @@ def decoded_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def split_fields(text: Column) -> Column:
     """Fields of a ``;``-delimited line; quotes around a field are removed."""
     return F.transform(
-        F.split(text, FIELD_SPLIT, -1),
+        F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(FIELD), F.lit(1)),
         lambda f: F.when(
             (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),

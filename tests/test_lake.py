@@ -61,3 +61,37 @@ def test_bucketed_current_records_are_not_shuffled_again(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
+# Made-up deliveries: one candidate of each sex in one state, with one score.
+def _deliver(spark, path, score):
+    header = "NU_INSCRICAO;TP_FAIXA_ETARIA;TP_SEXO;SG_UF_PROVA;NU_NOTA_MT"
+    texts = [header, f"1;3;F;SP;{score}", f"2;3;M;SP;{score}"]
+    rows = [("f.csv", n, bytearray(text.encode())) for n, text in enumerate(texts, 1)]
+    spark.createDataFrame(rows, "source_file string, line_no int, raw binary").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_refresh_publishes_the_delivery_it_was_given(spark, tmp_path):
+    manifest_path = str(tmp_path / "manifest")
+    spark.createDataFrame([("f.csv", "UTF-8")], "source_file string, encoding string").write.parquet(manifest_path)
+    manifest = spark.read.parquet(manifest_path)
+    lake = Lake.under(str(tmp_path / "lake"))
+    a, b = _deliver(spark, str(tmp_path / "a"), 100), _deliver(spark, str(tmp_path / "b"), 200)
+
+    def published():
+        return [r.med_mt for r in spark.table("examlake_consumer.state_profile").collect()]
+
+    refresh(spark, lake, a, manifest)
+    assert published() == [100.0]
+    refresh(spark, lake, b, manifest, until="masked_extract")
+    assert published() == [100.0]  # the stopped run has not touched the published version
+    refresh(spark, lake, a, manifest)
+    assert published() == [100.0]
+    refresh(spark, lake, b, manifest)
+    assert published() == [200.0]
+    refresh(spark, lake, a, manifest)
+    assert published() == [100.0]
+    replaced = _deliver(spark, str(tmp_path / "a"), 300)
+    refresh(spark, lake, replaced, manifest)
+    assert published() == [300.0]

@@ -88,3 +88,17 @@ def test_scores_are_plain_decimal_numbers(spark):
     texts = ["512.5", "512,5", "1.5d", "nan", "Infinity", "1e3", ""]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
     assert [r[0] for r in rows.select(parse_value(rows.text, "double")).collect()] == [512.5, 512.5] + [None] * 5
+
+
+def test_quotes_protect_only_where_they_open_a_field(spark):
+    # Made-up lines.
+    lines = {
+        'a;Sta "Barbara;b': ["a", 'Sta "Barbara', "b"],
+        '"x;y";"say ""hi"";";z': ["x;y", 'say "hi";', "z"],
+        ';"";': ["", "", ""],
+        '"open;b': ['"open', "b"],
+        "": [""],
+    }
+    rows = spark.createDataFrame([(line,) for line in lines], "text string")
+    got = {r.text: r.fields for r in rows.select("text", landing.split_fields(rows.text).alias("fields")).collect()}
+    assert got == lines
