@@ -101,6 +101,12 @@ def test_disguised_data_maps_back_to_its_source(text, kind, source):
     assert [(s["kind"], text[s["start"] : s["end"]]) for s in find_spans(text)] == [(kind, source)]
 
 
+def test_letters_that_grow_in_lower_case_do_not_shift_spans():
+    # Made-up address after a letter whose lower-case form is two characters long.
+    text = "İİİ ANN  AT  example DOT com"
+    assert [text[s["start"] : s["end"]] for s in find_spans(text)] == ["ANN  AT  example DOT com"]
+
+
 def test_personal_data_of_null_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, "a@b.c")], "found long, text string")
     found = find_personal_data(docs).select("row.found", F.size("found.spans")).collect()
