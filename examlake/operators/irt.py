@@ -4,180 +4,188 @@ The chance that a candidate of ability ``theta`` answers item ``j`` right is
 
     P = c_j + (1 - c_j) / (1 + exp(-a_j (theta - b_j)))
 
-with discrimination ``a``, difficulty ``b`` and guessing ``c``. Estimation
-alternates two steps until the item parameters settle:
-
-* ability step: each answer sheet's ``theta`` is its posterior mode under a
-  standard normal prior, found by Newton steps over the sheet's 45 items. The
-  step runs as a vectorised pandas UDF over Arrow batches of sheets, so it is
-  a map-only pass;
-* item step: one Fisher-scoring update per booklet item. Gradient and
-  information sums are aggregated per item from the exploded sheets (partial
-  per task, so only per-item partials are shuffled), and the 3x3 updates are
-  solved for all items at once. Weak priors keep ``a`` positive, ``b``
-  bounded and ``c`` near one over the number of options.
-
-The item table (booklets times 45 items, bounded by the answer keys) is the
-only thing that returns to the driver each round; the sheets are written once
-to the shared folder and re-read, so no plan grows with the rounds.
+with discrimination ``a``, difficulty ``b`` and guessing ``c``. Items are fitted
+by marginal estimation: abilities are never fixed, but summed over a grid under
+a standard normal prior. Each round has two steps:
+
+* one pass over the answer sheets weighs every sheet over the grid and sums,
+  per booklet, how many candidates are expected at each ability and how many
+  of them answer each item right. The sums leave each task as one row per
+  booklet, so sheets are neither expanded to items nor shuffled;
+* the driver fits each item's three parameters to its sums. The booklets of one
+  exam print the same items in different orders, and share one fit per item.
+
+Rounds go on until no parameter moves. The tables of booklets and items are
+bounded by the answer keys, and are all that reaches the driver.
+
+Abilities are relative to the candidates of the same year and area, whose mean
+is 0 and deviation 1: exams of different years share no items to link them by.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from examlake.operators.items import ITEMS, scored_sheets
-from examlake.operators.joins import dimension
 
 ID = "NU_INSCRICAO"
 
-# Prior on guessing: Beta(5, 17), mean about 0.23 for five options.
-GUESS_PRIOR = (5.0, 17.0)
-# Prior on log discrimination: normal with this deviation around 0.
+# Abilities at which the standard normal prior is evaluated.
+GRID = np.linspace(-5.0, 5.0, 41)
+PRIOR = np.exp(-(GRID**2) / 2) / np.exp(-(GRID**2) / 2).sum()
+
+# Priors keep items with few takers in bounds: log discrimination and
+# difficulty are normal around 0 with these deviations, guessing is Beta(5, 17),
+# mean about 0.23 for five options.
 LOG_A_SD = 0.5
-# Prior on difficulty: normal with this deviation around 0.
 B_SD = 2.0
+GUESS_PRIOR = (5.0, 17.0)
 
-ABILITY_TYPE = T.StructType([T.StructField("theta", T.DoubleType()), T.StructField("se", T.DoubleType())])
 
+def response_sheets(current: DataFrame, answer_keys: DataFrame) -> DataFrame:
+    """Answer sheets of booklets with a key; ``marks`` holds ``1`` per right item and ``0`` otherwise."""
+    marks = F.array_join(F.transform("flags", lambda f: F.when(f, "1").otherwise("0")), "")
+    return scored_sheets(current, answer_keys).select(ID, "area", "NU_ANO", "CO_PROVA", marks.alias("marks"))
+
+
+def booklet_positions(answer_keys: DataFrame, booklet_items: DataFrame) -> pd.DataFrame:
+    """The item printed at each position of each booklet; an unlisted position is an item of its own."""
+    positions = answer_keys.select("CO_PROVA", F.explode(F.sequence(F.lit(1), F.lit(ITEMS))).alias("item"))
+    printed = booklet_items.select("CO_PROVA", F.col("CO_POSICAO").alias("item"), "CO_ITEM")
+    own = F.concat_ws("-", "CO_PROVA", "item")
+    return (
+        positions.join(printed, ["CO_PROVA", "item"], "left")
+        .select("CO_PROVA", "item", F.coalesce(F.col("CO_ITEM").cast("string"), own).alias("key"))
+        .orderBy("CO_PROVA", "item")
+        .toPandas()
+    )
 
-def _stack(series: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=float) for v in series.to_numpy()]) if len(series) else np.zeros((0, ITEMS))
 
+def chance_right(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Chance of a right answer, one row per item and one column per ability of the grid."""
+    slope = a[:, None] * (GRID - b[:, None])
+    return c[:, None] + (1.0 - c[:, None]) / (1.0 + np.exp(-slope))
 
-def ability_modes(x: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray, rounds: int = 100):
-    """Posterior modes and standard errors of ability for rows of 0/1 responses.
 
-    Newton steps use the observed curvature where it is negative (quadratic
-    convergence near the mode) and the expected information elsewhere.
-    """
-    theta = np.zeros(x.shape[0])
-    info = np.ones(x.shape[0])
-    for _ in range(rounds):
-        ps = 1.0 / (1.0 + np.exp(-a * (theta[:, None] - b)))
-        p = np.clip(c + (1.0 - c) * ps, 1e-12, 1 - 1e-12)
-        dp = (1.0 - c) * a * ps * (1.0 - ps)
-        d2p = dp * a * (1.0 - 2.0 * ps)
-        grad = ((x - p) / (p * (1.0 - p)) * dp).sum(axis=1) - theta
-        curvature = ((x - p) * d2p / (p * (1.0 - p)) - dp * dp * (x / p**2 + (1 - x) / (1 - p) ** 2)).sum(axis=1) - 1.0
-        expected = (dp * dp / (p * (1.0 - p))).sum(axis=1) + 1.0
-        info = np.where(curvature < 0, -curvature, expected)
-        step = np.clip(grad / info, -1.0, 1.0)
-        theta = np.clip(theta + step, -6.0, 6.0)
-        if np.abs(step).max(initial=0.0) < 1e-9:
-            break
-    return theta, 1.0 / np.sqrt(info)
-
-
-@F.pandas_udf(ABILITY_TYPE)
-def ability(x: pd.Series, a: pd.Series, b: pd.Series, c: pd.Series) -> pd.DataFrame:
-    """Vectorised ability step over an Arrow batch of answer sheets."""
-    theta, se = ability_modes(_stack(x), _stack(a), _stack(b), _stack(c))
-    return pd.DataFrame({"theta": theta, "se": se})
+def _per_booklet(items: pd.DataFrame) -> dict[int, np.ndarray]:
+    return {int(k): chance_right(g.a.to_numpy(), g.b.to_numpy(), g.c.to_numpy()) for k, g in items.groupby("CO_PROVA")}
 
 
-def response_sheets(current: DataFrame, answer_keys: DataFrame) -> DataFrame:
-    """Answer sheets of booklets with a key: ids, booklet and the 0/1 response per item."""
-    return scored_sheets(current, answer_keys).select(
-        ID,
-        "area",
-        "NU_ANO",
-        "CO_PROVA",
-        F.col("key_year").alias("key_year"),
-        F.transform("flags", lambda f: f.cast("double")).alias("x"),
-    )
+def right_answers(marks: pd.Series) -> np.ndarray:
+    """Matrix of 0 and 1, one row per sheet."""
+    return (np.frombuffer("".join(marks).encode(), dtype=np.uint8).reshape(len(marks), -1) == ord("1")).astype(float)
 
 
-def _item_table(spark: SparkSession, items: pd.DataFrame) -> DataFrame:
-    """Per booklet, arrays of item parameters in item order."""
-    grouped = items.sort_values(["CO_PROVA", "item"]).groupby("CO_PROVA")
-    rows = [(int(k), g.a.tolist(), g.b.tolist(), g.c.tolist()) for k, g in grouped]
-    schema = "CO_PROVA int, a array<double>, b array<double>, c array<double>"
-    return spark.createDataFrame(rows, schema)
+def ability_weights(x: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Posterior weight of each ability of the grid, one row per sheet."""
+    log = x @ np.log(p) + (1.0 - x) @ np.log1p(-p) + np.log(PRIOR)
+    weights = np.exp(log - log.max(axis=1, keepdims=True))
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _with_abilities(sheets: DataFrame, params: DataFrame) -> DataFrame:
-    return sheets.join(dimension(params), "CO_PROVA").withColumn(
-        "ability", ability(F.col("x"), F.col("a"), F.col("b"), F.col("c"))
-    )
+def _expected_counts(items: pd.DataFrame) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    chances = _per_booklet(items)
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for booklet, marks in batch.groupby("CO_PROVA").marks:
+                x = right_answers(marks)
+                weights = ability_weights(x, chances[booklet])
+                found = np.vstack([weights.sum(axis=0), x.T @ weights]).ravel()
+                sums[booklet] = sums.get(booklet, 0.0) + found
+        yield pd.DataFrame({"CO_PROVA": list(sums), "counts": [s.tolist() for s in sums.values()]})
 
-def _item_sums(sheets_with_ability: DataFrame) -> DataFrame:
-    z = F.arrays_zip("x", "a", "b", "c")
-    rows = sheets_with_ability.select(
-        "CO_PROVA", F.col("ability.theta").alias("theta"), F.posexplode(z).alias("pos", "r")
-    )
-    theta, x, a, b, c = F.col("theta"), F.col("r.x"), F.col("r.a"), F.col("r.b"), F.col("r.c")
-    ps = 1.0 / (1.0 + F.exp(-a * (theta - b)))
-    p = F.least(F.greatest(c + (1.0 - c) * ps, F.lit(1e-9)), F.lit(1 - 1e-9))
-    w = 1.0 / (p * (1.0 - p))
-    da = (1.0 - c) * ps * (1.0 - ps) * (theta - b)
-    db = -(1.0 - c) * ps * (1.0 - ps) * a
-    dc = 1.0 - ps
-    r = (x - p) * w
-    return rows.groupBy("CO_PROVA", (F.col("pos") + 1).alias("item")).agg(
-        F.count("*").alias("n_takers"),
-        F.sum(x).alias("n_correct"),
-        F.sum(r * da).alias("g_a"), F.sum(r * db).alias("g_b"), F.sum(r * dc).alias("g_c"),
-        F.sum(w * da * da).alias("i_aa"), F.sum(w * da * db).alias("i_ab"), F.sum(w * da * dc).alias("i_ac"),
-        F.sum(w * db * db).alias("i_bb"), F.sum(w * db * dc).alias("i_bc"), F.sum(w * dc * dc).alias("i_cc"),
+    return count
+
+
+def expected_counts(sheets: DataFrame, items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates expected at each ability, and those answering right, per row of ``items``."""
+    partial = sheets.select("CO_PROVA", "marks").mapInPandas(
+        _expected_counts(items), "CO_PROVA int, counts array<double>"
     )
+    total = Summarizer.metrics("sum").summary(array_to_vector("counts"))["sum"]
+    rows = partial.groupBy("CO_PROVA").agg(vector_to_array(total).alias("counts")).collect()
+    tables = {row["CO_PROVA"]: np.reshape(row["counts"], (ITEMS + 1, len(GRID))) for row in rows}
+    none = np.zeros((ITEMS + 1, len(GRID)))
+    found = [tables.get(k, none) for k in items.CO_PROVA]
+    return np.stack([t[0] for t in found]), np.stack([t[i] for t, i in zip(found, items.item)])
+
+
+def _log_posterior(z: np.ndarray, takers: np.ndarray, right: np.ndarray) -> np.ndarray:
+    a, b, c = np.exp(z[:, 0]), z[:, 1], 1.0 / (1.0 + np.exp(-z[:, 2]))
+    p = np.clip(chance_right(a, b, c), 1e-12, 1.0 - 1e-12)
+    fit = (right * np.log(p) + (takers - right) * np.log1p(-p)).sum(axis=1)
+    alpha, beta = GUESS_PRIOR
+    return fit - z[:, 0] ** 2 / (2 * LOG_A_SD**2) - b**2 / (2 * B_SD**2) + alpha * np.log(c) + beta * np.log1p(-c)
+
 
+def fit_items(z: np.ndarray, takers: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Parameters (log a, b, logit c) of highest posterior for each item's expected counts.
 
-def fisher_update(items: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-    """One damped Fisher-scoring step for every item, priors included."""
-    m = items.merge(sums, on=["CO_PROVA", "item"], how="left").fillna(0.0)
-    a, b, c = m.a.to_numpy(), m.b.to_numpy(), m.c.to_numpy()
+    Fisher scoring from ``z``. A step that does not raise an item's posterior
+    is halved, and an item is done when its step has become tiny.
+    """
     alpha, beta = GUESS_PRIOR
-    g = np.stack([
-        m.g_a - (np.log(a) / (LOG_A_SD**2) + 1.0) / a,
-        m.g_b - b / B_SD**2,
-        m.g_c + (alpha - 1) / c - (beta - 1) / (1 - c),
-    ], axis=1)
-    info = np.empty((len(m), 3, 3))
-    info[:, 0, 0] = m.i_aa + 1.0 / (LOG_A_SD**2 * a * a)
-    info[:, 1, 1] = m.i_bb + 1.0 / B_SD**2
-    info[:, 2, 2] = m.i_cc + (alpha - 1) / c**2 + (beta - 1) / (1 - c) ** 2
-    info[:, 0, 1] = info[:, 1, 0] = m.i_ab
-    info[:, 0, 2] = info[:, 2, 0] = m.i_ac
-    info[:, 1, 2] = info[:, 2, 1] = m.i_bc
-    step = np.linalg.solve(info + 1e-9 * np.eye(3), g[:, :, None])[:, :, 0]
-    step = np.clip(step, -0.5, 0.5)
-    out = items.copy()
-    out["a"] = np.clip(a + step[:, 0], 0.2, 4.0)
-    out["b"] = np.clip(b + step[:, 1], -5.0, 5.0)
-    out["c"] = np.clip(c + step[:, 2], 0.01, 0.45)
-    out["change"] = np.abs(step).max(axis=1)
-    return out
-
-
-def calibrate(spark: SparkSession, sheets: DataFrame, rounds: int = 15, tol: float = 1e-3) -> pd.DataFrame:
-    """Item parameters per booklet item, estimated from fully written answer sheets."""
-    start = (
-        sheets.select("CO_PROVA", F.posexplode("x").alias("pos", "x"))
-        .groupBy("CO_PROVA", (F.col("pos") + 1).alias("item"))
-        .agg(F.avg("x").alias("p"))
-        .toPandas()
-    )
-    p = start.p.clip(0.05, 0.95)
-    items = pd.DataFrame({
-        "CO_PROVA": start.CO_PROVA, "item": start.item, "a": 1.0,
-        "b": -np.log(p / (1 - p)), "c": GUESS_PRIOR[0] / sum(GUESS_PRIOR),
-    })
-    for _ in range(rounds):
-        sums = _item_sums(_with_abilities(sheets, _item_table(spark, items))).toPandas()
-        items = fisher_update(items, sums)
-        if items.pop("change").max() < tol:
-            break
-    return items
+    scale = np.ones(len(z))
+    height = _log_posterior(z, takers, right)
+    while True:
+        a, b, c = np.exp(z[:, :1]), z[:, 1:2], 1.0 / (1.0 + np.exp(-z[:, 2:]))
+        s = 1.0 / (1.0 + np.exp(-a * (GRID - b)))
+        p = np.clip(c + (1.0 - c) * s, 1e-12, 1.0 - 1e-12)
+        slope = (1.0 - c) * s * (1.0 - s)
+        d = np.stack([slope * a * (GRID - b), -slope * a, (1.0 - s) * c * (1.0 - c)], axis=1)
+        gradient = (d * ((right - takers * p) / (p * (1.0 - p)))[:, None, :]).sum(axis=2)
+        gradient -= np.stack([z[:, 0] / LOG_A_SD**2, z[:, 1] / B_SD**2, (alpha + beta) * c[:, 0] - alpha], axis=1)
+        information = np.einsum("nik,njk,nk->nij", d, d, takers / (p * (1.0 - p)))
+        guess = (alpha + beta) * c[:, 0] * (1.0 - c[:, 0])
+        information += np.eye(3) * np.stack([np.full(len(z), LOG_A_SD**-2), np.full(len(z), B_SD**-2), guess], axis=1)[:, None]
+        step = scale[:, None] * np.linalg.solve(information, gradient[:, :, None])[:, :, 0]
+        if np.abs(step).max(initial=0.0) < 1e-7:
+            return z
+        reached = _log_posterior(z + step, takers, right)
+        better = reached > height
+        z = np.where(better[:, None], z + step, z)
+        height = np.where(better, reached, height)
+        scale = np.where(better, np.minimum(1.0, 2.0 * scale), scale / 2.0)
+
+
+def calibrate(sheets: DataFrame, positions: pd.DataFrame, tol: float = 1e-3, max_rounds: int = 1000) -> pd.DataFrame:
+    """``positions`` with the parameters ``a``, ``b`` and ``c`` of each item, from stored answer sheets.
+
+    Ends when a round moves no parameter (log a, b, logit c) by ``tol`` or more.
+    Raises ``RuntimeError`` if ``max_rounds`` do not suffice.
+    """
+    keys, item = np.unique(positions.key, return_inverse=True)
+
+    def pooled(counts: np.ndarray) -> np.ndarray:
+        total = np.zeros((len(keys), len(GRID)))
+        np.add.at(total, item, counts)
+        return total
+
+    alpha, beta = GUESS_PRIOR
+    z = np.tile([0.0, 0.0, np.log(alpha / beta)], (len(keys), 1))
+    for _ in range(max_rounds):
+        a, b, c = np.exp(z[:, 0]), z[:, 1], 1.0 / (1.0 + np.exp(-z[:, 2]))
+        items = positions.assign(a=a[item], b=b[item], c=c[item])
+        takers, right = expected_counts(sheets, items)
+        fitted = fit_items(z, pooled(takers), pooled(right))
+        moved = np.abs(fitted - z).max(initial=0.0)
+        if moved < tol:
+            return items
+        z = fitted
+    raise RuntimeError(f"item parameters still move by {moved:.2g} after {max_rounds} rounds")
 
 
 def item_parameters(spark: SparkSession, sheets: DataFrame, items: pd.DataFrame, answer_keys: DataFrame) -> DataFrame:
-    """The calibrated items as a table with their booklet's year and area and taker counts."""
+    """The calibrated items of booklets that someone took, with year, area and taker counts."""
     params = spark.createDataFrame(items[["CO_PROVA", "item", "a", "b", "c"]]).select(
         F.col("CO_PROVA").cast("int"), F.col("item").cast("int"),
         F.col("a").alias("discrimination"), F.col("b").alias("difficulty"), F.col("c").alias("guessing"),
@@ -189,12 +197,22 @@ def item_parameters(spark: SparkSession, sheets: DataFrame, items: pd.DataFrame,
     )
 
 
-def abilities(spark: SparkSession, sheets: DataFrame, items: pd.DataFrame, mean: float = 500.0, sd: float = 100.0) -> DataFrame:
-    """Each sheet's ability, its standard error, and the ability on a ``mean``/``sd`` reporting scale."""
-    scored = _with_abilities(sheets, _item_table(spark, items))
+def abilities(sheets: DataFrame, items: pd.DataFrame, mean: float = 500.0, sd: float = 100.0) -> DataFrame:
+    """Each sheet's expected ability, its standard error, and the ability on a ``mean``/``sd`` reporting scale."""
+    chances = _per_booklet(items)
+
+    @F.pandas_udf("theta double, se double")
+    def ability(booklet: pd.Series, marks: pd.Series) -> pd.DataFrame:
+        found = pd.DataFrame(index=marks.index, columns=["theta", "se"], dtype=float)
+        for code, group in marks.groupby(booklet):
+            weights = ability_weights(right_answers(group), chances[code])
+            theta = weights @ GRID
+            found.loc[group.index, "theta"] = theta
+            found.loc[group.index, "se"] = np.sqrt(np.maximum(weights @ GRID**2 - theta**2, 0.0))
+        return found
+
+    scored = sheets.withColumn("ability", ability("CO_PROVA", "marks"))
     return scored.select(
-        ID, "area", "NU_ANO", "CO_PROVA",
-        F.col("ability.theta").alias("theta"),
-        F.col("ability.se").alias("se"),
+        ID, "area", "NU_ANO", "CO_PROVA", "ability.theta", "ability.se",
         (F.lit(mean) + F.lit(sd) * F.col("ability.theta")).alias("ability_score"),
     )
