@@ -92,9 +92,11 @@ def _keys(answer_keys: DataFrame) -> DataFrame:
     )
 
 
-def scored_sheets(current: DataFrame, answer_keys: DataFrame, how: str = "inner") -> DataFrame:
+def scored_sheets(
+    current: DataFrame, answer_keys: DataFrame, how: str = "inner", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Answer sheets joined to their booklet key, with ``flags`` per item and ``n_correct``."""
-    joined = answer_sheets(current).join(_keys(answer_keys), ["CO_PROVA", "area"], how)
+    joined = answer_sheets(current, keep).join(_keys(answer_keys), ["CO_PROVA", "area"], how)
     flags = correct_flags(F.col("TX_RESPOSTAS"), F.col("TX_GABARITO"))
     return joined.withColumn("flags", flags).withColumn(
         "n_correct", F.when(F.col("TX_GABARITO").isNotNull(), count_true(F.col("flags")))
@@ -139,6 +141,55 @@ def item_discrimination(current: DataFrame, answer_keys: DataFrame) -> DataFrame
     return rows.groupBy("CO_PROVA", "item").agg(F.count("*").alias("n_takers"), corr.alias("discrimination"))
 
 
+def booklet_item_linking(current: DataFrame, answer_keys: DataFrame, booklet_items: DataFrame) -> DataFrame:
+    """Where each item stands in every booklet, with its share correct there and over all its copies.
+
+    Booklets that nobody took are kept with zero takers and NULL shares.
+    """
+    stats = item_difficulty(current, answer_keys).withColumnRenamed("item", "CO_POSICAO")
+    placed = (
+        booklet_items.where(F.col("CO_POSICAO").between(1, ITEMS))
+        .join(answer_keys.select("CO_PROVA", "NU_ANO", "SG_AREA", "TX_COR"), "CO_PROVA")
+        .join(stats, ["CO_PROVA", "CO_POSICAO"], "left")
+        .withColumn("n_takers", F.coalesce("n_takers", F.lit(0)))
+    )
+    copies = Window.partitionBy("NU_ANO", "SG_AREA", "CO_ITEM")
+    n_item = F.sum("n_takers").over(copies)
+    return placed.select(
+        "NU_ANO", "SG_AREA", "CO_ITEM", "CO_PROVA", "TX_COR", "CO_POSICAO", "n_takers", "p_correct",
+        n_item.alias("n_item"), F.try_divide(F.sum("n_correct").over(copies), n_item).alias("p_item"),
+    )
+
+
+def item_bias_by_sex(current: DataFrame, answer_keys: DataFrame, booklet_items: DataFrame) -> DataFrame:
+    """Mantel-Haenszel odds ratio of each item: M against F among takers with equally many correct marks.
+
+    Above 1 the item favours M. Answers are counted per booklet item, sex and
+    number of correct marks before they meet the items, so only counts are joined.
+    """
+    takers = current.where(F.col("TP_SEXO").isin("M", "F"))
+    answers = scored_sheets(takers, answer_keys, keep=("TP_SEXO",)).select(
+        "CO_PROVA", F.col("key_year").alias("NU_ANO"), F.col("area").alias("SG_AREA"), "n_correct",
+        (F.col("TP_SEXO") == "M").alias("m"), F.posexplode("flags").alias("pos", "right"),
+    )
+    m, right = F.col("m"), F.col("right")
+    counts = {"mr": m & right, "mw": m & ~right, "fr": ~m & right, "fw": ~m & ~right}
+    per_booklet = answers.groupBy(
+        "CO_PROVA", "NU_ANO", "SG_AREA", "n_correct", (F.col("pos") + 1).alias("CO_POSICAO")
+    ).agg(*[F.count_if(found).alias(name) for name, found in counts.items()])
+    group = (
+        per_booklet.join(booklet_items, ["CO_PROVA", "CO_POSICAO"])
+        .groupBy("NU_ANO", "SG_AREA", "CO_ITEM", "n_correct")
+        .agg(*[F.sum(name).alias(name) for name in counts])
+    )
+    n = F.col("mr") + F.col("mw") + F.col("fr") + F.col("fw")
+    return group.groupBy("NU_ANO", "SG_AREA", "CO_ITEM").agg(
+        F.sum(F.col("mr") + F.col("mw")).alias("n_m"),
+        F.sum(F.col("fr") + F.col("fw")).alias("n_f"),
+        F.try_divide(F.sum(F.col("mr") * F.col("fw") / n), F.sum(F.col("mw") * F.col("fr") / n)).alias("odds_ratio"),
+    )
+
+
 def answer_option_distribution(current: DataFrame, answer_keys: DataFrame) -> DataFrame:
     """How often each mark was given per booklet item, and whether it is the key's option."""
     sheets = answer_sheets(current).join(_keys(answer_keys), ["CO_PROVA", "area"])

@@ -44,6 +44,16 @@ def identical_answer_groups_job(spark: SparkSession, data_dir: str) -> DataFrame
     return items.identical_answer_groups(current_records(read_table(spark, data_dir, "exam_records")))
 
 
+def booklet_item_linking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's place in every booklet colour, and the answers to all its copies pooled."""
+    return items.booklet_item_linking(*_inputs(spark, data_dir), read_table(spark, data_dir, "booklet_items"))
+
+
+def item_bias_by_sex_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that favour M or F candidates among takers who did equally well."""
+    return items.item_bias_by_sex(*_inputs(spark, data_dir), read_table(spark, data_dir, "booklet_items"))
+
+
 # Expected results in DuckDB SQL.
 
 SHEETS_CTE = f"""{CURRENT_RECORDS_CTE},
@@ -92,6 +102,34 @@ SELECT CO_PROVA, CAST(item AS INTEGER) AS item, count(*) AS n_takers,
 FROM xt GROUP BY 1, 2
 """
 
+BOOKLET_ITEM_LINKING_SQL = f"""WITH {SHEETS_CTE},
+found AS (
+  SELECT CO_PROVA, item, count(*) AS n, count(*) FILTER (WHERE correct) AS c FROM item_rows GROUP BY 1, 2)
+SELECT k.NU_ANO, k.SG_AREA, b.CO_ITEM, b.CO_PROVA, k.TX_COR, b.CO_POSICAO, coalesce(f.n, 0) AS n_takers,
+       f.c / f.n AS p_correct, CAST(coalesce(sum(f.n) OVER w, 0) AS BIGINT) AS n_item, sum(f.c) OVER w / sum(f.n) OVER w AS p_item
+FROM booklet_items b JOIN answer_keys k USING (CO_PROVA)
+LEFT JOIN found f ON f.CO_PROVA = b.CO_PROVA AND f.item = b.CO_POSICAO
+WHERE b.CO_POSICAO BETWEEN 1 AND 45
+WINDOW w AS (PARTITION BY k.NU_ANO, k.SG_AREA, b.CO_ITEM)
+"""
+
+ITEM_BIAS_BY_SEX_SQL = f"""WITH {SHEETS_CTE},
+answer AS (
+  SELECT k.NU_ANO, k.SG_AREA, b.CO_ITEM, t.t, c.TP_SEXO AS sex, i.correct
+  FROM item_rows i JOIN totals t USING (CO_PROVA, NU_INSCRICAO, area)
+  JOIN current c USING (NU_INSCRICAO) JOIN answer_keys k ON k.CO_PROVA = i.CO_PROVA
+  JOIN booklet_items b ON b.CO_PROVA = i.CO_PROVA AND b.CO_POSICAO = i.item
+  WHERE c.TP_SEXO IN ('M', 'F')),
+grouped AS (
+  SELECT NU_ANO, SG_AREA, CO_ITEM, t, count(*) AS n,
+         count(*) FILTER (WHERE sex = 'M' AND correct) AS mr, count(*) FILTER (WHERE sex = 'M' AND NOT correct) AS mw,
+         count(*) FILTER (WHERE sex = 'F' AND correct) AS fr, count(*) FILTER (WHERE sex = 'F' AND NOT correct) AS fw
+  FROM answer GROUP BY 1, 2, 3, 4)
+SELECT NU_ANO, SG_AREA, CO_ITEM, CAST(sum(mr + mw) AS BIGINT) AS n_m, CAST(sum(fr + fw) AS BIGINT) AS n_f,
+       sum(mr * fw / n) / nullif(sum(mw * fr / n), 0) AS odds_ratio
+FROM grouped GROUP BY 1, 2, 3
+"""
+
 ANSWER_OPTION_DISTRIBUTION_SQL = f"""WITH {SHEETS_CTE}
 SELECT CO_PROVA, CAST(item AS INTEGER) AS item, mark, count(*) AS n, any_value(mark = key_mark) AS is_key
 FROM item_rows WHERE mark <> '' GROUP BY 1, 2, 3

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.operators import aggregates as agg
+from examlake.operators.anonymity import coarsened
 from examlake.operators.extracts import masked_extract
 from examlake.operators.records import current_records
 from examlake.sources.catalog import publish
@@ -112,6 +113,18 @@ def catalog_publish_job(spark: SparkSession, data_dir: str, lake: Lake | None =
     return write_and_publish(spark, lake, out, "masked_extract_published")
 
 
+# Traits blanked one after the other where too few candidates share them.
+TRAITS = ("CO_MUNICIPIO_PROVA", "TP_FAIXA_ETARIA", "TP_SEXO", "SG_UF_PROVA")
+
+
+def anonymous_extract_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Mathematics scores with traits that at least five candidates of the year share, published."""
+    lake = lake or scratch_lake(spark, "anonymous-extract")
+    current = current_records(read_table(spark, data_dir, "exam_records"), whole_row_tie_break=True)
+    rows = current.select("NU_ANO", "SG_UF_PROVA", "CO_MUNICIPIO_PROVA", "TP_FAIXA_ETARIA", "TP_SEXO", "NU_NOTA_MT")
+    return write_and_publish(spark, lake, coarsened(rows, ("NU_ANO",), TRAITS), "anonymous_extract")
+
+
 # Expected results over the table exam_records, in DuckDB SQL.
 
 STATE_PROFILE_SQL = """

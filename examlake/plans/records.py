@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators import quality, records
-from examlake.operators.joins import dimension
-from examlake.plans.ingest import QUARANTINE
-from examlake.sources import landing
 from examlake.sources.catalog import write_bucketed
-from examlake.sources.files import read_parquet, write_parquet
+from examlake.sources.files import write_parquet
 from examlake.sources.lake import Lake, scratch_lake
 from examlake.sources.tables import read_table
-from examlake.schema import LANDING_NAMES
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,32 +102,6 @@ def municipality_name_reconciliation_job(spark: SparkSession, data_dir: str) ->
     )
 
 
-def new_delivery(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Typed landing rows stamped with their file's announced delivery time (NULL when unannounced)."""
-    typed = landing.typed_candidates(lines, manifest)
-    return typed.join(dimension(landing.delivered_at(manifest)), "source_file", "left").select(
-        *LANDING_NAMES, "source_file", F.col("delivered_at").alias("loaded_at")
-    )
-
-
-def append_new_delivery_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Records merged with the newly landed delivery, latest version per registration winning.
-
-    Files whose name is already among the records' source files are skipped
-    as merged; bad landing lines are quarantined alongside.
-    """
-    lake = lake or scratch_lake(spark, "append")
-    lines = read_table(spark, data_dir, "landing_lines")
-    manifest = read_table(spark, data_dir, "landing_manifest")
-    old = read_table(spark, data_dir, "exam_records").select(*LANDING_NAMES, "source_file", "loaded_at")
-    merged_files = old.select("source_file").distinct()
-    fresh = new_delivery(lines, manifest).join(merged_files, "source_file", "left_anti").select(*old.columns)
-    write_parquet(landing.quarantined_lines(lines, manifest), lake.uri("processing", QUARANTINE))
-    uri = lake.uri("processing", "current_records")
-    write_parquet(records.merge_delivery(old, fresh), uri)
-    return read_parquet(spark, uri)
-
-
 # Expected results in DuckDB SQL.
 
 CURRENT_RECORDS_CTE = """

@@ -102,7 +102,7 @@ def test_zone_roundtrip_is_the_masked_extract_of_converted_rows(spark, sf001):
 def test_new_delivery_merges_by_latest_version(spark, sf001):
     from datetime import timezone
 
-    from examlake.plans import records as record_jobs
+    from examlake.plans import deliveries
 
     old = duckdb.sql(
         f"SELECT {', '.join(LANDING_NAMES)}, source_file, loaded_at FROM '{sf001}/exam_records.parquet'"
@@ -120,10 +120,61 @@ def test_new_delivery_merges_by_latest_version(spark, sf001):
             continue
         if row[0] not in best or key(row) > key(best[row[0]]):
             best[row[0]] = row
-    got = {r.NU_INSCRICAO: r for r in record_jobs.append_new_delivery_job(spark, sf001).collect()}
+    got = {r.NU_INSCRICAO: r for r in deliveries.append_new_delivery_job(spark, sf001).collect()}
     assert got.keys() == best.keys()
     for rid, row in best.items():
         assert got[rid].source_file == row[-2]
         assert got[rid].NU_NOTA_MT == row[LANDING_NAMES.index("NU_NOTA_MT")] or (
             got[rid].NU_NOTA_MT is None and row[LANDING_NAMES.index("NU_NOTA_MT")] is None
         )
+
+
+def test_deliveries_merge_in_turn_and_count_once(spark, tmp_path, sf001):
+    from examlake.plans.deliveries import append_delivery
+    from examlake.sources.lake import Lake
+
+    records, lines, manifest = (
+        spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("exam_records", "landing_lines", "landing_manifest")
+    )
+    files = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
+    half = lines.source_file.isin(files[: len(files) // 2])
+    turns, once = Lake.under(str(tmp_path / "turns")), Lake.under(str(tmp_path / "once"))
+    append_delivery(spark, turns, lines.where(half), manifest, records)
+    append_delivery(spark, turns, lines.where(~half), manifest, records)
+    got = append_delivery(spark, turns, lines.where(half), manifest, records)
+    want = append_delivery(spark, once, lines, manifest, records)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert len(files) > 1 and want.count() > 0
+
+
+def test_reload_replaces_one_year_and_keeps_it_when_the_delivery_is_bad(spark, tmp_path, sf001):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from examlake.plans.deliveries import YEARLY_RECORDS, reload_year
+    from examlake.sources.lake import Lake
+
+    lake = Lake.under(str(tmp_path / "lake"))
+    stored = lake.uri("processing", YEARLY_RECORDS)
+    records = spark.read.parquet(f"{sf001}/exam_records.parquet")
+    records.write.partitionBy("NU_ANO").parquet(stored)
+    names = spark.read.parquet(stored).columns
+    # A made-up delivery of three candidates; the first name holds a separator, quotes and outer blanks.
+    made = {"NU_INSCRICAO": ["1", "2", "3"], "NO_MUNICIPIO_PROVA": ['" a ""b"";c "', "d", ""], "NU_ANO": ["2022"] * 3}
+
+    def deliver(name, made):
+        lines = [";".join(names), *(";".join(made.get(c, [""] * 3)[i] for c in names) for i in range(3))]
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+        return str(tmp_path / name)
+
+    good = deliver("good.csv", made)
+    for _ in range(2):
+        reload_year(spark, lake, 2022, good)
+        now = spark.read.parquet(stored)
+        year = now.where("NU_ANO = 2022").orderBy("NU_INSCRICAO").collect()
+        assert [r.NO_MUNICIPIO_PROVA for r in year] == [' a "b";c ', "d", None]
+        assert now.where("NU_ANO != 2022").count() == records.where("NU_ANO != 2022").count()
+    for name, change in (("year.csv", {"NU_ANO": ["2022", "2021", "2022"]}), ("id.csv", {"NU_INSCRICAO": ["1", "x", "3"]})):
+        with pytest.raises(Exception):
+            reload_year(spark, lake, 2022, deliver(name, made | change))
+        assert spark.read.parquet(stored).where(F.col("NU_ANO") == 2022).count() == 3

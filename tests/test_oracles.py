@@ -48,6 +48,8 @@ CASES = [
     (items.item_discrimination_job, items.ITEM_DISCRIMINATION_SQL),
     (items.answer_option_distribution_job, items.ANSWER_OPTION_DISTRIBUTION_SQL),
     (items.booklet_equivalence_job, items.BOOKLET_EQUIVALENCE_SQL),
+    (items.booklet_item_linking_job, items.BOOKLET_ITEM_LINKING_SQL),
+    (items.item_bias_by_sex_job, items.ITEM_BIAS_BY_SEX_SQL),
     (items.identical_answer_groups_job, items.IDENTICAL_ANSWER_GROUPS_SQL),
     (estimates.heavy_municipalities_approx_job, estimates.HEAVY_MUNICIPALITIES_SQL),
 ]
