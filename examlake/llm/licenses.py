@@ -11,6 +11,9 @@ Repeated rows and repeated lines each give their own match.
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +71,26 @@ TEXTS = [
     ("0BSD", f"{_ISC_GRANT}.\n{_ISC_DISCLAIMER}"),
 ]
 
+#: Titles that copies carry above the text, or leave out.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "The BSD License", "BSD License"],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License",
+        'BSD 3-Clause "New" or "Revised" License',
+        "The BSD 3-Clause License",
+        "New BSD License",
+        "The BSD License",
+        "BSD License",
+    ],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+}
+
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
 #: Spellings that licence copies use for each other: pattern over canonical text, common form.
 EQUIVALENT = [
     (r"licence|licens(?=ed|ing)|license", "license"),
@@ -98,9 +121,22 @@ def _digest(text: Column) -> Column:
     return F.when(words != "", F.sha2(words, 256))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of whole licences, in each form that copies have.
+
+    Copies differ in wording, in the title above the text and in whether the
+    advice on how to apply the licence follows its terms.
+    """
+    stored = json.loads(Path(__file__).with_name("license_texts.json").read_text(encoding="utf-8"))
+    texts = TEXTS + [(row["license_id"], row["text"]) for row in stored]
+    titled = [(name, f"{title}\n{text}") for name, text in texts for title in TITLES.get(name, [])]
+    terms = [(name, text.partition(_TERMS_END)[0]) for name, text in texts if _TERMS_END in text]
+    return texts + titled + terms + [(name, text + _TERMS_END) for name, text in terms]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in licences and notices as (license_id, text)."""
-    return spark.createDataFrame(NOTICES + TEXTS, "license_id string, text string")
+    return spark.createDataFrame(NOTICES + full_texts(), "license_id string, text string")
 
 
 def find_licenses(

@@ -169,3 +169,18 @@ def test_licence_copies_agree_in_canonical_form(spark):
     )
     found = licenses.find_licenses(docs, licenses.known_licenses(spark)).select("doc_id", "line", "license_id")
     assert sorted(map(tuple, found.collect())) == [(1, 0, "MIT"), (2, 2, "MIT")]
+
+
+def test_full_licence_texts_are_found(spark):
+    texts = dict(reversed(licenses.full_texts()))
+    bsd = "Copyright (c) 2020, Made Up\nAll rights reserved.\n\n"
+    docs = [
+        ("Apache-2.0", texts["Apache-2.0"].replace("\n", "\r\n")),
+        ("BSD-2-Clause", "BSD 2-Clause License\n\n" + bsd + texts["BSD-2-Clause"]),
+        ("BSD-3-Clause", bsd + texts["BSD-3-Clause"]),
+        ("ISC", "The ISC License\n\nCopyright (c) 2020, Made Up\n\n" + texts["ISC"]),
+    ]
+    docs += [(name, texts[name]) for name in ("GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only")]
+    docs += [(name, texts[name]) for name in ("MPL-2.0", "CC0-1.0", "Unlicense")]
+    found = licenses.find_licenses(spark.createDataFrame(docs, "doc_id string, text string"), licenses.known_licenses(spark))
+    assert sorted(r.license_id for r in found.where("line = 0 and license_id = doc_id").collect()) == sorted(dict(docs))
