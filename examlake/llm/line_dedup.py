@@ -12,9 +12,10 @@ either the first or the second half of the words stays as it was, so a line
 whose halves nobody shares is left out beforehand.
 
 Documents are ordered by id, their lines by position, and every line is judged
-on the input as given. Lines with fewer than ``min_words`` words always stay,
-as do all lines of a NULL or empty text. Rows repeated whole count as one
-document: each keeps the lines that one would keep.
+on the input as given. Lines with fewer than ``min_words`` words have no near
+duplicates, as one word is too much of them; their exact repeats go like all
+others. Lines without words always stay, as does a NULL text. Rows repeated
+whole count as one document: each keeps the lines that one would keep.
 """
 
 from __future__ import annotations
@@ -133,11 +134,11 @@ def repeated_lines(
     numbered = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     words = F.filter(F.split("content", _SPACE), lambda word: word != "")
     numbered = numbered.select(F.struct("doc", "line").alias("place"), words.alias("words"))
-    numbered = numbered.where(F.size("words") >= min_words)
+    numbered = numbered.where(F.size("words") > 0)
     content = [F.xxhash64("words").alias("content"), F.xxhash64(F.lit(1), "words").alias("check")]
 
     first = stored(
-        numbered.select(*content, "place", _half_keys().alias("halves"))
+        numbered.select(*content, "place", F.when(F.size("words") >= min_words, _half_keys()).alias("halves"))
         .groupBy("content", "check")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
     )

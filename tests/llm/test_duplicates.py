@@ -38,16 +38,23 @@ def test_lines_match_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            if len(words) < 5 or not any(within_one_word(words, other) for other in seen):
+            near = [other for other in seen if min(len(words), len(other)) >= 5 and within_one_word(words, other)]
+            if not words or not (near or words in seen):
                 kept.append(line)
-            if len(words) >= 5:
-                seen.append(words)
+            seen.append(words)
         expected[i] = None if text is None else "\n".join(kept)
     found = remove_repeated_lines(frame(spark, rows)).select("row.doc_id", "found.text").collect()
     assert {r.doc_id: r.text for r in found} == expected
     assert any(text != expected[i] for i, text in rows)
 
 
+def test_short_lines_go_only_if_repeated_exactly(spark):
+    rows = [(1, "All rights reserved.\n\nRead more"), (2, "All  rights reserved.\n\nRead on\nEnd"), (3, "End\n \nRead more")]
+    found = remove_repeated_lines(frame(spark, rows)).select("row.doc_id", "found.text")
+    expected = [(1, rows[0][1]), (2, "\nRead on\nEnd"), (3, " ")]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_rows_repeated_whole_keep_their_lines(spark):
     text = "one two three four five six"
     found = remove_repeated_lines(frame(spark, [(1, text), (1, text), (2, text)])).select("row.doc_id", "found.text")
