@@ -1,14 +1,15 @@
 """Group documents whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Documents with equal shingles are one text. Texts are split recursively on
-sampled tokens: at each level a text follows one of its own shingles, drawn by a
-shared random order, so similar texts tend to take the same path. Texts that end
-in one bucket are compared by small sketches; runs with new samples are repeated
+Documents with equal shingles are one text. Texts are split on three sampled
+shingles: each time a text follows one of its own, drawn by a shared random
+order, so similar texts tend to take the same path. Texts that end in one bucket are compared by small sketches; runs with new samples are repeated
 until a pair at the threshold shares a bucket with the target probability.
 
 Within a bucket every text is compared with the leaders only, texts so unlike
 each other that none stands for another; as Jaccard distance is a metric, no
-similar pair gets lost. The loose groups that result are then settled exactly:
+similar pair gets lost. A large bucket is cut in parts, and the leaders of all
+parts meet in pairs of blocks of bounded size. Only links that join what was
+apart leave a task, at most one a text. The loose groups that result are then settled exactly:
 all texts of a group are compared by their whole shingle sets, in blocks of
 bounded size, and only counts and a spanning set of links leave a task.
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ LEADER_SIMILARITY = 0.9
 LOOSE_SIMILARITY = 0.55
 BUCKET_ROWS = 4096
 BLOCK_TEXTS = 256
+OUTPUT_ROWS = 10_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _TRACES = "content binary, paths array<long>, sketch binary"
@@ -110,33 +112,74 @@ def by_group(batches: Iterator[pa.RecordBatch], handle: Callable[[pa.Table], Ite
         keys = rest.column("key").combine_chunks().to_numpy(zero_copy_only=False)
         cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
         last = len(cuts) - (1 if batch is None else 2)
-        rows = [row for a, b in zip(cuts[:last], cuts[1 : last + 1]) if b - a > 1 for row in handle(rest.slice(a, b - a))]
+        groups = (rest.slice(a, b - a) for a, b in zip(cuts[:last], cuts[1 : last + 1]) if b - a > 1)
+        for rows in batched(chain.from_iterable(map(handle, groups)), OUTPUT_ROWS):
+            yield pa.RecordBatch.from_pylist(list(rows), schema=schema)
         rest = rest.slice(cuts[last])
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+def _sketches(bucket: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+
+
+def _join(root: np.ndarray, i: int, near: np.ndarray) -> list[int]:
+    """Unite text ``i`` with the texts ``near`` it; returns one of them for each set that was apart."""
+    apart = dict(zip(root[near].tolist(), near.tolist()))
+    apart.pop(int(root[i]), None)
+    for other in apart:
+        root[root == other] = root[i]
+    return list(apart.values())
 
 
 def _link_bucket(bucket: pa.Table) -> Iterator[dict]:
-    """Loose links of a bucket, and its leaders as links to themselves."""
-    contents = bucket.column("content").to_pylist()
-    sketches = np.frombuffer(b"".join(bucket.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
-    leaders = np.zeros(0, dtype=np.int64)
+    """A spanning set of the loose links of a bucket, and its leaders as links to themselves."""
+    key, contents, sketches = bucket["key"][0].as_py(), bucket.column("content").to_pylist(), _sketches(bucket)
+    leaders, root = np.zeros(0, dtype=np.int64), np.arange(len(contents))
     for i in range(len(contents)):
         same = (sketches[leaders] == sketches[i]).mean(axis=1)
-        for j in leaders[same >= LOOSE_SIMILARITY].tolist():
-            yield {"key": bucket["key"][0].as_py(), "a": contents[i], "b": contents[j]}
+        for j in _join(root, i, leaders[same >= LOOSE_SIMILARITY]):
+            yield {"key": key, "a": contents[i], "b": contents[j]}
         if not (same >= LEADER_SIMILARITY).any():
             leaders = np.append(leaders, i)
-            yield {"key": bucket["key"][0].as_py(), "a": contents[i], "b": contents[i]}
+            yield {"key": key, "a": contents[i], "b": contents[i]}
+
+
+def _link_blocks(pair: pa.Table) -> Iterator[dict]:
+    """A spanning set of the loose links between the two sides of a block pair."""
+    key, contents, sketches = pair["key"][0].as_py(), pair.column("content").to_pylist(), _sketches(pair)
+    left, right = (pair.column(side).to_numpy() for side in ("left", "right"))
+    root = np.arange(len(contents))
+    for i in np.flatnonzero(left).tolist():
+        others = np.flatnonzero(right & (root != root[i]))
+        same = (sketches[others] == sketches[i]).mean(axis=1)
+        for j in _join(root, i, others[same >= LOOSE_SIMILARITY]):
+            yield {"key": key, "a": contents[i], "b": contents[j]}
 
 
-def _bucket_links(rows: DataFrame) -> DataFrame:
-    """(key, a, b) links within groups of (key, content, sketch) rows."""
+def _links(rows: DataFrame, link: Callable[[pa.Table], Iterator[dict]]) -> DataFrame:
+    """(key, a, b) links that ``link`` finds within groups of rows with one ``key``."""
     schema = pa.schema([("key", pa.int64()), ("a", pa.binary()), ("b", pa.binary())])
     return (
         rows.repartition("key")
         .sortWithinPartitions("key", "content")
-        .mapInArrow(lambda batches: by_group(batches, _link_bucket, schema), "key long, a binary, b binary")
+        .mapInArrow(lambda batches: by_group(batches, link, schema), "key long, a binary, b binary")
+    )
+
+
+def _block_pairs(rows: DataFrame, group: str, block_rows: int, columns: list[str]) -> DataFrame:
+    """(key, columns, left, right): each group cut in blocks, with one key for every pair of them.
+
+    Each text meets every block of its group once, as the left side or as the right one.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    rows = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return rows.select(
+        F.xxhash64(group, low, high).alias("key"),
+        *columns,
+        (F.col("block") == low).alias("left"),
+        (F.col("block") == high).alias("right"),
     )
 
 
@@ -145,7 +188,7 @@ def _loose_groups(texts: DataFrame) -> DataFrame:
     steps = texts.select("content", F.explode("paths").alias("path"))
     sizes = steps.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
     rows = steps.join(sizes, "path").join(texts.select("content", "sketch"), "content")
-    # A large bucket is first thinned in parts; the leaders of its parts then meet in one.
+    # A large bucket is first thinned in parts; the leaders of its parts then meet in pairs of blocks.
     part = F.pmod(F.xxhash64("content"), F.ceil(F.col("n") / BUCKET_ROWS))
     rows = rows.select(
         F.when(F.col("n") > BUCKET_ROWS, F.xxhash64("path", part)).otherwise(F.col("path")).alias("key"),
@@ -153,10 +196,10 @@ def _loose_groups(texts: DataFrame) -> DataFrame:
         "sketch",
         F.when(F.col("n") > BUCKET_ROWS, F.col("path")).alias("whole"),
     ).transform(stored)
-    links = _bucket_links(rows.select("key", "content", "sketch")).transform(stored)
+    links = _links(rows.select("key", "content", "sketch"), _link_bucket).transform(stored)
     leaders = links.where("a = b").select("key", F.col("a").alias("content"))
     leaders = rows.where("whole is not null").join(leaders, ["key", "content"], "left_semi")
-    across = _bucket_links(leaders.select(F.col("whole").alias("key"), "content", "sketch"))
+    across = _links(_block_pairs(leaders, "whole", BUCKET_ROWS, ["content", "sketch"]), _link_blocks)
     return connected_components(links.unionByName(across).select("a", "b"))
 
 
@@ -198,22 +241,7 @@ def _compare_block(block: pa.Table) -> Iterator[dict]:
 
 def _settle(groups: DataFrame) -> DataFrame:
     """Exact links within loose groups of (component, content, copies, shingles)."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    rows = groups.join(sizes, "component").withColumn(
-        "block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
-    )
-    # Each text meets every block of its group once, as the left side or as the right one.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = rows.withColumn("other", other)
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    rows = rows.select(
-        F.xxhash64("component", low, high).alias("key"),
-        "content",
-        "copies",
-        "shingles",
-        (F.col("block") == low).alias("left"),
-        (F.col("block") == high).alias("right"),
-    )
+    rows = _block_pairs(groups, "component", BLOCK_TEXTS, ["content", "copies", "shingles"])
     schema = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("n_links", pa.int64()), ("n_texts", pa.int64())])
     return (
         rows.repartition("key")

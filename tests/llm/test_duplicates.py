@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from examlake.llm import similarity_join
 from examlake.llm.components import connected_components
 from examlake.llm.line_dedup import remove_repeated_lines
 from examlake.llm.similarity_join import shingles, similarity_classes
@@ -108,6 +109,27 @@ def test_similarity_classes_match_brute_force(spark):
     assert sum(r.first for r in found.values()) == len({r.class_id for r in found.values()})
 
 
+def near_copies(n):
+    """Texts of 100 words, each with another word changed."""
+    words = [f"w{k}" for k in range(100)]
+    return [" ".join([*words[: 5 + i % 90], f"changed{i}", *words[6 + i % 90 :]]) for i in range(n)]
+
+
+def test_a_bucket_of_near_copies_gives_few_links():
+    contents, _, sketches = similarity_join.trace(pa.array(near_copies(300)), similarity_join.n_runs())
+    links = list(similarity_join._link_bucket(pa.table({"key": [1] * 300, "content": contents, "sketch": sketches})))
+    assert len([link for link in links if link["a"] != link["b"]]) == 299
+
+
+def test_near_copies_in_many_parts_are_one_class(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BUCKET_ROWS", 8)
+    texts = near_copies(60)
+    sets = [set(own.tolist()) for own in shingles(pa.array(texts))]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    found = similarity_classes(frame(spark, list(enumerate(texts)))).orderBy("id").collect()
+    assert [(r.class_id, r.n_links) for r in found] == [(0, n) for n in links]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     edges = edges.unionByName(spark.createDataFrame([(500, 501)], "a long, b long"))
