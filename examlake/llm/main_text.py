@@ -49,11 +49,12 @@ _OTHER_TAG = -0.5
 MAX_WEIGHT = 4.0
 
 
-def page_parts(page: str) -> Iterator[tuple[str, str, int, bool]]:
-    """(class, text, words, in a named article) of each tag and text of a page.
+def page_parts(page: str) -> Iterator[tuple[str, str, int, bool, bool]]:
+    """(class, text, words, in a named article, in side matter) of each tag and text of a page.
 
     The class of a text tells whether it stands in side matter; that of a tag is
-    its name. What is never shown is skipped.
+    its name. The tags of a side element belong to it. What is never shown is
+    skipped.
     """
     stack: list[tuple[str, bool, bool]] = []  # open elements: name, side matter, article
     hidden, at = 0, 0
@@ -63,7 +64,7 @@ def page_parts(page: str) -> Iterator[tuple[str, str, int, bool]]:
         start = len(page) if start < 0 else start
         if start > at and not hidden:
             text = html.unescape(page[at:start])
-            yield "side text" if side else "text", text, 0 if side else len(text.split()), article
+            yield "side text" if side else "text", text, 0 if side else len(text.split()), article, side
         if start == len(page):
             return
         if page.startswith("<!--", start):
@@ -77,7 +78,7 @@ def page_parts(page: str) -> Iterator[tuple[str, str, int, bool]]:
                 at = len(page) if end < 0 else end + 1
             else:  # a lone sign
                 if not hidden:
-                    yield "side text" if side else "text", "<", 0, article
+                    yield "side text" if side else "text", "<", 0, article, side
                 at = start + 1
             continue
         at, name = tag.end(), tag[1].lower()
@@ -99,13 +100,13 @@ def page_parts(page: str) -> Iterator[tuple[str, str, int, bool]]:
             stack.append((name, aside, article or name in _ARTICLE))
             hidden += name in _INVISIBLE
         if not hidden:
-            yield name, "", 1, article
+            yield name, "", 1, article, side or bool(stack and stack[-1][1])
 
 
 def count_parts(page: str) -> Counter:
     """Words and tags by (class, in the article) of a page that names its article."""
     counts: Counter = Counter()
-    for kind, _, n, article in page_parts(page):
+    for kind, _, n, article, _ in page_parts(page):
         if kind not in _ARTICLE:
             counts[kind, article] += n
     return counts if any(article for _, article in counts) else Counter()
@@ -149,8 +150,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     """The text of the best-scoring run of a page; the longest of equals."""
     parts = [part for part in page_parts(page) if part[0] not in _ARTICLE]
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, _, n, _) in enumerate(parts):
-        total += n * weights.get(kind, _OTHER_TAG)
+    for i, (kind, _, n, _, side) in enumerate(parts):
+        total += 0 if side else n * weights.get(kind, _OTHER_TAG)
         if total < 0:
             total, start = 0.0, i + 1
         elif total >= best:
@@ -158,7 +159,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     return " ".join(
         "".join(
             text if kind == "text" else "" if kind in _INLINE or kind == "side text" else " "
-            for kind, text, _, _ in parts[slice(*region)]
+            for kind, text, *_ in parts[slice(*region)]
         ).split()
     )
 

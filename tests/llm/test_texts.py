@@ -124,6 +124,14 @@ def test_main_text_leaves_out_side_matter():
     assert main_text.main_text("", {}) == main_text.main_text("<p></p>", {}) == ""
 
 
+def test_long_link_boxes_do_not_cut_an_article():
+    box = "<div class='related'><ul>" + "<li><a href=x>More</a></li>" * 100 + "</ul></div>"
+    weights = {"text": 4.0, "li": -4.0, "a": -4.0}
+    for page in (f"<p>A short start.</p>{box}<p>{'word ' * 50}</p>", f"<p>{'word ' * 50}</p>{box}<p>A short end.</p>"):
+        found = main_text.main_text(page, weights)
+        assert "A short" in found and found.count("word") == 50 and "More" not in found
+
+
 def test_main_text_finds_marked_articles(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     weights = main_text.fit_weights(pages)
