@@ -17,6 +17,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from copy import copy
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,7 +98,9 @@ _DOT = r"(?:dot|punkt|punto|point)"
 # Gaps are at most a few characters wide, which keeps every search linear.
 _S = r"\s{1,3}"
 _S0 = r"\s{0,3}"
-_NUMBER_GAP = rf"(?:[\s-]{{1,3}}|{_S0}[\[({{]?{_DOT}[\])}}]?{_S0})"
+_OPEN, _CLOSE = rf"[\[({{<]{_S0}", rf"{_S0}[\])}}>]"
+_NUMBER_DOT = rf"{_S0}(?:[\[({{]{_S0})?{_DOT}(?:{_S0}[\])}}])?{_S0}"
+_NUMBER_GAP = rf"(?:[\s-]{{1,3}}|{_NUMBER_DOT})"
 # Patterns over lower-case text. Each begins with plain letters, which the search skips to quickly, and
 # looks back from there for the start of the word.
 _FIRST_WORD = "|".join(
@@ -105,13 +108,19 @@ _FIRST_WORD = "|".join(
     for letter in sorted({w[0] for w in _DIGIT_WORDS})
 )
 _SPELLED = re.compile(rf"(?:{_FIRST_WORD})(?:{_NUMBER_GAP}(?:{_WORD})\b){{3,}}")
+_DIGIT = re.compile("[0-9]")
 _SPELLED_PART = re.compile(rf"(?P<digit>{_WORD})|(?P<dot>{_DOT})|(?P<gap>.)", re.DOTALL)
+# Fewer words count as digits only beside digits, a plus sign or a dot within a name.
+_FEW_SPELLED = re.compile(rf"(?:{_FIRST_WORD})\b(?:{_NUMBER_GAP}(?:{_WORD})\b){{0,2}}")
+_DIGIT_BEFORE = re.compile(rf"(?:[0-9](?:[\s().-]{{1,3}}|{_NUMBER_DOT})|\+[\s(]{{0,3}}|\w\.)\Z")
+_DIGIT_AFTER = re.compile(rf"(?:[\s().-]{{1,3}}|{_NUMBER_DOT})[0-9]|\.\w")
+_GAP_WIDTH = 20
 _PLUS = re.compile(rf"plus(?<!\wplus){_S}(?=[0-9])")
 _MAYBE_SIGN = re.compile(rf"[\s\[({{<](?:{_AT}|{_DOT}|[@.])(?=[\s\])}}>])")
 _SIGNS = re.compile(
-    rf"(?P<at>{_S0}[\[({{<](?:{_AT}|@)[\])}}>]{_S0}"
-    rf"|{_S}{_AT}{_S}(?=[A-Za-z0-9-]{{1,63}}(?:{_S}{_DOT}{_S}|{_S0}[\[({{<]{_DOT}[\])}}>]{_S0})[A-Za-z]))"
-    rf"|(?P<dot>{_S0}[\[({{<](?:{_DOT}|\.)[\])}}>]{_S0}|(?<=[A-Za-z0-9]){_S}{_DOT}{_S}(?=[A-Za-z0-9]))"
+    rf"(?P<at>{_S0}{_OPEN}(?:{_AT}|@){_CLOSE}{_S0}"
+    rf"|{_S}{_AT}{_S}(?=[A-Za-z0-9-]{{1,63}}(?:{_S}{_DOT}{_S}|{_S0}{_OPEN}{_DOT}{_CLOSE}{_S0})[A-Za-z]))"
+    rf"|(?P<dot>{_S0}{_OPEN}(?:{_DOT}|\.){_CLOSE}{_S0}|(?<=[A-Za-z0-9]){_S}{_DOT}{_S}(?=[A-Za-z0-9]))"
 )
 _INVISIBLE = "­​‌‍⁠﻿"
 _FOREIGN = re.compile(r"[­Ͱ-￿\U00010000-\U0010ffff]")
@@ -184,27 +193,78 @@ def _lower(text: str) -> str:
     return "".join(low if len(low := letter.lower()) == 1 else letter for letter in text)
 
 
+def _as_digits(text: str, run: re.Match) -> Iterator[tuple[int, int, str]]:
+    for part in _SPELLED_PART.finditer(text, run.start(), run.end()):
+        yield part.start(), part.end(), _DIGIT_WORDS[part[0]] if part["digit"] else "." if part["dot"] else ""
+
+
 def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
-    edits = []
-    for run in _SPELLED.finditer(text):
-        for part in _SPELLED_PART.finditer(text, run.start(), run.end()):
-            new = _DIGIT_WORDS[part[0]] if part["digit"] else "." if part["dot"] else ""
-            edits.append((part.start(), part.end(), new))
-    return edits
+    return [edit for run in _SPELLED.finditer(text) for edit in _as_digits(text, run)]
+
+
+def _digits_among_words(text: str) -> list[tuple[int, int, str]]:
+    """Edits for short runs of digit words that continue a number written in digits."""
+    if not _DIGIT.search(text):
+        return []
+    return [
+        edit
+        for run in _FEW_SPELLED.finditer(text)
+        if _DIGIT_AFTER.match(text, run.end()) or _DIGIT_BEFORE.search(text[max(0, run.start() - _GAP_WIDTH) : run.start()])
+        for edit in _as_digits(text, run)
+    ]
+
+
+def _before_spaces(text: str, at: int, free: int) -> int:
+    """Where up to three spaces before ``at`` begin, not before ``free``."""
+    start = at
+    while start > free and at - start < 3 and text[start - 1].isspace():
+        start -= 1
+    return start
 
 
 def _spelled_signs(text: str) -> list[tuple[int, int, str]]:
     edits, free = [], 0
     for maybe in _MAYBE_SIGN.finditer(text):
-        start = word = maybe.start() + maybe[0][0].isspace()
-        while start > free and word - start < 3 and text[start - 1].isspace():
-            start -= 1
-        if start >= free and (sign := _SIGNS.match(text, start)):
-            free = sign.end()
-            edits.append((start, free, "@" if sign["at"] else "."))
+        start = _before_spaces(text, maybe.start() + maybe[0][0].isspace(), free)
+        starts = [start]
+        if maybe[0][0].isspace() and start > free and text[start - 1] in "[({<":
+            starts.insert(0, _before_spaces(text, start - 1, free))
+        for start in starts:
+            if start >= free and (sign := _SIGNS.match(text, start)):
+                free = sign.end()
+                edits.append((start, free, "@" if sign["at"] else "."))
+                break
     return edits
 
 
+def _find_rewritten(text: str, rewritten: Rewriting) -> list[tuple[int, int, int]]:
+    """Personal data of ``text`` that shows once its spelled signs are undone too."""
+    rewritten.replace([(m.start(), m.end(), "+") for m in _PLUS.finditer(_lower(rewritten.text))])
+    rewritten.replace(_spelled_signs(_lower(rewritten.text)))
+    if rewritten.text == text:
+        return []
+    return [
+        (start, kind, end)
+        for a, kind, b in find_plain(rewritten.text)
+        for start, end in [rewritten.source(a, b)]
+        if text[start:end] != rewritten.text[a:b]
+    ]
+
+
+def _apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that meet none of those taken."""
+    taken = sorted((start, end) for start, _, end in taken)
+    starts, reach, far = [s for s, _ in taken], [], 0
+    for _, end in taken:
+        far = max(far, end)
+        reach.append(far)
+    return [
+        (start, kind, end)
+        for start, kind, end in spans
+        if not (before := bisect_right(starts, end - 1)) or reach[before - 1] <= start
+    ]
+
+
 def find_disguised(text: str) -> list[tuple[int, int, int]]:
     """Personal data that shows only once disguises are undone, as in ``find_plain``."""
     rewritten = Rewriting(text)
@@ -217,31 +277,20 @@ def find_disguised(text: str) -> list[tuple[int, int, int]]:
             ]
         )
     rewritten.replace(_spelled_digits(_lower(rewritten.text)))
-    rewritten.replace([(m.start(), m.end(), "+") for m in _PLUS.finditer(_lower(rewritten.text))])
-    rewritten.replace(_spelled_signs(_lower(rewritten.text)))
-    if rewritten.text == text:
-        return []
-    return [
-        (start, kind, end)
-        for a, kind, b in find_plain(rewritten.text)
-        for start, end in [rewritten.source(a, b)]
-        if text[start:end] != rewritten.text[a:b]
-    ]
+    mixed, edits = copy(rewritten), _digits_among_words(_lower(rewritten.text))
+    found = _find_rewritten(text, rewritten)
+    if edits:
+        # A word beside a whole number may be no part of it, so what was found without such words stays.
+        mixed.replace(edits)
+        found = sorted(found + _apart(_find_rewritten(text, mixed), found))
+    return found
 
 
 def find_spans(text: str) -> list[dict]:
     """All spans of one text by start and kind; none of the disguised meets a plain one."""
     plain = find_plain(text)
-    taken = sorted((start, end) for start, _, end in plain)
-    starts, reach, far = [s for s, _ in taken], [], 0
-    for _, end in taken:
-        far = max(far, end)
-        reach.append(far)
     found = [(*span, False) for span in plain]
-    for start, kind, end in find_disguised(text):
-        before = bisect_right(starts, end - 1)
-        if not before or reach[before - 1] <= start:
-            found.append((start, kind, end, True))
+    found += [(*span, True) for span in _apart(find_disguised(text), plain)]
     return [
         {"kind": KINDS[kind], "start": start, "end": end, "disguised": disguised}
         for start, kind, end, disguised in sorted(found)

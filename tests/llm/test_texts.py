@@ -95,6 +95,12 @@ def test_plain_personal_data_matches_the_patterns():
         ("call plus one two three four five six seven eight nine zero", "phone", "plus one two three four five six seven eight nine zero"),
         ("no ４１１１ １１１１ １１１１ １１１１.", "card", "４１１１ １１１１ １１１１ １１１１"),
         ("at one two seven dot zero dot zero dot one!", "ip", "one two seven dot zero dot zero dot one"),
+        ("at 192.168.one.one now", "ip", "192.168.one.one"),
+        ("at 192 dot 168 dot one dot one.", "ip", "192 dot 168 dot one dot one"),
+        ("call +49 151 five five 5 12 34 56 today", "phone", "+49 151 five five 5 12 34 56"),
+        ("no ４１１１ １１１１ １１１１ １１１１ one of", "card", "４１１１ １１１１ １１１１ １１１１"),
+        ("to john [ at ] example [ dot ] com", "email", "john [ at ] example [ dot ] com"),
+        ("to john (  @ ) example ( . ) com", "email", "john (  @ ) example ( . ) com"),
     ],
 )
 def test_disguised_data_maps_back_to_its_source(text, kind, source):
