@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+GROUP_CHARS = 1 << 20
+
 
 def map_column(
     df: DataFrame,
@@ -47,3 +49,16 @@ def map_column(
 
     row = F.struct(*[F.col(f"`{name}`") for name in keep]).alias("row")
     return df.select(row, F.col(f"`{column}`").alias("value")).mapInArrow(run, schema)
+
+
+def text_groups(texts: Iterable[str], group_chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """Consecutive whole texts in groups of about ``group_chars``; a longer text ends its group."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= group_chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

@@ -20,19 +20,30 @@ from examlake.llm import (
     licenses,
     line_dedup,
     main_text,
+    packing,
     personal_data,
     quality_rules,
     similarity_join,
     substring_dedup,
+    token_alignment,
+    whitening,
 )
 from examlake.sources.tables import read_table
 
-VOCABULARY_FILE = "byte_bpe_50k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+#: The token that ends a document in a packed sequence.
+END_TOKEN = 1
 
 
-def read_vocabulary(folder: str | None = None) -> str:
-    """The JSON text of the byte-level vocabulary in ``folder``, by default $TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as file:
+def read_vocabulary(folder: str | None = None, name: str = BYTE_VOCABULARY) -> str:
+    """The JSON text of a vocabulary in ``folder``, by default $TOKENIZER_DIR."""
+    return _read_file(folder, name).decode()
+
+
+def _read_file(folder: str | None, name: str) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -119,6 +130,32 @@ def byte_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in the training sequences."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.cut_into_pieces(docs, read_vocabulary(name=WORD_VOCABULARY), END_TOKEN)
+    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select(
+        F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def whitening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 strongest directions of all embeddings, each scaled to variance one."""
+    whitened = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return whitened.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of the byte-level and the piece vocabulary meet."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = _read_file(None, PIECE_VOCABULARY)
+    found = token_alignment.align_tokens(docs, read_vocabulary(), pieces, keep=["doc_id"])
+    digest = F.when(F.col("found.groups") == "", "").otherwise(F.sha2("found.groups", 256))
+    numbers = [f"found.{name}" for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
+    return found.select("row.doc_id", *numbers, digest.alias("groups_sha256"))
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Format stored conversations (conv_id, turn, role, text), each turn a reply to the one before.
 
