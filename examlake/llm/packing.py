@@ -33,6 +33,8 @@ SEQUENCE_TOKENS = 2048
 #: Lengths are planned in steps of so many tokens, rounded up.
 STEP = 8
 CACHED_WORDS = 400_000
+_JOINED_WORDS = 2000
+_SIGNS = ".,;:!?"
 #: Pieces of one length are numbered in groups of about this many rows.
 GROUP_ROWS = 200_000
 LEAST_GROUPS = 64
@@ -53,26 +55,53 @@ class WordTokenizer:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_encode": None, "_known": {}}
 
+    def _load(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self._vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = tokenizer.encode_batch_fast
+        suffix = tokenizer.model.end_of_word_suffix
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
     def _learn(self, words: list[str]) -> None:
         if self._encode is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_str(self._vocabulary)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            self._encode = tokenizer.encode_batch_fast
-        found = [e.ids for e in self._encode(words, add_special_tokens=False)]
-        ends = np.cumsum([4 * len(ids) for ids in found]).tolist()
-        packed = np.array([i for ids in found for i in ids], dtype="<u4").tobytes()
-        self._known.update(zip(words, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+            self._load()
+        # Signs behind a letter are words of their own to the vocabulary.
+        known, bare = self._known, {}
+        for word in words:
+            core = word.rstrip(_SIGNS)
+            bare[word] = core if core != word and core[-1:].isalpha() else word
+        new = {part for word, core in bare.items() for part in (core, word[len(core) :])} - known.keys()
+        letters = [word for word in new if word.isalpha()]
+        for start in range(0, len(letters), _JOINED_WORDS):
+            self._learn_letters(letters[start : start + _JOINED_WORDS])
+        self._learn_each([word for word in new if word not in known])
+        known.update((word, known[core] + known[word[len(core) :]]) for word, core in bare.items() if core != word)
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters only as one text: each gives one token that ends a word."""
+        ids = np.array(self._encode([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = 4 * np.flatnonzero(self._ends_word[ids]) + 4
+        if len(ends) == len(words):
+            packed, cuts = ids.tobytes(), ends.tolist()
+            self._known.update(zip(words, [packed[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
+
+    def _learn_each(self, words: list[str]) -> None:
+        found = self._encode(words, add_special_tokens=False)
+        self._known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, found, strict=True))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Packed little-endian 32-bit token ids of each text, the end token last."""
         parts = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        if new := set().union(*parts) - self._known.keys():
+        new = set().union(*parts)
+        if len(self._known) > CACHED_WORDS:  # keep the words in use
+            self._known = {word: self._known[word] for word in new & self._known.keys()}
+        if new := new - self._known.keys():
             self._learn(list(new))
         known = self._known.__getitem__
         return [b"".join(map(known, words)) + self._end for words in parts]
