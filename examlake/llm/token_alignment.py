@@ -35,9 +35,9 @@ from examlake.llm.batches import text_groups
 from examlake.llm.byte_pairs import Vocabulary
 from examlake.llm.storage import stored
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 #: Words are aligned in blocks of about this many characters.
-BLOCK_CHARS = 1 << 18
+BLOCK_CHARS = 1 << 16
 #: The most id pairs that a worker holds at once; more are counted in further passes over the texts.
 PAIRS_AT_ONCE = 8_000_000
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)").split
@@ -76,45 +76,47 @@ class WordAligner:
             bytes([int(piece[3:5], 16)]) if self._is_byte[i] else piece.replace("\u2581", " ").encode()
             for i, piece in enumerate(map(self._second.id_to_piece, ids))
         ]
+        self._first_size, self._second_size = (
+            np.array([len(b) for b in token_bytes]) for token_bytes in (self._first_bytes, self._second_bytes)
+        )
         self._names = [str(i) for i in range(max(len(self._first_bytes), len(ids)))]
         self._loaded = True
         return self
 
     def align(self, words: list[str]) -> Iterator["AlignedWords"]:
-        """Align words without U+2581, in blocks."""
-        for block in text_groups(words, BLOCK_CHARS):
-            yield self._align(block)
+        """Align words without U+2581, in blocks that are joined again by lone spaces."""
+        for word in words:
+            if word[0].isspace() or word[-1].isspace():  # would not keep to itself next to a space
+                yield self._align([word])
+        yield from map(
+            self._align, text_groups((w for w in words if not (w[0].isspace() or w[-1].isspace())), BLOCK_CHARS)
+        )
 
     def _align(self, words: list[str]) -> "AlignedWords":
-        data = [b" " + word.encode() for word in words]
-        first = self._first.encode_batch([" " + word for word in words], add_special_tokens=False)
-        second = [e.pieces for e in self._second.encode(words, return_type="proto", num_threads=1)]
-        n_a, n_b = np.array([len(e) for e in first], dtype=int), np.array([len(e) for e in second], dtype=int)
-        a = np.array([i for e in first for i in e.ids], dtype=int)
-        a_end = np.array([end for e in first for _, end in e.offsets], dtype=int)
-        b, b_end = np.array([(p.id, p.end) for e in second for p in e], dtype=int).reshape(-1, 2).T
-        whole = b"".join(data)
+        text = " ".join(words)
+        data = b" " + text.encode()
+        first = self._first.encode(" " + text, add_special_tokens=False)
+        second = self._second.encode(text, return_type="proto").pieces
+        a, b = np.array(first.ids), np.array([p.id for p in second])
         for ids, token_bytes in ((a, self._first_bytes), (b, self._second_bytes)):
-            if whole != b"".join([token_bytes[i] for i in ids]):
+            if data != b"".join([token_bytes[i] for i in ids.tolist()]):
                 raise ValueError("a vocabulary changes texts; both must spell every character")
 
-        # Places in all words joined: characters become bytes by the first byte of each character.
-        joined = np.frombuffer(whole, dtype=np.uint8)
-        char_start = np.append(np.flatnonzero((joined & 0xC0) != 0x80), len(joined))
-        chars, size = np.array([len(w) + 1 for w in words], dtype=int), np.array([len(d) for d in data], dtype=int)
-        a_char = a_end + np.repeat(np.cumsum(chars) - chars, n_a)
-        splits = np.append(a_char[:-1] == a_char[1:], False)  # the next token ends in the same character
-        a_cut = _refine(char_start[a_char], ~splits, a, self._first_bytes)
-        b_cut = b_end + 1 + np.repeat(np.cumsum(size) - size, n_b)
-        b_cut = _refine(b_cut, ~self._is_byte[b], b, self._second_bytes)
+        # The first one's cuts count characters: look up the first byte of each.
+        char_start = np.flatnonzero((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80)
+        a_end = np.array(first.offsets)[:, 1]
+        in_character = np.append(a_end[:-1] == a_end[1:], False)  # the next token ends in the same one
+        a_cut = _refine(np.append(char_start, len(data))[a_end], ~in_character, a, self._first_size)
+        b_cut = _refine(np.array([p.end for p in second]) + 1, ~self._is_byte[b], b, self._second_size)
+        size = np.array([len(word.encode()) + 1 for word in words])
         return AlignedWords(words, np.cumsum(size), a, a_cut, b, b_cut, self._names)
 
 
-def _refine(cuts: np.ndarray, exact: np.ndarray, ids: np.ndarray, token_bytes: list[bytes]) -> np.ndarray:
+def _refine(cuts: np.ndarray, exact: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Replace the cuts that are not ``exact`` by the last exact one plus the bytes decoded since."""
     if exact.all():
         return cuts
-    read = np.cumsum([len(token_bytes[i]) for i in ids])
+    read = np.cumsum(sizes[ids])
     last = np.maximum.accumulate(np.where(exact, np.arange(len(ids)), -1))
     start = np.where(last >= 0, cuts[last] - read[last], 0)
     return np.where(exact, cuts, start + read)
@@ -126,12 +128,16 @@ class AlignedWords:
     def __init__(self, texts, ends, a, a_cut, b, b_cut, names) -> None:
         self.texts, self._names = texts, names
         self._a, self._b = a, b
-        cuts = np.union1d(a_cut, b_cut)
+        in_b = np.zeros(ends[-1] + 1, dtype=bool)
+        in_b[b_cut] = True
+        in_any = in_b.copy()
+        in_any[a_cut] = True
+        cuts = np.flatnonzero(in_any)
         left, right = np.searchsorted(a_cut, cuts), np.searchsorted(b_cut, cuts)
         #: Linked ids, the second one in the high bits, and the first link of each word.
         self.links = b[right] << _ID_BITS | a[left]
         self.bounds = np.concatenate([[0], np.searchsorted(cuts, ends, side="right")]).astype(int)
-        self._shared = np.intersect1d(a_cut, b_cut)
+        self._shared = a_cut[in_b[a_cut]]
         self._a_to = np.searchsorted(a_cut, self._shared, side="right")
         self._b_to = np.searchsorted(b_cut, self._shared, side="right")
         self._word_to = np.searchsorted(self._shared, ends, side="right")
@@ -209,6 +215,7 @@ class LinkScores:
         self.__dict__ |= {"_place": {}, "_groups": [], "_numbers": np.zeros((0, 6), dtype=int)}
 
     def _learn(self, words: list[str]) -> None:
+        numbers = [self._numbers]
         for found in self._aligner.load().align(words):
             self._place.update(zip(found.texts, range(len(self._groups), len(self._groups) + len(found.texts))))
             self._groups += found.groups()
@@ -218,7 +225,8 @@ class LinkScores:
                 count = np.where(self._pairs[place] == found.links, self._counts[place], 0)
             best = (count > 0) & (count == self._best[np.minimum(found.links >> _ID_BITS, len(self._best) - 1)])
             sums = [np.diff(np.append(0, np.cumsum(x))[found.bounds]) for x in (best, count)]
-            self._numbers = np.concatenate([self._numbers, np.column_stack([found.counts(), *sums])])
+            numbers.append(np.column_stack([found.counts(), *sums]))
+        self._numbers = np.concatenate(numbers)
 
     def read(self, texts: list[list[str]]) -> tuple[np.ndarray, list[str]]:
         """Per text, given as words: its six numbers, and its groups."""
