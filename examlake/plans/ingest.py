@@ -68,7 +68,7 @@ def csv_to_parquet_job(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 def convert_delivered_files(spark: SparkSession, landing_uri: str, manifest: DataFrame, lake: Lake) -> DataFrame:
     """Convert delivered files found under ``landing_uri`` (paths relative to it name the files)."""
-    return convert_landing(spark, landing.lines_from_files(spark, landing_uri), manifest, lake)
+    return convert_landing(spark, landing.lines_from_files(spark, landing_uri, manifest), manifest, lake)
 
 
 def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,19 +11,19 @@
 4. ``masked_extract`` and ``state_profile``: the consumer datasets;
 5. ``publish``: both consumer datasets registered as catalog tables.
 
-Each version of the input files (their names, sizes and times of change) has
-its own folders for all datasets, and in them a journal of the steps whose
-writes succeeded. A run on the same version skips those steps and redoes the
-rest, overwriting whatever a stopped run left half written. Publishing comes
-last: it points the tables at the complete datasets of this version. Until then
-they show the version published before, whose files no other run touches.
-Earlier versions stay in the lake until its owner removes them.
+The lake has two places for versions of all datasets, and a run works in the one that is
+not published. A journal there names the version of the input files (by their
+names, sizes and times of change) and the steps whose writes succeeded. A run on the same version
+skips those steps and redoes the rest, overwriting whatever a stopped run left
+half written. Publishing comes last and switches both tables at once; until then they
+show the version published before. Storage stays constant: the published version, and the
+one before it until the next run needs its place.
 """
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,6 @@ from examlake.operators import aggregates as agg
 from examlake.operators.extracts import masked_extract
 from examlake.plans.ingest import CANDIDATES, convert_landing
 from examlake.plans.profile import (
-    CONSUMER_DATABASE,
     MASKED_EXTRACT,
     STATE_PROFILE,
     UF_AGE,
@@ -42,13 +41,15 @@ from examlake.plans.profile import (
     catalog_location,
 )
 from examlake.sources import landing
-from examlake.sources.catalog import publish
-from examlake.sources.files import file_versions, read_parquet, write_parquet
+from examlake.sources.files import files_digest, input_digest, read_parquet, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
+from examlake.sources.releases import PLACES, Releases
 from examlake.sources.tables import read_table
 from examlake.schema import PROFILE_COLUMNS
 
 STATE_SUMMARY = "intermediate/uf_summary"
+LAKE_DATABASE = "examlake_lake"
+_OWNER = "version"
 
 STEPS = (
     "candidates",
@@ -62,38 +63,71 @@ STEPS = (
 )
 
 
-def version_lake(lake: Lake, *inputs: DataFrame) -> Lake:
-    """The part of ``lake`` that belongs to the present version of the files the inputs read."""
-    files = "\n".join(f for df in inputs for f in file_versions(df))
-    version = f"versions/{hashlib.sha256(files.encode()).hexdigest()[:16]}"
-    return Lake(lake.landing, lake.uri("processing", version), lake.uri("consumer", version))
+def lake_place(lake: Lake, place: str) -> Lake:
+    """One of the two places for a whole version of the lake's datasets."""
+    return Lake(lake.landing, lake.uri("processing", f"versions/{place}"), lake.uri("consumer", f"versions/{place}"))
+
+
+def lake_releases(spark: SparkSession, lake: Lake) -> Releases:
+    """The published versions of a refreshed lake."""
+    return Releases(spark, lake.uri("consumer", "versions"), LAKE_DATABASE, f"{catalog_location(lake)}_lake")
+
+
+def input_version(lines: DataFrame, manifest: DataFrame) -> str:
+    """Name of the present version of the files that both inputs read."""
+    return f"{input_digest(lines)}-{input_digest(manifest)}"
+
+
+def version_place(spark: SparkSession, lake: Lake, version: str) -> str:
+    """The place where work on a version has begun, or else the free one."""
+    for place in PLACES:
+        if version in Journal.versions(spark, lake_place(lake, place)):
+            return place
+    return lake_releases(spark, lake).free_place()
 
 
 class Journal:
-    """Completed steps of a refresh, one small marker dataset per step.
+    """Completed steps of a job, one small marker dataset per step.
 
     The markers are listed once when a run starts; each step then records its
-    own marker after its write has succeeded.
+    own marker after its write has succeeded. With a ``version``, steps
+    recorded for another version do not count, and the version is recorded before any step
+    replaces what the other one wrote.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake):
-        self.spark = spark
-        self.root = lake.uri("processing", "finished_steps")
-        self.finished = self._read()
-
-    def _read(self) -> set[str]:
+    def __init__(self, spark: SparkSession, lake: Lake, version: str = ""):
+        self.spark, self.version = spark, version
+        self.root = self._root(lake)
+        found = self._read(spark, self.root)
+        self.finished = {step for step, v in found.items() if v == version}
+        if version and found.get(_OWNER) != version:
+            self.finished = set()
+            self.record(_OWNER)
+
+    @staticmethod
+    def _root(lake: Lake) -> str:
+        return lake.uri("processing", "finished_steps")
+
+    @staticmethod
+    def _read(spark: SparkSession, root: str) -> dict[str, str]:
         try:
-            markers = self.spark.read.parquet(f"{self.root}/*")
+            markers = spark.read.parquet(f"{root}/*")
         except AnalysisException:
-            return set()
-        return {r.step for r in markers.select("step").distinct().collect()}
+            return {}
+        return {r.step: r.version for r in markers.select("step", "version").collect()}
+
+    @classmethod
+    def versions(cls, spark: SparkSession, lake: Lake) -> set[str]:
+        """The version that the journal of ``lake`` belongs to, if it has one."""
+        found = cls._read(spark, cls._root(lake))
+        return {found[_OWNER]} if _OWNER in found else set()
 
     def done(self, step: str) -> bool:
         return step in self.finished
 
     def record(self, step: str) -> None:
-        row = [(step, datetime.now(timezone.utc).replace(tzinfo=None))]
-        marker = self.spark.createDataFrame(row, "step string, finished_at timestamp")
+        row = [(step, self.version, datetime.now(timezone.utc).replace(tzinfo=None))]
+        marker = self.spark.createDataFrame(row, "step string, version string, finished_at timestamp")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{step}")
         self.finished.add(step)
 
@@ -121,16 +155,19 @@ def refresh(
     lines: DataFrame,
     manifest: DataFrame,
     until: str | None = None,
+    version: str | None = None,
 ) -> dict[str, DataFrame]:
     """Run (or resume) the dataflow; returns every dataset read back from the lake.
 
     ``until`` stops after the named step, leaving the rest for a later run.
+    ``version`` names the present version of the inputs; by default it is taken from the files they read.
     """
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; steps are {STEPS}")
-    database_location = catalog_location(lake)
-    lake = version_lake(lake, lines, manifest)
-    journal = Journal(spark, lake)
+    version = version or input_version(lines, manifest)
+    releases, place = lake_releases(spark, lake), version_place(spark, lake, version)
+    lake = lake_place(lake, place)
+    journal = Journal(spark, lake, version)
     uris = {
         "candidates": lake.uri("processing", CANDIDATES),
         "state_summary": lake.uri("processing", STATE_SUMMARY),
@@ -163,10 +200,9 @@ def refresh(
             read("state_summary").where(_has_state() & _both_codes()).select(*PROFILE_COLUMNS),
             uris["state_profile"],
         ),
-        "publish": lambda: [
-            publish(spark, uris[name], CONSUMER_DATABASE, name, database_location)
-            for name in ("masked_extract", "state_profile")
-        ],
+        "publish": lambda: releases.publish(
+            place, version, {name: uris[name] for name in (MASKED_EXTRACT, STATE_PROFILE)}
+        ),
     }
     for step in STEPS:
         if step == "publish" or not journal.done(step):
@@ -181,7 +217,9 @@ def refresh_landing_zone(
     spark: SparkSession, lake: Lake, manifest: DataFrame, until: str | None = None
 ) -> dict[str, DataFrame]:
     """Refresh from the files delivered in the lake's landing zone (paths relative to it name the files)."""
-    return refresh(spark, lake, landing.lines_from_files(spark, lake.zone("landing")), manifest, until)
+    zone = lake.zone("landing")
+    version = f"{files_digest(landing.delivered_files(spark, zone))}-{input_digest(manifest)}"
+    return refresh(spark, lake, landing.lines_from_files(spark, zone, manifest), manifest, until, version)
 
 
 def lake_refresh_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -190,4 +228,25 @@ def lake_refresh_job(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     lines = read_table(spark, data_dir, "landing_lines")
     manifest = read_table(spark, data_dir, "landing_manifest")
     refresh(spark, lake, lines, manifest)
-    return spark.table(f"`{CONSUMER_DATABASE}`.`{STATE_PROFILE}`")
+    return lake_releases(spark, lake).table(STATE_PROFILE)
+
+
+def release_records(spark: SparkSession, lake: Lake, records: DataFrame, label: str) -> None:
+    """Publish the masked extract and the state profile of ``records`` together, as the release ``label``."""
+    lake_releases(spark, lake).release(
+        label, {MASKED_EXTRACT: masked_extract(records), STATE_PROFILE: agg.state_profile(records)}
+    )
+
+
+def released_profiles(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The state profiles of all releases still kept: ``release, is_published`` and the profile's columns."""
+    releases = lake_releases(spark, lake)
+    found = [
+        releases.read(place, STATE_PROFILE).select(
+            F.lit(label).alias("release"), F.lit(published).alias("is_published"), *PROFILE_COLUMNS
+        )
+        for label, place, published in releases.kept()
+    ]
+    if not found:
+        raise RuntimeError("nothing has been released in this lake")
+    return reduce(DataFrame.unionByName, found)

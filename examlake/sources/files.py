@@ -8,7 +8,12 @@ dataset whole and refuses to overwrite a dataset its own input reads from.
 
 from __future__ import annotations
 
+import hashlib
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -71,19 +76,30 @@ def reads_from(df: DataFrame, uri: str) -> bool:
     spark = df.sparkSession
     jvm = spark._jvm
     target = _qualified(spark, jvm.org.apache.hadoop.fs.Path(uri)) + "/"
-    files = (jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in df.inputFiles())
-    return any(_qualified(spark, f).startswith(target) for f in files)
-
-
-def file_versions(df: DataFrame) -> list[str]:
-    """Name, size and time of change of every file scanned by ``df``, in order."""
-    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsparkSession.sessionState().newHadoopConf()
-    found = []
-    for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
-    return sorted(found)
+    folders = {name.rsplit("/", 1)[0] for name in df.inputFiles()}
+    paths = (jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder)) for folder in folders)
+    return any(f"{_qualified(spark, path)}/".startswith(target) for path in paths)
+
+
+def files_digest(files: DataFrame) -> str:
+    """One name for a set of files, given as ``path, length, modified``; any change gives another."""
+    line = F.xxhash64("path", "length", "modified").cast("decimal(38,0)")
+    found = files.agg(F.count("*").alias("n"), F.sum(line).alias("total")).first()
+    return hashlib.sha256(f"{found.n} {found.total}".encode()).hexdigest()[:16]
+
+
+def input_digest(df: DataFrame) -> str:
+    """The digest of all files scanned by ``df``; Spark lists them, not the driver one by one."""
+    paths = [as_glob(unquote(name)) for name in df.inputFiles()]
+    if not paths:
+        raise ValueError("the input reads no files, so its version is unknown")
+    listed = df.sparkSession.read.format("binaryFile").load(paths)
+    return files_digest(listed.select("path", "length", F.col("modificationTime").alias("modified")))
+
+
+def as_glob(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def write_parquet(df: DataFrame, uri: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -24,11 +24,13 @@ once before they are counted, so checking their size costs no extra pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import dimension, small_side
 from examlake.schema import LANDING_COLUMNS, LANDING_NAMES
+from examlake.sources.files import as_glob
+from examlake.sources.lake import shared_dir
 
 # A field with the semicolon before it: quoted whole, or all up to the next
 # semicolon. A quote protects semicolons only where it opens the field.
@@ -42,36 +44,97 @@ TEXT_TYPES = {"string"}
 TYPED_COLUMNS = tuple((name, kind) for name, kind in LANDING_COLUMNS if kind not in TEXT_TYPES)
 
 
-def lines_from_files(spark: SparkSession, uri: str, root: str | None = None) -> DataFrame:
-    """Delivered files under ``uri`` as stored lines: ``source_file, line_no, raw``.
+# Encodings of two or four bytes a character, by the order of the bytes. Files announced
+# without an order begin with a mark that tells it; without the mark it is the second one.
+BYTE_ORDERS = {"UTF-16": ("UTF-16LE", "UTF-16BE"), "UTF-32": ("UTF-32LE", "UTF-32BE")}
+_LITTLE_MARKS = {"UTF-16": "FFFE", "UTF-32": "FFFE0000"}
 
-    ``source_file`` is the path relative to ``root`` (default: ``uri``). A file
-    is one task, which suits delivery files of a few thousand lines.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
-    return split_files(files, root or uri)
 
+def delivered_files(spark: SparkSession, uri: str | list[str], root: str | None = None) -> DataFrame:
+    """Files below ``uri`` without their content: ``source_file, path, length, modified``."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
+    return listed.select(
+        _relative(F.col("path"), root or uri), "path", "length", F.col("modificationTime").alias("modified")
+    )
 
-def split_files(files: DataFrame, root: str) -> DataFrame:
-    """Rows of ``path, content`` (the binary-file source) cut into stored lines.
 
-    Each file's bytes are cut after every line feed. The cut goes through
-    ISO-8859-1, which maps each byte to one character and back, so the bytes
-    of every line (its line end included) come out unchanged whatever the
-    file's own encoding.
-    """
+def _relative(path: Column, root: str) -> Column:
     anchor = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    relative = F.substring(F.col("path"), F.locate(anchor, F.col("path")) + len(anchor) + 1, F.lit(1 << 30))
-    pieces = F.split(F.decode(F.col("content"), "ISO-8859-1"), "(?<=\\n)", -1)
-    return (
-        files.select(relative.alias("source_file"), F.posexplode(pieces).alias("pos", "piece"))
-        .where(F.length("piece") > 0)
-        .select(
-            "source_file",
-            (F.col("pos") + 1).cast("int").alias("line_no"),
-            F.encode("piece", "ISO-8859-1").alias("raw"),
+    return F.substring(path, F.locate(anchor, path) + len(anchor) + 1, F.lit(1 << 30)).alias("source_file")
+
+
+def _byte_order(raw: Column, charset: Column) -> Column:
+    """``charset`` with its byte order, taken from the first line of a file where the name leaves it open."""
+    found = charset
+    for name, (little, big) in BYTE_ORDERS.items():
+        marked = F.hex(raw).startswith(_LITTLE_MARKS[name])
+        found = F.when(charset == name, F.when(marked, little).otherwise(big)).otherwise(found)
+    return found
+
+
+def lines_from_files(
+    spark: SparkSession, uri: str | list[str], manifest: DataFrame, root: str | None = None
+) -> DataFrame:
+    """Delivered files under ``uri`` as stored lines: ``source_file, line_no, raw, charset``.
+
+    ``source_file`` is the path relative to ``root`` (default: ``uri``). Spark reads
+    files of any size in byte ranges and looks for line ends as the file's
+    announced encoding writes them. Every line is stored once in the shared folder
+    with its range and its place there; a line's number is that place plus the lines of all earlier ranges.
+    ``raw`` comes without the line feed, and in UTF-8 without the file's byte-order mark.
+
+    In UTF-16 a line is also cut between two characters whose neighbouring bytes
+    look like a line feed. This takes a letter of the Gurmukhi or Gujarati block next to one
+    whose code is a multiple of 256.
+    """
+    root = root or uri
+    names = dimension(manifest.select("source_file", _charset(F.col("encoding")).alias("charset")))
+    wide_names = [*BYTE_ORDERS, *sum(BYTE_ORDERS.values(), ())]
+    announced = names.where(F.col("charset").isin(wide_names))
+    wide = [] if announced.isEmpty() else delivered_files(spark, uri, root).join(announced, "source_file").collect()
+
+    def ranges(paths: str | list[str], encoding: str) -> DataFrame:
+        text = spark.read.options(recursiveFileLookup=True, lineSep="\n", encoding=encoding).text(paths)
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        return text.select(
+            _relative(path, root),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").cast("binary").alias("raw"),
+            F.lit(None if encoding == "UTF-8" else encoding).alias("read_as"),
         )
+
+    found = ranges(uri, "UTF-8")
+    if wide:
+        found = found.where(~F.col("source_file").isin([r.source_file for r in wide]))
+    for orders in BYTE_ORDERS.items():
+        for encoding in orders[1]:
+            if paths := [as_glob(r.path) for r in wide if r.charset in (orders[0], encoding)]:
+                found = found.unionByName(ranges(paths, encoding))
+    shared_dir(spark)
+    found = found.checkpoint()
+
+    before = Window.partitionBy("source_file", "read_as").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = found.groupBy("source_file", "read_as", "block").agg(
+        F.count("*").alias("n"), F.min("place").alias("first"), F.min_by("raw", "place").alias("start")
     )
+    blocks = blocks.select(
+        "source_file",
+        F.coalesce("read_as", F.lit("")).alias("read_as"),
+        "block",
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"),
+        F.first("start").over(before.rowsBetween(Window.unboundedPreceding, 0)).alias("start"),
+    )
+    blocks = blocks.join(names, "source_file", "left")
+    charset = _byte_order(F.col("start"), F.coalesce("charset", F.lit("UTF-8")))
+    blocks = blocks.withColumn("charset", charset).drop("start")
+    if wide:  # a file read in both orders keeps the right one
+        blocks = blocks.where(F.col("read_as").isin("", F.col("charset")))
+    numbered = found.withColumn("read_as", F.coalesce("read_as", F.lit(""))).join(
+        small_side(blocks), ["source_file", "read_as", "block"]
+    )
+    line_no = (F.col("place") + F.col("shift")).cast("int").alias("line_no")
+    return numbered.select("source_file", line_no, "raw", "charset")
 
 
 def _charset(encoding: Column) -> Column:
@@ -85,36 +148,64 @@ def _charset(encoding: Column) -> Column:
         .when(key == "UTF16LE", F.lit("UTF-16LE"))
         .when(key == "UTF16BE", F.lit("UTF-16BE"))
         .when(key == "UTF32", F.lit("UTF-32"))
+        .when(key == "UTF32LE", F.lit("UTF-32LE"))
+        .when(key == "UTF32BE", F.lit("UTF-32BE"))
         .when(key.isNull() | key.isin("", "UTF8"), F.lit("UTF-8"))
         .otherwise(F.raise_error(F.concat(F.lit("unknown encoding in the manifest: "), encoding)))
     )
 
 
+def _wide_text(raw: Column, charset: str) -> Column:
+    """Text of bytes in UTF-16 or UTF-32; what is no character becomes U+FFFD.
+
+    The bytes are written as digits, four or eight a unit, with a comma after each, so that wrong units can be replaced.
+    """
+    digits, size = F.hex(raw), 4 if charset.startswith("UTF-16") else 8
+    if charset.endswith("LE"):
+        groups = "".join(f"${i}" for i in range(size // 2, 0, -1))
+        digits = F.regexp_replace(digits, "(..)" * (size // 2), groups)
+    if size == 4:
+        units = F.regexp_replace(digits, "(D[89AB]..D[C-F]..|....)", "$1,")
+        wrong, instead = "D[89A-F]..", "FFFD"
+    else:
+        units = F.regexp_replace(digits, "(........)", "$1,")
+        wrong, instead = "(?:0000D[89A-F]..|(?!00(?:0.|10))........)", "0000FFFD"
+    units = F.regexp_replace(units, f"(^|,){wrong}(?=,)", f"$1{instead}")
+    units = F.regexp_replace(units, "(^|,)[^,]+$", f"$1{instead}")
+    return F.decode(F.unhex(F.replace(units, F.lit(","), F.lit(""))), "UTF-16BE" if size == 4 else "UTF-32")
+
+
 def decode_line(raw: Column, charset: Column) -> Column:
     """Text of a line's bytes: BOM and line end removed, bytes outside the charset as U+FFFD."""
     bom = F.unhex(F.lit("EFBBBF"))
     body = F.when(F.substring(raw, 1, 3) == bom, F.expr("substring(raw, 4)")).otherwise(raw)
     text = F.when(charset == "UTF-8", F.make_valid_utf8(body.cast("string")))
     latin = F.decode(body, "ISO-8859-1")
+    text = text.when(charset == "ISO-8859-1", latin)
     text = text.when(charset == "US-ASCII", F.regexp_replace(latin, "[^\\x00-\\x7f]", "\ufffd"))
     text = text.when(charset == "windows-1252", F.translate(latin, _CONTROLS, _WINDOWS_LETTERS))
-    for other in ("ISO-8859-1", "UTF-16", "UTF-16LE", "UTF-16BE", "UTF-32"):
-        text = text.when(charset == other, F.decode(body, other))
-    text = F.regexp_replace(text, "^﻿", "")
+    for wide in sum(BYTE_ORDERS.values(), ()):
+        text = text.when(charset == wide, _wide_text(raw, wide))
+    text = F.regexp_replace(text, "^\ufeff", "")
     return F.regexp_replace(text, "(\r\n|\n|\r)$", "")
 
 
+def _with_charset(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Lines with the charset of their file, as read from it or else as announced."""
+    if "charset" in lines.columns:
+        return lines
+    names = dimension(manifest.select("source_file", _charset(F.col("encoding")).alias("charset")))
+    if not names.where(F.col("charset").isin(list(BYTE_ORDERS))).isEmpty():
+        starts = lines.where(F.col("line_no") == 1).select("source_file", "raw")
+        order = _byte_order(F.col("raw"), F.col("charset")).alias("charset")
+        names = small_side(names.join(starts, "source_file", "left").select("source_file", order))
+    return lines.join(names, "source_file", "left")
+
+
 def decoded_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """``source_file, line_no, text``: every landed line decoded with its file's encoding."""
-    encodings = dimension(manifest.select("source_file", _charset(F.col("encoding")).alias("charset")))
-    return (
-        lines.join(encodings, "source_file", "left")
-        .select(
-            "source_file",
-            "line_no",
-            decode_line(F.col("raw"), F.coalesce(F.col("charset"), F.lit("UTF-8"))).alias("text"),
-        )
-    )
+    text = decode_line(F.col("raw"), F.coalesce(F.col("charset"), F.lit("UTF-8")))
+    return _with_charset(lines, manifest).select("source_file", "line_no", text.alias("text"))
 
 
 def split_fields(text: Column) -> Column:

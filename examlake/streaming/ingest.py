@@ -1,8 +1,8 @@
 """Landing files ingested once each as they arrive.
 
 The stream source is either the landing folder itself, where delivered files
-arrive as they are (read whole by the binary-file source and cut into lines
-per micro-batch), or a folder of stored lines (``source_file, line_no,
+arrive as they are (the stream names them, and each micro-batch reads its files
+in splits), or a folder of stored lines (``source_file, line_no,
 raw``), one data file per delivery. The
 file source's checkpoint records which files each micro-batch consumed, so a
 restarted stream resumes with the first unfinished file and never reads a
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from examlake.schema import LANDING_NAMES
 from examlake.sources import landing
+from examlake.sources.files import as_glob
 from examlake.streaming.sinks import BATCH, read_batches, write_batch
 
 LINE_SCHEMA = "source_file string, line_no int, raw binary"
@@ -31,14 +32,14 @@ def landing_stream(spark: SparkSession, arrivals: str, files_per_batch: int = 1)
 
 
 def delivered_file_stream(spark: SparkSession, landing_uri: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivered files arriving under ``landing_uri``, as ``path, content`` rows of the binary-file source."""
+    """Names (``path``) of the delivered files arriving under ``landing_uri``; their content is read later."""
     return (
         spark.readStream.format("binaryFile")
         .schema(FILE_SCHEMA)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_uri)
-        .select("path", "content")
+        .select("path")
     )
 
 
@@ -50,11 +51,14 @@ def start_incremental_ingest(
     checkpoint: str,
     files_root: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest; ``lines`` streams stored lines, or whole files when ``files_root`` names their root."""
+    """Start the ingest; ``lines`` streams stored lines, or file names when ``files_root`` names their root."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if files_root is not None:
-            batch = landing.split_files(batch, files_root)
+            paths = [as_glob(row.path) for row in batch.select("path").collect()]
+            if not paths:
+                return
+            batch = landing.lines_from_files(batch.sparkSession, paths, manifest, files_root)
         write_batch(landing.typed_candidates(batch, manifest), target_root, batch_id)
         write_batch(landing.quarantined_lines(batch, manifest), quarantine_root, batch_id)
 

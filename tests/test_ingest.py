@@ -78,7 +78,7 @@ def test_second_refresh_leaves_identical_datasets(spark, sf001):
         "candidates", "state_summary", "uf_idade", "uf_sexo", "uf_notas", "masked_extract", "state_profile"
     }
     assert first == second
-    assert sorted(map(tuple, spark.table("examlake_consumer.state_profile").collect()), key=str) == first["state_profile"]
+    assert sorted(map(tuple, spark.table("examlake_lake.state_profile").collect()), key=str) == first["state_profile"]
 
 
 def test_schema_inference_on_odd_rows(spark, odd_dir):

@@ -80,7 +80,7 @@ def test_refresh_publishes_the_delivery_it_was_given(spark, tmp_path):
     a, b = _deliver(spark, str(tmp_path / "a"), 100), _deliver(spark, str(tmp_path / "b"), 200)
 
     def published():
-        return [r.med_mt for r in spark.table("examlake_consumer.state_profile").collect()]
+        return [r.med_mt for r in spark.table("examlake_lake.state_profile").collect()]
 
     refresh(spark, lake, a, manifest)
     assert published() == [100.0]
@@ -95,3 +95,5 @@ def test_refresh_publishes_the_delivery_it_was_given(spark, tmp_path):
     replaced = _deliver(spark, str(tmp_path / "a"), 300)
     refresh(spark, lake, replaced, manifest)
     assert published() == [300.0]
+    kept = sorted(p.name for p in (tmp_path / "lake" / "consumer" / "versions").iterdir())
+    assert kept == ["a", "b"]  # however many refreshes

@@ -61,15 +61,64 @@ def test_delivered_files_read_as_the_stored_lines(spark, data_root, tmp_path):
         path = tmp_path / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(b"".join(lines))
-    read = landing.lines_from_files(spark, str(tmp_path))
+    manifest = Tables(spark, d).landing_manifest
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = landing.lines_from_files(spark, str(tmp_path), manifest)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.source_file, r.line_no, bytes(r.raw)) for r in read.collect()) == sorted(
-        (n, i, bytes(raw)) for n, i, raw in rows
+        (n, i, bytes(raw).removesuffix(b"\n").removeprefix(b"\xef\xbb\xbf")) for n, i, raw in rows
     )
-    manifest = Tables(spark, d).landing_manifest
     got = sorted(_norm(r) for r in landing.typed_candidates(read, manifest).collect())
     assert got == sorted(_norm(r) for r, _ in scanned_rows(d, typed=True))
 
 
+# Made-up lines, the last one without a line end.
+WIDE_LINES = ["nome;cidade", *(f"Ana {i};São João 😀 nº {i}" for i in range(300)), "", "fim;ção"]
+
+
+@pytest.mark.parametrize(
+    "announced, codec",
+    [("UTF-16", "utf-16"), ("utf-16", "utf-16-be"), ("UTF-16LE", "utf-16-le"), ("UTF-32", "utf-32"), ("UTF-32BE", "utf-32-be")],
+)
+def test_wide_encodings_are_cut_and_numbered_over_splits(spark, tmp_path, announced, codec):
+    (tmp_path / "in [1]").mkdir()
+    (tmp_path / "in [1]" / "wide+%20.csv").write_bytes("\r\n".join(WIDE_LINES).encode(codec))
+    (tmp_path / "plain.csv").write_bytes("a;b\nç;d\n".encode())
+    manifest = spark.createDataFrame([("in [1]/wide+%20.csv", announced)], "source_file string, encoding string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = landing.lines_from_files(spark, str(tmp_path), manifest)
+        assert lines.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {(r.source_file, r.line_no): r.text for r in decoded_lines(lines, manifest).collect()}
+    expected = {("in [1]/wide+%20.csv", i): text for i, text in enumerate(WIDE_LINES, 1)}
+    assert found == expected | {("plain.csv", 1): "a;b", ("plain.csv", 2): "ç;d"}
+
+
+@pytest.mark.parametrize(
+    "announced, raw, text",
+    [
+        ("UTF-16LE", b"a\x00\x00\xd8b\x00\n", "a\ufffdb\ufffd"),
+        ("UTF-16BE", b"\x00a\xdc\x00\xdc\x00\xd8\x3d\xde\x00", "a\ufffd\ufffd😀"),
+        ("UTF-32LE", b"a\x00\x00\x00\x00\xd8\x00\x00\x00\x00\x11\x00b", "a\ufffd\ufffd\ufffd"),
+    ],
+)
+def test_broken_wide_characters_are_replaced(spark, announced, raw, text):
+    lines = spark.createDataFrame([("f", 1, bytearray(raw))], "source_file string, line_no int, raw binary")
+    manifest = spark.createDataFrame([("f", announced)], "source_file string, encoding string")
+    assert decoded_lines(lines, manifest).first().text == text
+
+
+def test_stored_lines_take_the_byte_order_from_their_first_line(spark):
+    rows = [("f", 1, bytearray("\ufeffé\n".encode("utf-16-le"))), ("f", 2, bytearray("è\n".encode("utf-16-le")))]
+    lines = spark.createDataFrame(rows, "source_file string, line_no int, raw binary")
+    manifest = spark.createDataFrame([("f", "UTF-16")], "source_file string, encoding string")
+    assert {r.line_no: r.text for r in decoded_lines(lines, manifest).collect()} == {1: "é", 2: "è"}
+
+
 @pytest.mark.parametrize(
     "encoding, raw, text",
     [

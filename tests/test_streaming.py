@@ -167,7 +167,7 @@ def test_file_ingest_stream_equals_batch_parse(spark, tmp_path):
     (root / "2023" / "two.csv").write_bytes(SECOND_FILE)
     run()
     got = ingest.ingested(spark, lake.uri("processing", "candidates"))
-    want = landing.typed_candidates(landing.lines_from_files(spark, str(root)), manifest)
+    want = landing.typed_candidates(landing.lines_from_files(spark, str(root), manifest), manifest)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     rows = {r.NU_INSCRICAO: r for r in got.collect()}
     assert set(rows) == {240000000001, 240000000002, 240000000003, 240000000004}
