@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,3 +64,15 @@ def text_groups(texts: Iterable[str], group_chars: int = GROUP_CHARS) -> Iterato
             group, size = [], 0
     if group:
         yield group
+
+
+@contextmanager
+def no_collection() -> Iterator[None]:
+    """Leave out Python's search for reference cycles while many small objects without any are made."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()

@@ -6,7 +6,7 @@ A guess is the exact encoding if each pair of neighbouring tokens is compatible,
 that is, if no merge across their border would have come before the merges that
 made them; all pairs of all guesses are tested together over arrays. Only the
 pieces that fail are merged pair by pair. Words seen before come from a cache
-that lives as long as its task.
+that a worker process keeps from task to task.
 
 Token ids are stored as little-endian unsigned 32-bit integers, the form that
 training loaders map from disk. A NULL text counts as empty and has no tokens;
@@ -27,13 +27,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from examlake.llm.batches import map_column
+from examlake.llm.batches import map_column, no_collection
 
 #: The split pattern of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-CACHED_WORDS = 250_000
+CACHED_WORDS = 300_000
 SHORT_PIECE = 64
 _NONE = 1 << 32
 _WIDE_SPACE = re.compile(r"\s |\s\Z| \s|\A\s").search
@@ -191,7 +191,7 @@ class PieceEncoder:
     def encode(self, pieces: Sequence[bytes]) -> list[np.ndarray]:
         """The exact encoding of each piece."""
         guesses = [self.guess(piece) for piece in pieces]
-        ends = np.cumsum([len(g) for g in guesses])
+        ends = np.cumsum([len(g) for g in guesses], dtype=np.int64)
         flat = np.fromiter((t for g in guesses for t in g), dtype=np.int64, count=int(ends[-1]) if len(ends) else 0)
         inner = np.ones(max(len(flat) - 1, 0), dtype=bool)
         inner[ends[(ends > 0) & (ends < len(flat))] - 1] = False
@@ -228,8 +228,8 @@ class TextEncoder:
         runs = [run for own in parts for run in own if isinstance(run, list)]
         starts = {run[0] for run in runs}
         words = set().union(*(run[1:] for run in runs))
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+        if len(self._known) > CACHED_WORDS:  # keep the words in use
+            self._known = {word: self._known[word] for word in words & self._known.keys()}
         self._learn(list(words - self._known.keys()))
         first = dict(zip(starts, self._encode_words(list(starts)), strict=True))
         known = self._known
@@ -266,9 +266,28 @@ class TextEncoder:
         return [b"".join([packed[piece] for piece in own]) for own in lists]
 
     def decode(self, ids: bytes) -> str:
-        tokens = self._tokens
-        joined = b"".join([tokens[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])
-        return joined.decode("utf-8", errors="replace")
+        return decode_ids(self._tokens, ids)
+
+
+def decode_ids(tokens: list[bytes], ids: bytes) -> str:
+    """The text of packed token ids."""
+    joined = b"".join([tokens[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])
+    return joined.decode("utf-8", errors="replace")
+
+
+class WorkerEncoder:
+    """A text encoder to broadcast: each worker process builds it once and keeps it with its words."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self._vocabulary, self._encoder = vocabulary, None
+
+    def __getstate__(self) -> dict:
+        return {"_vocabulary": self._vocabulary, "_encoder": None}
+
+    def get(self) -> TextEncoder:
+        if self._encoder is None:
+            self._encoder = TextEncoder(Vocabulary.from_json(self._vocabulary))
+        return self._encoder
 
 
 def _groups(texts: Iterable[str]) -> Iterable[list[str]]:
@@ -289,24 +308,21 @@ def encode_texts(
 
     ``vocabulary`` is the JSON text of a byte-level vocabulary file.
     """
-    encoders: list[TextEncoder] = []
+    encoder = docs.sparkSession.sparkContext.broadcast(WorkerEncoder(vocabulary))
 
     def encode(column: pa.Array) -> list[list[bytes]]:
-        if not encoders:
-            encoders.append(TextEncoder(Vocabulary.from_json(vocabulary)))
         texts = (x.as_py() or "" for x in column)
-        return [[ids for group in _groups(texts) for ids in encoders[0].encode(group)]]
+        with no_collection():
+            return [[ids for group in _groups(texts) for ids in encoder.value.get().encode(group)]]
 
     return map_column(docs, text_col, encode, "ids binary", keep)
 
 
 def decode_texts(df: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFrame:
     """Turn packed token ids back into text: struct ``row`` as given, ``found.text``."""
-    decoders: list[TextEncoder] = []
+    tokens = df.sparkSession.sparkContext.broadcast(Vocabulary.from_json(vocabulary).tokens)
 
     def decode(column: pa.Array) -> list[list[str]]:
-        if not decoders:
-            decoders.append(TextEncoder(Vocabulary.from_json(vocabulary)))
-        return [[decoders[0].decode(x.as_py() or b"") for x in column]]
+        return [[decode_ids(tokens.value, x.as_py() or b"") for x in column]]
 
     return map_column(df, ids_col, decode, "text string")
