@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from examlake.llm.batches import text_groups
+from examlake.llm.batches import no_collection, text_groups
 from examlake.llm.storage import stored
 
 SEQUENCE_TOKENS = 2048
@@ -133,7 +133,8 @@ def cut_into_pieces(
         for batch in batches:
             row = 0
             for texts in text_groups(x.as_py() or "" for x in batch.column(1)):
-                encoded = tokenizer.value.encode(texts)
+                with no_collection():
+                    encoded = tokenizer.value.encode(texts)
                 tokens = np.array([len(ids) // 4 for ids in encoded])
                 pieces = -(-tokens // size)
                 owner = np.repeat(np.arange(len(texts)), pieces)

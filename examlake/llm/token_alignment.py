@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from examlake.llm.batches import text_groups
+from examlake.llm.batches import no_collection, text_groups
 from examlake.llm.byte_pairs import Vocabulary
 from examlake.llm.storage import stored
 
@@ -286,7 +286,8 @@ def _add_scores(docs: DataFrame, scores, done: T.StructType | None) -> DataFrame
             row = 0
             for texts in _words(batch.column(1)):
                 part = batch.slice(row, len(texts))
-                numbers, groups = scores.value.read(texts)
+                with no_collection():
+                    numbers, groups = scores.value.read(texts)
                 numbers[:, 4] += part.column(2).to_numpy()
                 numbers[:, 5] += part.column(3).to_numpy()
                 columns = [pa.array(numbers[:, i]) for i in range(6)]
