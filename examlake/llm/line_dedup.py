@@ -23,29 +23,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.llm.storage import stored
+from examlake.llm.storage import stored_table
 
 MIN_WORDS = 5
-_SPACE = r"[\x20\x09-\x0D]+"
+#: White space within a line, besides the blank.
+_WHITE = "\t\x0b\x0c\r"
+#: All joins shuffle: lines grow with the corpus on both sides, so none is broadcast because it happens to be small.
+_SHUFFLED = "merge"
+
+
+def _words(line: Column) -> Column:
+    for white in _WHITE:
+        line = F.replace(line, F.lit(white), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def document_key(id_col: Column, text: Column) -> Column:
     """Tells documents apart, also different texts under one id; ordered by id."""
-    return F.struct(id_col.alias("id"), F.xxhash64(text).alias("twin"))
+    return F.struct(id_col.alias("id"), F.hash(text).alias("twin"))
 
 
 def _half_keys() -> Column:
     """Hashes of the first and last halves of a line, for lines one word longer too."""
-    halves = F.array_distinct(F.array(F.floor(F.size("words") / 2), F.floor((F.size("words") - 1) / 2)))
-    return F.flatten(
-        F.transform(
-            halves.cast("array<int>"),
-            lambda n: F.array(
-                F.xxhash64(F.lit("first"), n, F.slice("words", F.lit(1), n)),
-                F.xxhash64(F.lit("last"), n, F.slice("words", F.size("words") - n + 1, n)),
-            ),
-        )
-    )
+    keys = []
+    for n in (F.floor(F.size("words") / 2).cast("int"), F.floor((F.size("words") - 1) / 2).cast("int")):
+        keys.append(F.xxhash64(F.lit("first"), n, F.slice("words", F.lit(1), n)))
+        keys.append(F.xxhash64(F.lit("last"), n, F.slice("words", F.size("words") - n + 1, n)))
+    return F.array_distinct(F.array(*keys))
 
 
 def _word_keys(lines: DataFrame) -> DataFrame:
@@ -96,16 +100,15 @@ def _may_have_near(first: DataFrame) -> DataFrame:
     """(doc, wanted): the lines that share a half with another line, by document."""
     halves = first.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    lines = halves.join(shared, "half", "left_semi").select("first.*")
+    lines = halves.join(shared.hint(_SHUFFLED), "half", "left_semi").select("first.*")
     return lines.groupBy("doc").agg(F.collect_set("line").alias("wanted"))
 
 
 def _near_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc, line) of the wanted lines within one word of an earlier one."""
-    lines = texts.join(wanted, "doc").withColumn("copy", F.monotonically_increasing_id())
+    lines = texts.join(wanted.hint(_SHUFFLED), "doc").withColumn("copy", F.monotonically_increasing_id())
     lines = lines.select("doc", "copy", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line"))
-    words = F.filter(F.split(F.get("lines", F.col("line")), _SPACE), lambda word: word != "")
-    keys = _word_keys(lines.select("doc", "copy", "line", words.alias("words")))
+    keys = _word_keys(lines.select("doc", "copy", "line", _words(F.get("lines", F.col("line"))).alias("words")))
     place = F.struct("doc", "line")
     earliest = (
         keys.groupBy("key")
@@ -119,7 +122,7 @@ def _near_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     # A key without a word meets any line; a whole line meets only lines without a word.
     rival = F.when(F.col("left_out"), F.least("without", "whole")).otherwise(F.col("without"))
-    return keys.join(earliest, "key").where(rival < place).select("doc", "line").distinct()
+    return keys.join(earliest.hint(_SHUFFLED), "key").where(rival < place).select("doc", "line").distinct()
 
 
 def repeated_lines(
@@ -132,30 +135,33 @@ def repeated_lines(
     text = F.col(f"`{text_col}`")
     texts = docs.select(document_key(F.col(f"`{id_col}`"), text).alias("doc"), text.alias("text"))
     numbered = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.filter(F.split("content", _SPACE), lambda word: word != "")
-    numbered = numbered.select(F.struct("doc", "line").alias("place"), words.alias("words"))
+    numbered = numbered.select(F.struct("doc", "line").alias("place"), _words(F.col("content")).alias("words"))
     numbered = numbered.where(F.size("words") > 0)
     content = [F.xxhash64("words").alias("content"), F.xxhash64(F.lit(1), "words").alias("check")]
 
-    first = stored(
+    first = stored_table(
         numbered.select(*content, "place", F.when(F.size("words") >= min_words, _half_keys()).alias("halves"))
         .groupBy("content", "check")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
     )
-    near = stored(_near_lines(texts, stored(_may_have_near(first))))
+    near = stored_table(_near_lines(texts, stored_table(_may_have_near(first))))
     near = near.select(F.struct("doc", "line").alias("first"), F.lit(True).alias("near"))
-    flagged = stored(
-        first.drop("halves").join(near, "first", "left").where("copies > 1 or near").drop("copies")
+    flagged = stored_table(
+        first.drop("halves").join(near.hint(_SHUFFLED), "first", "left").where("copies > 1 or near").drop("copies")
     )
     return (
         numbered.select(*content, "place")
-        .join(flagged, ["content", "check"])
+        .join(flagged.hint(_SHUFFLED), ["content", "check"])
         .where(F.col("near") | (F.col("first") < F.col("place")))
         .select("place.*")
         .distinct()
     )
 
 
+def _true(times: Column) -> Column:
+    return F.array_repeat(F.lit(True), times)
+
+
 def remove_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
@@ -167,9 +173,17 @@ def remove_repeated_lines(
     )
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
     text = F.col(f"row.`{text_col}`")
-    joined = rows.join(removed, document_key(F.col(f"row.`{id_col}`"), text) == F.col("doc"), "left")
+    joined = rows.join(removed.hint(_SHUFFLED), document_key(F.col(f"row.`{id_col}`"), text) == F.col("doc"), "left")
     lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")
+    # One flag a line, from the gaps between removed lines, so that long texts take linear time.
+    gap = F.transform(
+        "removed",
+        lambda line, i: F.concat(
+            _true(line - F.when(i > 0, F.get("removed", i - 1)).otherwise(-1) - 1), F.array(F.lit(False))
+        ),
+    )
+    flags = F.concat(F.flatten(gap), _true(F.size(lines) - F.array_max("removed") - 1))
+    kept = F.array_join(F.zip_with(lines, flags, lambda line, stays: F.when(stays, line)), "\n")
     return joined.select(
         "row",
         F.struct(
