@@ -33,7 +33,7 @@ from examlake.llm.batches import map_column, no_collection
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 SHORT_PIECE = 64
 _NONE = 1 << 32
 _WIDE_SPACE = re.compile(r"\s |\s\Z| \s|\A\s").search
