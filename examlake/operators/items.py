@@ -6,8 +6,8 @@ booklet's key (``answer_keys.TX_GABARITO``) holds the correct option per
 item. A candidate takes a booklet when the answer string is present and the
 booklet code is a key of that area.
 
-Marks are compared with array higher-order functions inside the JVM, so
-scoring stays in whole-stage code generation. Item statistics explode each
+Marks are compared with array higher-order functions inside the JVM, so no
+answer string travels to a Python worker. Item statistics explode each
 sheet to its 45 items inside the map stage and aggregate per booklet item
 right away, so the shuffle carries one partial row per booklet item and task
 rather than one row per answer.
@@ -204,6 +204,29 @@ def answer_option_distribution(current: DataFrame, answer_keys: DataFrame) -> Da
     )
 
 
+def wrong_booklets(current: DataFrame, answer_keys: DataFrame) -> DataFrame:
+    """Sheets that another booklet of the same year and area fits better than the recorded one.
+
+    The keys of the other booklets travel with the recorded booklet's key, so
+    every sheet is marked against all of them in one pass, without another
+    join. The best booklet has the most correct marks; the smallest code wins ties.
+    """
+    keys = answer_keys.select("NU_ANO", F.col("SG_AREA").alias("area"), "CO_PROVA", "TX_GABARITO")
+    others = keys.groupBy("NU_ANO", "area").agg(F.collect_list(F.struct("CO_PROVA", "TX_GABARITO")).alias("keys"))
+    sheets = answer_sheets(current).select(ID, "CO_PROVA", "area", "TX_RESPOSTAS")
+    marked = sheets.join(dimension(keys.join(others, ["NU_ANO", "area"]).drop("NU_ANO")), ["CO_PROVA", "area"])
+
+    def n_correct(key_text: Column) -> Column:
+        return count_true(correct_flags(F.col("TX_RESPOSTAS"), key_text))
+
+    fits = F.transform("keys", lambda k: F.struct(n_correct(k.TX_GABARITO).alias("n"), (-k.CO_PROVA).alias("code")))
+    return (
+        marked.select(ID, "area", "CO_PROVA", n_correct(F.col("TX_GABARITO")).alias("n_correct"), F.array_max(fits).alias("best"))
+        .where(F.col("best.n") > F.col("n_correct"))
+        .select(ID, "area", "CO_PROVA", "n_correct", (-F.col("best.code")).alias("best_prova"), F.col("best.n").alias("n_correct_best"))
+    )
+
+
 def booklet_equivalence(current: DataFrame, answer_keys: DataFrame) -> DataFrame:
     """Per booklet: takers, mean correct, mean sat score and difference from its year-and-area mean."""
     per_booklet = (

@@ -54,6 +54,11 @@ def item_bias_by_sex_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.item_bias_by_sex(*_inputs(spark, data_dir), read_table(spark, data_dir, "booklet_items"))
 
 
+def wrong_booklet_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer sheets that were probably marked against the wrong booklet colour."""
+    return items.wrong_booklets(*_inputs(spark, data_dir))
+
+
 # Expected results in DuckDB SQL.
 
 SHEETS_CTE = f"""{CURRENT_RECORDS_CTE},
@@ -154,3 +159,18 @@ FROM sheets
 WHERE CO_MUNICIPIO_PROVA IS NOT NULL AND length(answers) - length(replace(answers, '.', '')) <= 5
 GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
 """
+
+WRONG_BOOKLET_CHECK_SQL = f"""WITH {SHEETS_CTE},
+tried AS (
+  SELECT s.NU_INSCRICAO, s.area, s.CO_PROVA, o.CO_PROVA AS other,
+         len(list_filter(range(1, 46), lambda i: substring(s.answers, i, 1) IN ('A', 'B', 'C', 'D', 'E')
+                                                AND substring(s.answers, i, 1) = substring(o.TX_GABARITO, i, 1))) AS n
+  FROM keyed s JOIN answer_keys o ON o.NU_ANO = s.key_year AND o.SG_AREA = s.area),
+ranked AS (
+  SELECT *, max(n) FILTER (WHERE other = CO_PROVA) OVER (PARTITION BY NU_INSCRICAO, area) AS own,
+         row_number() OVER (PARTITION BY NU_INSCRICAO, area ORDER BY n DESC, other) AS place
+  FROM tried)
+SELECT NU_INSCRICAO, area, CO_PROVA, CAST(own AS INTEGER) AS n_correct, other AS best_prova,
+       CAST(n AS INTEGER) AS n_correct_best
+FROM ranked WHERE place = 1 AND n > own
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.operators import aggregates as agg
 from examlake.operators.anonymity import coarsened
 from examlake.operators.extracts import masked_extract
+from examlake.operators.history import state_profile_history
 from examlake.operators.records import current_records
 from examlake.sources.catalog import publish
 from examlake.sources.files import read_parquet, write_parquet
@@ -58,6 +59,11 @@ def state_year_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.state_year_profile(current_records(read_table(spark, data_dir, "exam_records")))
 
 
+def state_profile_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state profile as it stood after each day's loads."""
+    return state_profile_history(read_table(spark, data_dir, "exam_records"))
+
+
 def state_age_band_mean_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Mean age-band code per state (NULL state included), stored as ``uf_idade``."""
     lake = lake or scratch_lake(spark, "uf-idade")
@@ -192,3 +198,18 @@ WHERE SG_UF_PROVA IS NOT NULL
 GROUP BY SG_UF_PROVA, NU_ANO
 HAVING count(*) FILTER (WHERE TP_SEXO = 'M') > 0 AND count(*) FILTER (WHERE TP_SEXO = 'F') > 0
 """
+
+STATE_PROFILE_HISTORY_SQL = """
+WITH days AS (SELECT DISTINCT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS as_of FROM exam_records),
+version AS (
+  SELECT *, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS since,
+         CAST(lead(loaded_at) OVER w AT TIME ZONE 'UTC' AS DATE) AS replaced
+  FROM exam_records WHERE NU_INSCRICAO IS NOT NULL
+  WINDOW w AS (PARTITION BY NU_INSCRICAO ORDER BY loaded_at, source_file))
+SELECT as_of, SG_UF_PROVA, avg(TP_FAIXA_ETARIA) AS med_nu_idade,
+       count(*) FILTER (WHERE TP_SEXO = 'M') AS count_m, count(*) FILTER (WHERE TP_SEXO = 'F') AS count_f,
+       avg(NU_NOTA_MT) AS med_mt, avg(NU_NOTA_CN) AS med_cn, avg(NU_NOTA_CH) AS med_ch, avg(NU_NOTA_LC) AS med_lc
+FROM days JOIN version ON since <= as_of AND (replaced IS NULL OR replaced > as_of)
+WHERE SG_UF_PROVA IS NOT NULL
+GROUP BY 1, 2 HAVING count_m > 0 AND count_f > 0
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators import quality, records
+from examlake.operators.drift import CODES, SCORES, delivery_value_drift
 from examlake.sources.catalog import write_bucketed
 from examlake.sources.files import write_parquet
 from examlake.sources.lake import Lake, scratch_lake
@@ -102,6 +103,11 @@ def municipality_name_reconciliation_job(spark: SparkSession, data_dir: str) ->
     )
 
 
+def delivery_value_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files whose codes or scores are unusual for their exam year."""
+    return delivery_value_drift(read_table(spark, data_dir, "exam_records"))
+
+
 # Expected results in DuckDB SQL.
 
 CURRENT_RECORDS_CTE = """
@@ -216,3 +222,40 @@ SELECT source_file, count(*) AS n_rows, count(DISTINCT NU_INSCRICAO) AS n_regist
        count(is_current) AS n_current, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM flagged GROUP BY source_file
 """
+
+DELIVERY_VALUE_DRIFT_SQL = f"""
+WITH long AS (
+  {" UNION ALL ".join(
+    f"SELECT NU_ANO, source_file, '{c}' AS column_name, CAST({c} AS VARCHAR) AS code, CAST(NULL AS DOUBLE) AS x FROM exam_records"
+    for c in CODES)}
+  UNION ALL
+  {" UNION ALL ".join(
+    f"SELECT NU_ANO, source_file, '{c}', NULL, {c} FROM exam_records" for c in SCORES)}),
+delivery AS (SELECT NU_ANO, source_file, column_name, count(*) AS n_rows, count(x) AS n_scores FROM long GROUP BY 1, 2, 3),
+year AS (SELECT NU_ANO, column_name, sum(n_rows) AS n_rows, sum(n_scores) AS n_scores FROM delivery GROUP BY 1, 2),
+value AS (SELECT NU_ANO, column_name, code, x, count(*) AS c FROM long GROUP BY 1, 2, 3, 4),
+own AS (SELECT NU_ANO, source_file, column_name, code, x, count(*) AS c FROM long GROUP BY 1, 2, 3, 4, 5),
+grid AS (
+  SELECT d.*, v.code, v.x, v.c AS year_c, coalesce(o.c, 0) AS own_c,
+         y.n_rows - d.n_rows AS other_rows, y.n_scores - d.n_scores AS other_scores
+  FROM delivery d JOIN year y USING (NU_ANO, column_name) JOIN value v USING (NU_ANO, column_name)
+  LEFT JOIN own o ON o.NU_ANO = d.NU_ANO AND o.source_file = d.source_file AND o.column_name = d.column_name
+    AND o.code IS NOT DISTINCT FROM v.code AND o.x IS NOT DISTINCT FROM v.x),
+codes AS (
+  SELECT NU_ANO, source_file, column_name, n_rows,
+         CASE WHEN any_value(other_rows) > 0
+              THEN sum(abs(own_c / n_rows - (year_c - own_c) / nullif(other_rows, 0))) / 2 END AS distance
+  FROM grid WHERE column_name NOT LIKE 'NU_NOTA%' GROUP BY 1, 2, 3, 4),
+steps AS (
+  SELECT *, sum(own_c) OVER w AS own_upto, sum(year_c - own_c) OVER w AS other_upto
+  FROM grid WHERE column_name LIKE 'NU_NOTA%' AND x IS NOT NULL
+  WINDOW w AS (PARTITION BY NU_ANO, source_file, column_name ORDER BY x)),
+scores AS (
+  SELECT NU_ANO, source_file, column_name,
+         max(abs(own_upto / nullif(n_scores, 0) - other_upto / nullif(other_scores, 0))) AS distance
+  FROM steps GROUP BY 1, 2, 3)
+SELECT * FROM codes
+UNION ALL
+SELECT d.NU_ANO, d.source_file, d.column_name, d.n_rows, s.distance
+FROM delivery d LEFT JOIN scores s USING (NU_ANO, source_file, column_name) WHERE d.column_name LIKE 'NU_NOTA%'
+"""

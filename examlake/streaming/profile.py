@@ -140,13 +140,13 @@ def _signed(cond: Column) -> Column:
     return F.when(cond, F.col("sign")).otherwise(F.lit(0))
 
 
-def delta_totals(deltas: DataFrame) -> DataFrame:
-    """Per-state sums and counts of a set of deltas."""
+def delta_totals(deltas: DataFrame, keys: tuple[str, ...] = ("SG_UF_PROVA",)) -> DataFrame:
+    """Sums and counts of a set of deltas, per state or by other ``keys``."""
     sums = [
         F.sum(F.col("sign") * F.col(c).cast(SUM_TYPE)).alias(f"sum_{c}") for c in ("TP_FAIXA_ETARIA", *SCORES)
     ]
     counts = [F.sum(_signed(F.col(c).isNotNull())).cast("bigint").alias(f"n_{c}") for c in ("TP_FAIXA_ETARIA", *SCORES)]
-    return deltas.groupBy("SG_UF_PROVA").agg(
+    return deltas.groupBy(*keys).agg(
         *sums,
         *counts,
         F.sum(_signed(F.col("TP_SEXO") == "M")).cast("bigint").alias("count_m"),
@@ -164,12 +164,13 @@ def fold_totals(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     return both.groupBy("SG_UF_PROVA").agg(*[F.sum(c).cast(fresh.schema[c].dataType).alias(c) for c in value_cols])
 
 
-def profile_from_totals(totals: DataFrame) -> DataFrame:
-    """The state profile from running totals: non-NULL states with both sex codes."""
+def profile_from_totals(totals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The state profile from running totals: non-NULL states with both sex codes, after the columns ``keep``."""
     def mean(c: str) -> Column:
         return F.when(F.col(f"n_{c}") > 0, F.col(f"sum_{c}").cast("double") / F.col(f"n_{c}"))
 
     return totals.where(F.col("SG_UF_PROVA").isNotNull() & (F.col("count_m") > 0) & (F.col("count_f") > 0)).select(
+        *keep,
         "SG_UF_PROVA",
         mean("TP_FAIXA_ETARIA").alias("med_nu_idade"),
         "count_m",
@@ -178,7 +179,7 @@ def profile_from_totals(totals: DataFrame) -> DataFrame:
         mean("NU_NOTA_CN").alias("med_cn"),
         mean("NU_NOTA_CH").alias("med_ch"),
         mean("NU_NOTA_LC").alias("med_lc"),
-    ).select(*PROFILE_COLUMNS)
+    ).select(*keep, *PROFILE_COLUMNS)
 
 
 def start_state_profile(records: DataFrame, totals_root: str, checkpoint: str, buckets: int = 1024) -> StreamingQuery:

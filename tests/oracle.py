@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -30,6 +31,8 @@ def _cell(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return ("t", v.isoformat())
+    if isinstance(v, datetime.date):
+        return ("t", pd.Timestamp(v).isoformat())
     if hasattr(v, "tolist"):
         return ("a", tuple(v.tolist()))
     if isinstance(v, (list, tuple)):

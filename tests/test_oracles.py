@@ -8,6 +8,9 @@ from examlake.plans import analytics, estimates, items, profile, records, revisi
 from tests.oracle import assert_same
 
 CASES = [
+    (profile.state_profile_history_job, profile.STATE_PROFILE_HISTORY_SQL),
+    (records.delivery_value_drift_job, records.DELIVERY_VALUE_DRIFT_SQL),
+    (items.wrong_booklet_check_job, items.WRONG_BOOKLET_CHECK_SQL),
     (profile.state_year_profile_job, profile.STATE_YEAR_PROFILE_SQL),
     (records.delivery_file_summary_job, records.DELIVERY_FILE_SUMMARY_SQL),
     (records.dedup_latest_records_job, records.DEDUP_LATEST_RECORDS_SQL),
