@@ -52,10 +52,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    benchmark, clean = read_table(spark, sf_dir, "benchmark"), docs
-    for search in decontamination.index_blocks(benchmark):
-        clean = search(clean).where(F.size("found.matches") == 0).select("row.*")
-    return clean
+    return decontamination.drop_benchmark_copies(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ the question and enough words of the answer must stand in the passage.
 The question of an item is its text up to its last sentence, the answer the
 last sentence. NULL and empty texts match nothing, nor do items without words.
 Repeated rows are searched one by one, and a text may match several items.
+Texts are searched whole: a very long one only has more passages.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.llm.batches import map_column
+from examlake.llm.storage import stored_table
 from examlake.llm.words import PLAIN_WORDS, TextSlice, text_slices
 
 K1, B = 1.2, 0.75
@@ -77,14 +79,30 @@ def read_items(rows: list[tuple[int, str]]) -> list[Item]:
     ]
 
 
+@dataclass
+class WordStatistics:
+    """What BM25 needs to know of all items, however they are split: their number and length, and how many hold a word."""
+
+    n_items: int
+    mean_words: float
+    most_words: int
+    frequency: dict[int, int]
+
+
+def count_words(items: list[Item]) -> WordStatistics:
+    """The statistics of a list that holds all items."""
+    lengths = [len(item.words) for item in items]
+    frequency = Counter(word for item in items for word in set(item.words))
+    return WordStatistics(len(items), sum(lengths) / len(items), max(lengths), frequency)
+
+
 class Bm25Index:
     """BM25 weights of a bounded set of items, by word and in blocks."""
 
-    def __init__(self, items: list[Item]) -> None:
+    def __init__(self, items: list[Item], all_items: WordStatistics) -> None:
         self.items = items
-        self.passage_words = max(len(item.words) for item in items)
-        frequency = Counter(word for item in items for word in set(item.words))
-        mean = sum(len(item.words) for item in items) / len(items)
+        self.passage_words = all_items.most_words
+        n_items, mean, frequency = all_items.n_items, all_items.mean_words, all_items.frequency
         self.weights: list[dict[int, float]] = []
         self.needed: list[float] = []
         bounds: dict[tuple[int, int], float] = defaultdict(float)
@@ -93,7 +111,7 @@ class Bm25Index:
         for number, item in enumerate(items):
             norm = K1 * (1 - B + B * len(item.words) / mean)
             weights = {
-                word: math.log(1 + (len(items) - frequency[word] + 0.5) / (frequency[word] + 0.5))
+                word: math.log(1 + (n_items - frequency[word] + 0.5) / (frequency[word] + 0.5))
                 * count * (K1 + 1) / (count + norm)
                 for word, count in Counter(item.words).items()
             }
@@ -172,41 +190,82 @@ class Bm25Index:
         return [[own[i] for i in sorted(own)] for own in found]
 
 
-def index_blocks(
-    benchmark: DataFrame, item_col: str = "item_id", item_text_col: str = "text"
-) -> list[Callable[..., DataFrame]]:
-    """One search function per block of items.
+def _bounded_indexes(benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[Bm25Index]:
+    """Indexes of about INDEX_ITEMS items each, so that what is sent to the executors has a fixed size bound.
 
-    The items are taken in blocks of about INDEX_ITEMS, so that an index sent to
-    the executors has a fixed size bound. A search takes documents, the name of
-    their text column and the columns to keep, and returns for every document
-    the struct ``row`` as given and ``found.matches``. Without items there is
-    one search, which finds nothing.
+    Word statistics always cover all items: an item has the same weights,
+    threshold and passages however many others there are. With more than one
+    index Spark counts the words, and only those of one index's own items are
+    fetched with it.
     """
-    items = benchmark.select(
-        F.col(f"`{item_col}`").cast("long").alias("id"), F.col(f"`{item_text_col}`").alias("text")
-    ).dropna()
-    n_blocks = max(1, -(-items.count() // INDEX_ITEMS))
-    searches = []
-    for block in range(n_blocks):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == block)
-        known = read_items(sorted(map(tuple, part.distinct().collect())))
-        index = Bm25Index(known) if known else None
-
-        def search(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, index=index) -> DataFrame:
-            def match(column: pa.Array) -> list[list]:
-                return [index.search(column) if index else [[] for _ in column]]
-
-            return map_column(docs, text_col, match, MATCHES, keep)
-
-        searches.append(search)
-    return searches
-
-
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """(id, item_id, score, question_overlap, answer_overlap, first_word) of every item in every document."""
-    parts = [
-        search(docs, keep=[id_col]).select(f"row.{id_col}", F.inline("found.matches"))
-        for search in index_blocks(benchmark)
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    items = (
+        benchmark.select(F.col(f"`{item_col}`").cast("long").alias("id"), F.col(f"`{item_text_col}`").alias("text"))
+        .dropna()
+        .distinct()
+    )
+    n_parts = -(-items.count() // INDEX_ITEMS)
+    if n_parts <= 1:
+        known = read_items(sorted(map(tuple, items.collect())))
+        if known:
+            yield Bm25Index(known, count_words(known))
+        return
+
+    def read_words(column: pa.Array) -> list[list]:
+        read = [read_items([(0, text)]) for text in column.to_pylist()]
+        words = [item[0].words if item else [] for item in read]
+        return [[np.unique(np.array(own, np.uint64)).view(np.int64) for own in words], [len(own) for own in words]]
+
+    part = F.pmod(F.xxhash64("id", "text"), F.lit(n_parts)).alias("part")
+    read = map_column(items.select("*", part), "text", read_words, "words array<long>, n_words long")
+    read = stored_table(read.where("found.n_words > 0").select("row.*", "found.*"))
+    total = read.agg(F.count("*").alias("n"), F.avg("n_words").alias("mean"), F.max("n_words").alias("most")).first()
+    by_part = read.select("part", F.explode("words").alias("word")).groupBy("part", "word").agg(F.count("*").alias("n"))
+    frequency = by_part.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
+    frequency = stored_table(frequency.select(F.explode("parts").alias("part"), "word", "n"))
+    for number in range(n_parts):
+        known = read_items(sorted(map(tuple, read.where(F.col("part") == number).select("id", "text").collect())))
+        own = frequency.where(F.col("part") == number).select("word", "n").collect()
+        counts = {word % 2**64: n for word, n in own}
+        if known:
+            yield Bm25Index(known, WordStatistics(total.n, total.mean, total.most, counts))
+
+
+def _search(docs: DataFrame, index: Bm25Index, text_col: str, keep: list[str] | None) -> DataFrame:
+    return map_column(docs, text_col, lambda column: [index.search(column)], MATCHES, keep)
+
+
+def drop_benchmark_copies(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+) -> DataFrame:
+    """The documents that hold no item of the benchmark, unchanged.
+
+    Documents left by one index are stored before the next is built, so only one is held at a time.
+    """
+    clean = None
+    for index in _bounded_indexes(benchmark, item_col, item_text_col):
+        left = docs if clean is None else stored_table(clean)
+        clean = _search(left, index, text_col, None).where(F.size("found.matches") == 0).select("row.*")
+    return docs if clean is None else clean
+
+
+def find_benchmark_items(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """(id, item_id, score, question_overlap, answer_overlap, first_word) of every item in every document.
+
+    With more than one index, the matches of each are stored before the next is built.
+    """
+    found: list[DataFrame] = []
+    for index in _bounded_indexes(benchmark, item_col, item_text_col):
+        if found:
+            found[-1] = stored_table(found[-1])
+        found.append(_search(docs, index, text_col, [id_col]).select(f"row.`{id_col}`", F.inline("found.matches")))
+    if not found:
+        nothing = F.from_json(F.lit("[]"), MATCHES.removeprefix("matches "))
+        return docs.select(F.col(f"`{id_col}`"), F.inline(nothing))
+    return reduce(DataFrame.unionByName, found)

@@ -36,6 +36,14 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 _INLINE = frozenset(
     "a abbr b bdi bdo cite code data dfn em font i ins kbd mark q s samp small span strong sub sup time u var wbr".split()
 )
+# The other elements of HTML, past ones included.
+_BLOCK = frozenset(
+    "address article aside blockquote body caption center col colgroup datalist dd del details dialog dir div dl dt"
+    " fieldset figcaption figure font footer h1 h2 h3 h4 h5 h6 header hgroup html ins label legend li main map menu meter"
+    " nav ol optgroup option output p picture pre progress ruby rp rt search section strike summary table tbody td"
+    " tfoot th thead tr tt ul video audio acronym big".split()
+)
+_ELEMENTS = _INVISIBLE | _EMPTY | _INLINE | _BLOCK
 _CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscribe"
@@ -53,8 +61,8 @@ def page_parts(page: str) -> Iterator[tuple[str, str, int, bool, bool]]:
     """(class, text, words, in a named article, in side matter) of each tag and text of a page.
 
     The class of a text tells whether it stands in side matter; that of a tag is
-    its name. The tags of a side element belong to it. What is never shown is
-    skipped.
+    its name, or "other" if HTML has no such element. The tags of a side element
+    belong to it. What is never shown is skipped.
     """
     stack: list[tuple[str, bool, bool]] = []  # open elements: name, side matter, article
     hidden, at = 0, 0
@@ -100,7 +108,7 @@ def page_parts(page: str) -> Iterator[tuple[str, str, int, bool, bool]]:
             stack.append((name, aside, article or name in _ARTICLE))
             hidden += name in _INVISIBLE
         if not hidden:
-            yield name, "", 1, article, side or bool(stack and stack[-1][1])
+            yield name if name in _ELEMENTS else "other", "", 1, article, side or bool(stack and stack[-1][1])
 
 
 def count_parts(page: str) -> Counter:
@@ -132,9 +140,7 @@ def fit_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
             F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"),
             F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outside"),
         )
-        .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind")
-        .limit(500)  # names of elements; made-up ones are rare and keep the common weight
-        .collect()
+        .collect()  # one row per element of HTML
     )
     inside, outside = sum(r.inside for r in rows), sum(r.outside for r in rows)
     if not inside or not outside:

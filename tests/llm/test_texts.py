@@ -198,3 +198,71 @@ def test_full_licence_texts_are_found(spark):
     docs += [(name, texts[name]) for name in ("MPL-2.0", "CC0-1.0", "Unlicense")]
     found = licenses.find_licenses(spark.createDataFrame(docs, "doc_id string, text string"), licenses.known_licenses(spark))
     assert sorted(r.license_id for r in found.where("line = 0 and license_id = doc_id").collect()) == sorted(dict(docs))
+
+
+def _quiz(n: int) -> list[tuple[int, str]]:
+    """Made-up questions over few words, so that items share most of them."""
+    words, rng = [f"w{i}" for i in range(120)], random.Random(5)
+    return [(i, f"{' '.join(rng.choices(words, k=rng.randint(3, 25)))}? Answer {rng.choice(words)} x{i}.") for i in range(n)]
+
+
+def test_pruned_benchmark_search_equals_exhaustive_search():
+    rng, quiz = random.Random(6), _quiz(150)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(120)], k=400)) for _ in range(20)]
+    texts += [f"{texts[i % 20][:300]} {' '.join(text.split()[i % 3:])} {texts[i % 7][:200]}" for i, text in quiz]
+    texts += ["", None, "w1"]
+    items = decontamination.read_items(quiz)
+    index = decontamination.Bm25Index(items, decontamination.count_words(items))
+    pruned = index.search(pa.array(texts))
+    index.block_needs[:] = -1  # opens every block that shares a looked-up word
+    assert pruned == index.search(pa.array(texts))
+
+    # Every item against every passage, with BM25 written out.
+    held = [set(item.words) for item in items]
+    mean = np.mean([len(item.words) for item in items])
+    size = max(len(item.words) for item in items)
+
+    def weight(item, word):
+        n, count = sum(word in other for other in held), item.words.count(word)
+        norm = decontamination.K1 * (1 - decontamination.B + decontamination.B * len(item.words) / mean)
+        return np.log(1 + (len(items) - n + 0.5) / (n + 0.5)) * count * (decontamination.K1 + 1) / (count + norm)
+
+    weights = [{word: weight(item, word) for word in set(item.words)} for item in items]
+    for text, found in list(zip(texts, pruned))[10:60]:
+        words = [word for item in decontamination.read_items([(0, text)]) for word in item.words]
+        expected = set()
+        for start in range(0, len(words), size):
+            passage = words[start : start + 2 * size]
+            for item, own in zip(items, weights):
+                score = sum(w for word, w in own.items() if word in passage)
+                runs = set(zip(*(passage[i:] for i in range(item.question_run))))
+                if (
+                    score >= decontamination.THRESHOLD * sum(own.values())
+                    and len(item.question & runs) >= decontamination.MIN_OVERLAP * len(item.question)
+                    and len(item.answer & set(passage)) >= decontamination.MIN_OVERLAP * len(item.answer)
+                ):
+                    expected.add(item.id)
+        assert {match["item_id"] for match in found} == expected
+    assert sum(map(len, pruned)) > 100
+
+
+def test_splitting_the_benchmark_changes_no_match(spark, monkeypatch):
+    quiz = _quiz(60)
+    benchmark = spark.createDataFrame([*quiz, quiz[0], (7, None), (8, "")], "item_id long, text string")
+    texts = [(i, f"before it {' '.join(text.split()[i % 4:])} and after") for i, text in quiz] + [(None, None), (99, "")]
+    docs = spark.createDataFrame([(i, text, 1) for i, text in texts], "doc_id long, text string, matches int")
+    whole = sorted(map(tuple, decontamination.find_benchmark_items(docs, benchmark).collect()))
+    clean = sorted(decontamination.drop_benchmark_copies(docs, benchmark).collect(), key=str)
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 25)
+    split = sorted(map(tuple, decontamination.find_benchmark_items(docs, benchmark).collect()))
+    assert len(whole) >= 40 and [row[:2] + row[3:] for row in split] == [row[:2] + row[3:] for row in whole]
+    assert np.allclose([row[2] for row in split], [row[2] for row in whole])
+    assert sorted(decontamination.drop_benchmark_copies(docs, benchmark).collect(), key=str) == clean
+    assert clean and clean[0].asDict().keys() == {"doc_id", "text", "matches"}
+
+
+def test_made_up_elements_share_one_fitted_weight(spark):
+    page = "<body><x-menu{0}>Home</x-menu{0}><article><p>{1}</p></article></body>"
+    pages = spark.createDataFrame([(page.format(i, "plain words " * 20),) for i in range(30)], "html string")
+    weights = main_text.fit_weights(pages)
+    assert weights["other"] < 0 < weights["p"] and not [name for name in weights if name.startswith("x-")]
