@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators.extracts import masked_extract
 from examlake.sources import landing
-from examlake.sources.files import read_csv, read_parquet, schema_table, write_parquet
+from examlake.sources.files import copy_checked, read_csv, read_parquet, schema_table, write_parquet
 from examlake.sources.lake import Lake, scratch_lake
 from examlake.sources.tables import read_table
 from examlake.schema import LANDING_NAMES
@@ -100,13 +100,14 @@ def schema_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_roundtrip_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Landing to processing to consumer: convert, mask, write, and read the consumer dataset back."""
+    """Landing to processing to consumer: convert, mask, write, and read the consumer dataset back.
+
+    The consumer copy is compared with the rows written before anyone reads it.
+    """
     lake = lake or scratch_lake(spark, "zone-roundtrip")
     lines, manifest = _landing(spark, data_dir)
     candidates = convert_landing(spark, lines, manifest, lake)
-    uri = lake.uri("consumer", "masked_extract")
-    write_parquet(masked_extract(candidates), uri)
-    return read_parquet(spark, uri)
+    return copy_checked(masked_extract(candidates), lake.uri("consumer", "masked_extract"))
 
 
 def parquet_overwrite_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,14 @@ class DatasetLostError(RuntimeError):
     """An overwrite failed after the previous content was cleared."""
 
 
+class ConflictingTypesError(ValueError):
+    """Datasets give one column types that no common type holds exactly."""
+
+
+class DamagedCopyError(RuntimeError):
+    """A stored dataset does not hold the rows that were written to it."""
+
+
 def read_csv(
     spark: SparkSession,
     uri: str,
@@ -65,6 +74,38 @@ def read_parquet(spark: SparkSession, uri: str | list[str], merge_schema: bool =
     return spark.read.option("mergeSchema", merge_schema).parquet(*uris)
 
 
+# Types that hold every value of the types before them.
+_WIDER = (
+    (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
+    (T.ByteType(), T.ShortType(), T.IntegerType(), T.DoubleType()),
+    (T.FloatType(), T.DoubleType()),
+)
+
+
+def widest_schema(schemas: Iterable[T.StructType]) -> T.StructType:
+    """All columns of ``schemas``, each with the narrowest type that holds its values in all of them."""
+    found: dict[str, T.DataType] = {}
+    for field in (field for schema in schemas for field in schema):
+        known, new = found.setdefault(field.name, field.dataType), field.dataType
+        if known != new:
+            wider = [max(known, new, key=order.index) for order in _WIDER if known in order and new in order]
+            if not wider:
+                raise ConflictingTypesError(f"{field.name} is {known.simpleString()} and {new.simpleString()}")
+            found[field.name] = wider[0]
+    return T.StructType([T.StructField(name, kind) for name, kind in found.items()])
+
+
+def read_widened(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Several Parquet datasets as one table, numbers widened where the datasets' types differ.
+
+    Each dataset has one schema of its own. All are read in a single scan with
+    the common schema, so filters and column pruning still reach the files;
+    columns that a dataset lacks are NULL. Text against a number, or a long
+    against a double, raises ConflictingTypesError.
+    """
+    return spark.read.schema(widest_schema(spark.read.parquet(uri).schema for uri in uris)).parquet(*uris)
+
+
 def _qualified(spark: SparkSession, path) -> str:
     """The full name of a Hadoop path: relative ones resolved, nothing escaped."""
     conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -120,3 +161,33 @@ def write_parquet(df: DataFrame, uri: str, partition_by: tuple[str, ...] = ()) -
         raise DatasetLostError(
             f"writing {uri} failed and its previous content may be gone; rerun the step"
         ) from exc
+
+
+def _row_digest(columns: list[str]) -> list[Column]:
+    """Number of rows and the sum of their hashes, which does not depend on their order.
+
+    Column positions are hashed too, since the hash passes over NULLs.
+    """
+    cells = [F.struct(F.lit(i), F.col(f"`{name}`").isNull(), F.col(f"`{name}`")) for i, name in enumerate(columns)]
+    return [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cells).cast("decimal(38,0)")).alias("total")]
+
+
+def copy_checked(df: DataFrame, uri: str) -> DataFrame:
+    """Replace the dataset at ``uri`` with ``df``, compare what is stored with what was written, and return it.
+
+    The digest of the written rows is taken while they are written, so the
+    result is computed once; the stored copy is read once more. A copy that
+    differs in any value raises DamagedCopyError.
+    """
+    written = Observation()
+    write_parquet(df.observe(written, *_row_digest(df.columns)), uri)
+    stored = df.sparkSession.read.schema(df.schema).parquet(uri)
+    check_copy(stored, written.get)
+    return stored
+
+
+def check_copy(stored: DataFrame, written: dict) -> None:
+    """Raise DamagedCopyError unless ``stored`` has the digest ``written``."""
+    found = stored.agg(*_row_digest(stored.columns)).first().asDict()
+    if found != written:
+        raise DamagedCopyError(f"{written['n']} rows were written, {found['n']} are stored, or their values differ")

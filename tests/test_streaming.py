@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from examlake.operators import aggregates as agg
@@ -79,6 +81,41 @@ def test_streaming_load_counts_equal_batch_counts(spark):
     assert got.where(F.col("state").isNull()).count() == 1
 
 
+def _stop_and_resume(monkeypatch, module, run):
+    """Run a stream that stops after storing its second batch but before recording it, then run it again."""
+    write, stored = module.write_batch, []
+
+    def stopping(df, root, batch_id):
+        write(df, root, batch_id)
+        stored.append(batch_id)
+        if len(stored) == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(module, "write_batch", stopping)
+    with pytest.raises(StreamingQueryException):
+        run()
+    result = run()
+    assert stored[:3] == [0, 1, 1], "the batch that was not recorded runs again"
+    return sorted(map(tuple, result.collect()), key=str)
+
+
+def test_streaming_profile_resumes_after_a_stop(spark, monkeypatch):
+    lake = scratch_lake(spark, "stream-profile-stop")
+    stream = _deliver(spark, lake.uri("landing", "arrivals"))
+    places = lake.uri("consumer", "totals"), lake.uri("processing", "ckpt")
+    got = _stop_and_resume(monkeypatch, profile, lambda: profile.stream_state_profile(stream, *places))
+    want = sorted(map(tuple, agg.state_profile(current_records(_all_rows(spark))).collect()), key=str)
+    assert len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
+
+
+def test_streaming_load_counts_resume_after_a_stop(spark, monkeypatch):
+    lake = scratch_lake(spark, "stream-loads-stop")
+    stream = _deliver(spark, lake.uri("landing", "arrivals"))
+    places = lake.uri("consumer", "counts"), lake.uri("processing", "ckpt")
+    got = _stop_and_resume(monkeypatch, loads, lambda: loads.stream_daily_load_counts(stream, *places))
+    assert got == sorted(map(tuple, loads.daily_load_counts(_all_rows(spark)).collect()), key=str)
+
+
 REVISION_SCHEMA = "revision_id long, NU_INSCRICAO long, SG_AREA string, NU_NOTA_NOVA double, revised_at timestamp, motivo string"
 
 # Made-up revision messages: out of time order, re-sent whole, a tie on revised_at, one older than its record,
@@ -125,6 +162,24 @@ def test_streaming_revisions_equal_batch_revisions(spark):
     assert by_id[3].NU_NOTA_REDACAO is None and by_id[3].NU_NOTA_LC == 320.0
 
 
+def test_streaming_revisions_resume_after_a_stop(spark, monkeypatch):
+    from examlake.operators.revisions import revised_scores
+    from examlake.streaming import revisions as stream_revisions
+
+    current = current_records(_all_rows(spark).withColumn("NU_NOTA_REDACAO", F.lit(800.0)))
+    lake = scratch_lake(spark, "stream-revisions-stop")
+    root = lake.uri("landing", "revisions")
+    for k, rows in enumerate(MESSAGES):
+        spark.createDataFrame(rows, REVISION_SCHEMA).coalesce(1).write.parquet(f"{root}/{k:04d}")
+    feed = spark.readStream.schema(REVISION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/*")
+    places = lake.uri("processing", "winners"), lake.uri("processing", "ckpt")
+    got = _stop_and_resume(
+        monkeypatch, stream_revisions, lambda: stream_revisions.stream_revision_upsert(feed, current, *places)
+    )
+    want = revised_scores(current, spark.createDataFrame([m for rows in MESSAGES for m in rows], REVISION_SCHEMA))
+    assert got == sorted(map(tuple, want.collect()), key=str)
+
+
 # Made-up delivery files in the landing layout, with the awkward cases a sender produces.
 HEADER = (
     "NU_INSCRICAO;NU_ANO;TP_FAIXA_ETARIA;TP_SEXO;CO_MUNICIPIO_PROVA;NO_MUNICIPIO_PROVA;SG_UF_PROVA;TP_PRESENCA_CN;"
