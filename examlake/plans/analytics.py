@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.operators import places, scores
 from examlake.operators.records import current_records
 from examlake.plans.records import CURRENT_RECORDS_CTE
+from examlake.schema import AREAS, presence, score
 from examlake.sources.tables import read_table
 
 
@@ -18,6 +19,16 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_records(read_table(spark, data_dir, "exam_records"))
 
 
+def _current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current records with only their area scores, the same on every evaluation.
+
+    Jobs that join scores to statistics of these scores evaluate the records
+    twice, so tied versions that differ need a fixed winner.
+    """
+    columns = ["NU_INSCRICAO", "NU_ANO", *map(presence, AREAS), *map(score, AREAS), "loaded_at", "source_file"]
+    return current_records(read_table(spark, data_dir, "exam_records").select(*columns), whole_row_tie_break=True)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
@@ -29,12 +40,12 @@ def score_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_percentile_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent rank of each sat score within its year and area."""
-    return scores.percentile_ranks(_current(spark, data_dir))
+    return scores.percentile_ranks(_current_scores(spark, data_dir))
 
 
 def score_zscore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sat score standardised within its year and area."""
-    return scores.zscores(_current(spark, data_dir))
+    return scores.zscores(_current_scores(spark, data_dir))
 
 
 def score_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
