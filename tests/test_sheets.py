@@ -23,6 +23,12 @@ def _tables(spark, sheets):
     return spark.createDataFrame(rows, ", ".join(columns)), spark.createDataFrame(keys, schema)
 
 
+def test_marks_count_only_where_the_key_has_them(spark):
+    sheets = [(1, KEY), (1, "AB.*é"), (1, ""), (1, KEY + "A"), (1, OTHER)]
+    found = items.objective_scoring(*_tables(spark, sheets)).orderBy("NU_INSCRICAO").collect()
+    assert [row.n_correct for row in found] == [45, 2, 0, 45, 0]
+
+
 def test_best_booklet_has_most_correct_marks_and_the_smallest_code(spark):
     sheets = [(1, KEY), (1, OTHER), (3, OTHER), (3, "ABC"), (1, "BéD"), (1, "")]
     found = items.wrong_booklets(*_tables(spark, sheets)).orderBy("NU_INSCRICAO").collect()
