@@ -39,3 +39,11 @@ def test_sheets_are_marked_once(spark):
     """No filter on the result may mark every sheet a second time."""
     plan = items.wrong_booklets(*_tables(spark, [(1, KEY)]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("_correct_by_key(") == 1
+
+
+def test_discrimination_by_hand(spark):
+    sheets = [(1, KEY), (1, "A"), (1, "." + KEY[1:3])]
+    found = {r["item"]: r.discrimination for r in items.item_discrimination(*_tables(spark, sheets)).collect()}
+    assert abs(found[1] - 0.48266) < 1e-4 and abs(found[4] - 0.9998) < 1e-4 and len(found) == 45
+    alone = items.item_discrimination(*_tables(spark, [(1, KEY)])).collect()
+    assert all(r.discrimination is None for r in alone)
