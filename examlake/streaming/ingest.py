@@ -24,6 +24,7 @@ from examlake.streaming.sinks import BATCH, read_batches, write_batch
 
 LINE_SCHEMA = "source_file string, line_no int, raw binary"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BATCH_BYTES = 1 << 30
 
 
 def landing_stream(spark: SparkSession, arrivals: str, files_per_batch: int = 1) -> DataFrame:
@@ -31,13 +32,17 @@ def landing_stream(spark: SparkSession, arrivals: str, files_per_batch: int = 1)
     return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
 
 
-def delivered_file_stream(spark: SparkSession, landing_uri: str, files_per_batch: int = 1) -> DataFrame:
-    """Names (``path``) of the delivered files arriving under ``landing_uri``; their content is read later."""
+def delivered_file_stream(spark: SparkSession, landing_uri: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Names (``path``) of the delivered files arriving under ``landing_uri``; their content is read later.
+
+    A micro-batch takes the oldest unfinished files up to about ``batch_bytes``, and one file at
+    least, so the number of batches follows the amount of data and not the number of files.
+    """
     return (
         spark.readStream.format("binaryFile")
         .schema(FILE_SCHEMA)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .load(landing_uri)
         .select("path")
     )

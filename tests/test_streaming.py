@@ -231,3 +231,22 @@ def test_file_ingest_stream_equals_batch_parse(spark, tmp_path):
     assert rows[240000000003].TP_SEXO is None
     assert rows[240000000004].TP_SEXO == "F" and rows[240000000004].NU_NOTA_CN == 500.5
     assert rows[240000000004].NO_MUNICIPIO_PROVA == "Niterói"
+
+
+def test_many_small_files_are_ingested_in_one_batch(spark, tmp_path):
+    from examlake.streaming import ingest
+
+    root = tmp_path / "landing"
+    root.mkdir()
+    for n in range(5):
+        (root / f"{n}.csv").write_bytes(FIRST_FILE)
+    schema = "source_file string, delivered_at timestamp, encoding string, delimiter string, declared_rows bigint"
+    lake = scratch_lake(spark, "small-files-test")
+    target = lake.uri("processing", "candidates")
+    ingest.start_incremental_ingest(
+        ingest.delivered_file_stream(spark, str(root)), spark.createDataFrame([], schema), target,
+        lake.uri("processing", "quarantine"), lake.uri("processing", "ckpt"), files_root=str(root),
+    ).awaitTermination()
+    batches = spark.read.parquet(target)
+    assert batches.select("source_file").distinct().count() == 5 and batches.count() == 15
+    assert batches.select("batch_id").distinct().count() == 1
