@@ -86,3 +86,11 @@ def test_calibration_and_abilities_behave(spark, sf001):
     published = area_scores(current_records(spark.read.parquet(f"{sf001}/exam_records.parquet"))).toPandas()
     joined = ab.merge(published, on=["NU_INSCRICAO", "area", "NU_ANO"])
     assert joined.theta.corr(joined.score) > 0.9
+
+
+def test_stored_sheets_of_a_booklet_lie_together(spark, sf001):
+    keys = spark.read.parquet(f"{sf001}/answer_keys.parquet")
+    sheets = irt.response_sheets(current_records(spark.read.parquet(f"{sf001}/exam_records.parquet")), keys)
+    for part in sheets.select("CO_PROVA").rdd.glom().collect():
+        codes = [row.CO_PROVA for row in part]
+        assert codes == sorted(codes)
