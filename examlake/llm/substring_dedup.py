@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from examlake.llm.batches import map_column
 from examlake.llm.fm_index import FmIndex
 from examlake.llm.words import RangeHasher, covered, text_slices
-from examlake.llm.storage import stored
+from examlake.llm.storage import stored_table
 
 WINDOW = 20
 ANCHOR = 8
@@ -152,12 +152,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = cut.select("row.*", F.inline("found.segments"))
     shared = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     place = F.struct("id", "twin", "start")
-    found = found.join(shared, "anchor").transform(stored)
+    found = found.join(shared, "anchor").transform(stored_table)
 
     firsts = (
         found.groupBy("anchor", "content")
         .agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("n").alias("n"))
-        .transform(stored)
+        .transform(stored_table)
     )
     later = (
         found.join(firsts.where("times > 1").select("anchor", "content", "first"), ["anchor", "content"])
@@ -166,7 +166,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
     several = firsts.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1").select("anchor")
-    open_segments = firsts.join(several, "anchor").select("first.*", "n", "anchor").transform(stored)
+    open_segments = firsts.join(several, "anchor").select("first.*", "n", "anchor").transform(stored_table)
     total = open_segments.agg(F.sum(F.col("n") + WINDOW - 1)).first()[0] or 0
     wanted = open_segments.groupBy("id", "twin").agg(
         F.collect_list(F.struct("start", "n", "anchor")).alias("wanted")
@@ -188,7 +188,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .sortWithinPartitions("id", "twin", "start")
     )
     matched = shards.select("id", "twin", "start", "words").mapInArrow(_search_shard, later.schema)
-    return later.unionByName(matched).transform(stored)
+    return later.unionByName(matched).transform(stored_table)
 
 
 def _without(column: pa.Array) -> list[list]:

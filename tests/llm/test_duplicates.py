@@ -12,7 +12,7 @@ from examlake.llm import similarity_join
 from examlake.llm.components import connected_components
 from examlake.llm.line_dedup import remove_repeated_lines
 from examlake.llm.similarity_join import shingles, similarity_classes
-from examlake.llm.substring_dedup import remove_repeated_passages
+from examlake.llm.substring_dedup import remove_repeated_passages, repeated_passages
 
 SCHEMA = "doc_id long, text string, found int, row string"
 
@@ -86,6 +86,22 @@ def test_passages_match_brute_force(spark):
     assert sum(removed for _, removed, _ in expected.values()) > 1000
 
 
+def test_passages_leave_no_shuffle_files_behind(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    passage = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(i, f"{passage} end{i % 3}") for i in range(12)], "doc_id long, text string")
+    before = shuffles()
+    found = repeated_passages(docs)
+    assert not shuffles() - before
+    assert {row.id for row in found.collect()} == set(range(1, 12))
+
+
+
 def test_similarity_classes_match_brute_force(spark):
     rng = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyz"
