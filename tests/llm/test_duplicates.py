@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -97,6 +98,9 @@ def test_passages_leave_no_shuffle_files_behind(spark):
     docs = spark.createDataFrame([(i, f"{passage} end{i % 3}") for i in range(12)], "doc_id long, text string")
     before = shuffles()
     found = repeated_passages(docs)
+    end = time.monotonic() + 20  # Spark may remove the files a little later
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.2)
     assert not shuffles() - before
     assert {row.id for row in found.collect()} == set(range(1, 12))
 
