@@ -17,8 +17,11 @@ table gives an empty result.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain, count, islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +35,9 @@ from examlake.llm.storage import stored
 SEQUENCE_TOKENS = 2048
 #: Lengths are planned in steps of so many tokens, rounded up.
 STEP = 8
-CACHED_WORDS = 400_000
-_JOINED_WORDS = 2000
-_SIGNS = ".,;:!?"
+#: A worker that knows more words than this starts anew with the next texts.
+CACHED_WORDS = 600_000
+_JOINED_WORDS = 20
 #: Pieces of one length are numbered in groups of about this many rows.
 GROUP_ROWS = 200_000
 LEAST_GROUPS = 64
@@ -44,16 +47,23 @@ class WordTokenizer:
     """Encodes texts with a vocabulary that drops white space, one distinct word at a time.
 
     Tokens never reach over white space in such a vocabulary, so a text's tokens are those
-    of its words. Words seen before are looked up; sent to a worker as a
-    broadcast value, the tokenizer keeps them from task to task.
+    of its words. Words are numbered when first seen, and one array holds the tokens of all of them;
+    a text is put together from it by its words' numbers. Sent to a worker as a
+    broadcast value, the tokenizer keeps its words from task to task.
     """
 
     def __init__(self, vocabulary: str, end_token: int) -> None:
-        self._vocabulary, self._end = vocabulary, np.array([end_token], dtype="<u4").tobytes()
-        self._encode, self._known = None, {}
+        self._vocabulary, self._end, self._encode = vocabulary, end_token, None
+        self._forget()
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_encode": None, "_known": {}}
+    def __reduce__(self) -> tuple:
+        return WordTokenizer, (self._vocabulary, self._end)
+
+    def _forget(self) -> None:
+        # The end of a text is word 0, written None.
+        self._numbers: dict[str | None, int] = defaultdict(count(1).__next__, {None: 0})
+        self._ids = np.array([self._end], dtype="<u4")
+        self._start, self._size = np.array([0]), np.array([1])
 
     def _load(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -68,43 +78,58 @@ class WordTokenizer:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
+    def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text starts and the last one ends."""
+        found = [e.ids for e in self._encode(texts, add_special_tokens=False)]
+        bounds = np.cumsum([0, *map(len, found)])
+        return np.fromiter(chain.from_iterable(found), dtype="<u4", count=int(bounds[-1])), bounds
+
     def _learn(self, words: list[str]) -> None:
+        """Add the tokens of new words, given in the order of their numbers."""
         if self._encode is None:
             self._load()
-        # Signs behind a letter are words of their own to the vocabulary.
-        known, bare = self._known, {}
-        for word in words:
-            core = word.rstrip(_SIGNS)
-            bare[word] = core if core != word and core[-1:].isalpha() else word
-        new = {part for word, core in bare.items() for part in (core, word[len(core) :])} - known.keys()
-        letters = [word for word in new if word.isalpha()]
-        for start in range(0, len(letters), _JOINED_WORDS):
-            self._learn_letters(letters[start : start + _JOINED_WORDS])
-        self._learn_each([word for word in new if word not in known])
-        known.update((word, known[core] + known[word[len(core) :]]) for word, core in bare.items() if core != word)
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters only as one text: each gives one token that ends a word."""
-        ids = np.array(self._encode([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = 4 * np.flatnonzero(self._ends_word[ids]) + 4
-        if len(ends) == len(words):
-            packed, cuts = ids.tobytes(), ends.tolist()
-            self._known.update(zip(words, [packed[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
-
-    def _learn_each(self, words: list[str]) -> None:
-        found = self._encode(words, add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, found, strict=True))
+        # To the vocabulary, letters are one word and signs behind them another; each ends with a token that says so.
+        cores = [word.rstrip(punctuation) for word in words]
+        parts = np.array([core.isalpha() and 1 + (core != word) for core, word in zip(cores, words)], dtype=int)
+        start, size = np.zeros(len(words), dtype=int), np.full(len(words), -1)
+
+        # Such words are encoded joined. A text of them with just as many ends can be cut at these.
+        plain = np.flatnonzero(parts)
+        first = np.arange(0, len(plain), _JOINED_WORDS)
+        names = [words[i] for i in plain.tolist()]
+        ids, bounds = self._tokens([" ".join(names[i : i + _JOINED_WORDS]) for i in first.tolist()])
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        wanted = np.cumsum(parts[plain])
+        before = np.append(0, wanted)[np.append(first, len(plain))]
+        seen = np.searchsorted(ends, bounds, side="right") - 1
+        good = (np.diff(seen) == np.diff(before)) & (ends[seen[:-1]] == bounds[:-1]) & (ends[seen[1:]] == bounds[1:])
+        text = np.arange(len(plain)) // _JOINED_WORDS
+        rows = np.flatnonzero(good[text])
+        last = wanted[rows] + (seen[:-1] - before[:-1])[text[rows]]
+        start[plain[rows]] = ends[last - parts[plain[rows]]]
+        size[plain[rows]] = ends[last] - ends[last - parts[plain[rows]]]
+
+        alone = np.flatnonzero(size < 0)
+        own_ids, bounds = self._tokens([words[i] for i in alone.tolist()])
+        start[alone], size[alone] = len(ids) + bounds[:-1], np.diff(bounds)
+        self._start = np.concatenate([self._start, len(self._ids) + start])
+        self._size = np.concatenate([self._size, size])
+        self._ids = np.concatenate([self._ids, ids, own_ids])
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Packed little-endian 32-bit token ids of each text, the end token last."""
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*parts)
-        if len(self._known) > CACHED_WORDS:  # keep the words in use
-            self._known = {word: self._known[word] for word in new & self._known.keys()}
-        if new := new - self._known.keys():
-            self._learn(list(new))
-        known = self._known.__getitem__
-        return [b"".join(map(known, words)) + self._end for words in parts]
+        if len(self._numbers) > CACHED_WORDS:
+            self._forget()
+        words = [[*text.replace("\n", " ").split(" "), None] for text in texts]
+        text_end = np.cumsum([len(own) for own in words], dtype=int)
+        numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(words)), dtype=int)
+        if len(self._numbers) > len(self._start):
+            self._learn(list(islice(self._numbers, len(self._start), None)))
+        size = self._size[numbers]
+        end = np.cumsum(size)
+        place = np.repeat(self._start[numbers] - end + size, size) + np.arange(size.sum())
+        packed, cuts = self._ids[place].tobytes(), (4 * end[text_end - 1]).tolist()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
 
 
 def cut_into_pieces(

@@ -49,6 +49,21 @@ def test_pieces_hold_the_tokens_of_the_library(docs):
         assert {p.doc_tokens for p in pieces if p.id == i} == {len(found[i])}
 
 
+def test_words_with_signs_behind_them_are_encoded_joined():
+    library = Tokenizer.from_str(read_vocabulary(name=WORD_VOCABULARY))
+    tokenizer, given = packing.WordTokenizer(read_vocabulary(name=WORD_VOCABULARY), 1), []
+    tokenizer._load()
+    encode = tokenizer._encode
+    tokenizer._encode = lambda texts, **options: given.extend(texts) or encode(texts, **options)
+    # Made-up words, one of which falls apart when put in lower case.
+    words = [f"{a}o{b}{sign}" for a in "bcdfg" for b in "lmnpr" for sign in ("", ",", "***", "&&")]
+    text = " ".join([*words, "doİt,", "it's", *words])
+    assert np.frombuffer(tokenizer.encode([text])[0], dtype="<u4").tolist() == [
+        *library.encode(text, add_special_tokens=False).ids, 1
+    ]
+    assert len(given) < len(words) / 2
+
+
 def test_packed_sequences_are_gapless_and_hold_every_piece(spark):
     lengths = [1 + i * 37 % 512 for i in range(900)] + [512] * 600
     ids = [np.full(n, i, dtype="<u4").tobytes() for i, n in enumerate(lengths)]
