@@ -38,6 +38,8 @@ from examlake.llm.storage import stored
 CACHED_WORDS = 400_000
 #: Words are aligned in blocks of about this many characters.
 BLOCK_CHARS = 1 << 16
+#: The vocabularies read the words of a block in texts of a few words: long texts take them longer by the word.
+_JOINED_WORDS = 20
 #: The most id pairs that a worker holds at once; more are counted in further passes over the texts.
 PAIRS_AT_ONCE = 8_000_000
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)").split
@@ -84,34 +86,50 @@ class WordAligner:
         return self
 
     def align(self, words: list[str]) -> Iterator["AlignedWords"]:
-        """Align words without U+2581, in blocks that are joined again by lone spaces."""
-        for word in words:
-            if word[0].isspace() or word[-1].isspace():  # would not keep to itself next to a space
-                yield self._align([word])
-        yield from map(
-            self._align, text_groups((w for w in words if not (w[0].isspace() or w[-1].isspace())), BLOCK_CHARS)
-        )
+        """Align words without U+2581, in blocks."""
+        return map(self._align, text_groups(words, BLOCK_CHARS))
 
     def _align(self, words: list[str]) -> "AlignedWords":
-        text = " ".join(words)
-        data = b" " + text.encode()
-        first = self._first.encode(" " + text, add_special_tokens=False)
-        second = self._second.encode(text, return_type="proto").pieces
-        a, b = np.array(first.ids), np.array([p.id for p in second])
+        texts = list(_joined(words))
+        data = "".join([" " + text for text in texts]).encode()
+        first = self._first.encode_batch([" " + text for text in texts], add_special_tokens=False)
+        second = [x.pieces for x in self._second.encode(texts, return_type="proto", num_threads=1)]
+        a = np.array([i for x in first for i in x.ids])
+        b = np.array([p.id for x in second for p in x])
         for ids, token_bytes in ((a, self._first_bytes), (b, self._second_bytes)):
             if data != b"".join([token_bytes[i] for i in ids.tolist()]):
                 raise ValueError("a vocabulary changes texts; both must spell every character")
 
         # The first one's cuts count characters: look up the first byte of each.
-        char_start = np.flatnonzero((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80)
-        a_end = np.array(first.offsets)[:, 1]
+        char_start = np.append(np.flatnonzero((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80), len(data))
+        text_start = np.cumsum([0, *[len(text) + 1 for text in texts]])[:-1]
+        a_end = np.array([end for x in first for _, end in x.offsets])
+        a_end += np.repeat(text_start, [len(x.ids) for x in first])
         in_character = np.append(a_end[:-1] == a_end[1:], False)  # the next token ends in the same one
-        a_cut = _refine(np.append(char_start, len(data))[a_end], ~in_character, a, self._first_size)
-        b_cut = _refine(np.array([p.end for p in second]) + 1, ~self._is_byte[b], b, self._second_size)
+        a_cut = _refine(char_start[a_end], ~in_character, a, self._first_size)
+        b_end = np.array([p.end for x in second for p in x]) + 1
+        b_end += np.repeat(char_start[text_start], [len(x) for x in second])
+        b_cut = _refine(b_end, ~self._is_byte[b], b, self._second_size)
         size = np.array([len(word.encode()) + 1 for word in words])
         return AlignedWords(words, np.cumsum(size), a, a_cut, b, b_cut, self._names)
 
 
+def _joined(words: list[str]) -> Iterator[str]:
+    """Words joined by lone spaces, a few to a text. One with white space at an end stays alone: it would not keep to itself."""
+    text: list[str] = []
+    for word in words:
+        alone = word[0].isspace() or word[-1].isspace()
+        if text and (alone or len(text) == _JOINED_WORDS):
+            yield " ".join(text)
+            text = []
+        if alone:
+            yield word
+        else:
+            text.append(word)
+    if text:
+        yield " ".join(text)
+
+
 def _refine(cuts: np.ndarray, exact: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Replace the cuts that are not ``exact`` by the last exact one plus the bytes decoded since."""
     if exact.all():

@@ -137,6 +137,15 @@ def _expected_alignment(first: Tokenizer, second: SentencePieceProcessor, tokens
     return groups, links
 
 
+def test_words_with_white_space_at_an_end_share_a_block():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY), "rb") as file:
+        aligner = token_alignment.WordAligner(read_vocabulary(), file.read()).load()
+    words = [" one", "two", "three\n", "four"]
+    (block,) = aligner.align(words)
+    alone = [aligned for word in words for aligned in aligner.align([word])]
+    assert block.texts == words and block.groups() == [group for one in alone for group in one.groups()]
+
+
 def test_alignment_equals_a_walk_over_whole_encodings(docs):
     byte_level = read_vocabulary()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY), "rb") as file:
