@@ -8,8 +8,9 @@ character is split between tokens; there the decoded bytes of the tokens give th
 place. Cuts that both share divide the tokens into groups, and every stretch
 between neighbouring cuts of either links the two tokens that cover it.
 
-No token of either reaches over a lone space between two other characters, so
-each distinct word is aligned once and looked up after that.
+No token of either reaches over a lone space or line end between two other characters, or
+from a letter to a sign that no piece has behind a letter. Texts are split there, and each
+distinct word is aligned once and looked up after that.
 
 A text that is NULL or empty, or that the pieces do not spell (they write a space as
 U+2581, so a text that holds this character comes back changed), has no tokens: its
@@ -22,11 +23,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +43,13 @@ BLOCK_CHARS = 1 << 16
 _JOINED_WORDS = 20
 #: The most id pairs that a worker holds at once; more are counted in further passes over the texts.
 PAIRS_AT_ONCE = 8_000_000
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)").split
+#: Texts are split into words in parts of about this size: large ones to count words, small ones to write out groups.
+COUNTED_BYTES = 1 << 23
+READ_BYTES = 1 << 21
+_WHITE, _LETTER = (np.array([i < 128 and test(chr(i)) for i in range(256)]) for test in (str.isspace, str.isalpha))
+_SEPARATOR = np.isin(np.arange(256), [ord(" "), ord("\n")])
+_SPACE_AND_NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+_WIDE_SPACES = re.compile("|".join(c for c in map(chr, range(128, 1 << 16)) if c.isspace()).encode()).finditer
 _ID_BITS = 32
 
 
@@ -85,12 +92,19 @@ class WordAligner:
         self._loaded = True
         return self
 
-    def align(self, words: list[str]) -> Iterator["AlignedWords"]:
-        """Align words without U+2581, in blocks."""
-        return map(self._align, text_groups(words, BLOCK_CHARS))
+    def align(self, words: list[str], behind: str = "") -> Iterator["AlignedWords"]:
+        """Align words without U+2581, in blocks. All have a space before them, or else the word ``behind``."""
+        return (self._align(block, behind) for block in text_groups(words, BLOCK_CHARS))
 
-    def _align(self, words: list[str]) -> "AlignedWords":
-        texts = list(_joined(words))
+    def align_split(self, words: list[str]) -> Iterator["AlignedWords"]:
+        """Align words as a ``WordSplitter`` returns them, in blocks and another order."""
+        for found in self.align([word[1:] for word in words if word[0] == " "]):
+            found.texts = [" " + word for word in found.texts]
+            yield found
+        yield from self.align([word for word in words if word[0] != " "], behind="a")
+
+    def _align(self, words: list[str], behind: str) -> "AlignedWords":
+        texts = list(_joined([behind + word for word in words] if behind else words))
         data = "".join([" " + text for text in texts]).encode()
         first = self._first.encode_batch([" " + text for text in texts], add_special_tokens=False)
         second = [x.pieces for x in self._second.encode(texts, return_type="proto", num_threads=1)]
@@ -111,7 +125,9 @@ class WordAligner:
         b_end += np.repeat(char_start[text_start], [len(x) for x in second])
         b_cut = _refine(b_end, ~self._is_byte[b], b, self._second_size)
         size = np.array([len(word.encode()) + 1 for word in words])
-        return AlignedWords(words, np.cumsum(size), a, a_cut, b, b_cut, self._names)
+        ends = np.cumsum(size + len(behind.encode()))
+        starts = ends - size + (1 if behind else 0)
+        return AlignedWords(words, starts, ends, a, a_cut, b, b_cut, self._names)
 
 
 def _joined(words: list[str]) -> Iterator[str]:
@@ -143,7 +159,7 @@ def _refine(cuts: np.ndarray, exact: np.ndarray, ids: np.ndarray, sizes: np.ndar
 class AlignedWords:
     """Words with the tokens of both vocabularies, cut places and links."""
 
-    def __init__(self, texts, ends, a, a_cut, b, b_cut, names) -> None:
+    def __init__(self, texts, starts, ends, a, a_cut, b, b_cut, names) -> None:
         self.texts, self._names = texts, names
         self._a, self._b = a, b
         in_b = np.zeros(ends[-1] + 1, dtype=bool)
@@ -152,13 +168,13 @@ class AlignedWords:
         in_any[a_cut] = True
         cuts = np.flatnonzero(in_any)
         left, right = np.searchsorted(a_cut, cuts), np.searchsorted(b_cut, cuts)
-        #: Linked ids, the second one in the high bits, and the first link of each word.
+        #: Linked ids, the second one in the high bits, and where the links of each word start and end.
         self.links = b[right] << _ID_BITS | a[left]
-        self.bounds = np.concatenate([[0], np.searchsorted(cuts, ends, side="right")]).astype(int)
+        self.bounds = np.searchsorted(cuts, [starts, ends], side="right")
         self._shared = a_cut[in_b[a_cut]]
         self._a_to = np.searchsorted(a_cut, self._shared, side="right")
         self._b_to = np.searchsorted(b_cut, self._shared, side="right")
-        self._word_to = np.searchsorted(self._shared, ends, side="right")
+        self._words = np.searchsorted(self._shared, [starts, ends], side="right")
 
     def groups(self) -> list[str]:
         """Per word, ids of both sides by group: ``a1,a2|b1;a3|b2``."""
@@ -169,47 +185,93 @@ class AlignedWords:
             f"{a[i]}|{b[k]}" if j == i + 1 and m == k + 1 else f"{','.join(a[i:j])}|{','.join(b[k:m])}"
             for i, j, k, m in zip([0, *a_to], a_to, [0, *b_to], b_to)
         ]
-        word_to = self._word_to.tolist()
-        return [";".join(parts[i:j]) for i, j in zip([0, *word_to], word_to)]
+        return [";".join(parts[i:j]) for i, j in zip(*self._words.tolist())]
 
     def counts(self) -> np.ndarray:
         """Per word: tokens of both sides, groups and links."""
-        edges = np.concatenate([[0], self._word_to])
-        a, b = np.append(0, self._a_to)[edges], np.append(0, self._b_to)[edges]
-        return np.stack([np.diff(x) for x in (a, b, edges, self.bounds)], axis=1)
+        a, b = np.append(0, self._a_to)[self._words], np.append(0, self._b_to)[self._words]
+        return np.stack([end - start for start, end in (a, b, self._words, self.bounds)], axis=1)
+
+
+def _parts(batch: pa.RecordBatch, column: int, part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose texts in ``column`` take about ``part_bytes``; a longer text is not cut."""
+    size = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=int)
+    cuts = (np.flatnonzero(np.diff(size // part_bytes)) + 1).tolist()
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
+class WordSplitter:
+    """Splits texts where no token of either vocabulary reaches over."""
+
+    def __init__(self, pieces: bytes) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_proto=pieces)
+        unwritten = model.is_byte, model.is_control, model.is_unknown
+        written = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not any(test(i) for test in unwritten)]
+        joined = {sign for piece in written for sign in re.findall("(?<=[A-Za-z])[^A-Za-z]", piece)}
+        signs = [i < 128 and not (chr(i).isalpha() or chr(i).isspace() or chr(i) in joined) for i in range(256)]
+        self._is_sign = np.array(signs)
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, with the space before them if any, and the n + 1 offsets of each text's words."""
+        texts, space, nothing = texts.cast(pa.large_string()).fill_null(""), *_SPACE_AND_NOTHING
+        has_tokens = pc.and_not(pc.not_equal(texts, ""), pc.match_substring(texts, "\u2581"))
+        spaced = pc.if_else(has_tokens, pc.binary_join_element_wise(space, texts, nothing), nothing)
+        _, offsets, data = spaced.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[spaced.offset :][: len(spaced) + 1]
+        data = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+
+        white = _WHITE[data]
+        for found in _WIDE_SPACES(data):
+            white[found.start() : found.end()] = True
+        starts = np.zeros(len(data), dtype=bool)
+        starts[1:-1] = _SEPARATOR[data[1:-1]] & ~white[:-2] & ~white[2:]
+        starts[1:] |= _LETTER[data[:-1]] & self._is_sign[data[1:]]
+        starts[offsets[:-1][np.diff(offsets) > 0]] = True
+        bounds = np.append(np.flatnonzero(starts), len(data))
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        return words, np.searchsorted(bounds, offsets)
+
+
+def count_words(docs: DataFrame, splitter: WordSplitter, text_col: str = "text") -> DataFrame:
+    """How often each word stands in all texts: ``word``, as split, and ``n``."""
 
+    def count(batches):
+        for batch in batches:
+            for part in _parts(batch, 0, COUNTED_BYTES):
+                words, times = splitter.split(part.column(0))[0].value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([words.cast(pa.string()), times], ["word", "n"])
 
-def _words(column: pa.Array) -> Iterator[list[list[str]]]:
-    for texts in text_groups(x.as_py() or "" for x in column):
-        yield [_LONE_SPACE(text) if text and "\u2581" not in text else [] for text in texts]
+    counted = docs.select(F.col(f"`{text_col}`")).mapInArrow(count, "word string, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def count_links(docs: DataFrame, byte_level: str, pieces: bytes, text_col: str = "text") -> DataFrame:
-    """How often each two ids are linked in all texts: ``pair`` (second id << 32 | first id) and ``n``."""
-    aligner = docs.sparkSession.sparkContext.broadcast(WordAligner(byte_level, pieces))
+    """How often each two ids are linked in all texts: ``pair`` (second id << 32 | first id) and ``n``.
 
-    def summed(words: Counter) -> pa.RecordBatch:
-        links, times = [np.zeros(0, dtype=int)], [np.zeros(0, dtype=int)]
-        for found in aligner.value.load().align(list(words)):
-            links.append(found.links)
-            times.append(np.repeat([words[text] for text in found.texts], np.diff(found.bounds)).astype(int))
-        pairs, place = np.unique(np.concatenate(links), return_inverse=True)
-        sums = np.zeros(len(pairs), dtype=int)
-        np.add.at(sums, place, np.concatenate(times))
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(sums)], ["pair", "n"])
+    Words are counted first, so each is aligned once however many texts hold it.
+    """
+    aligner = docs.sparkSession.sparkContext.broadcast(WordAligner(byte_level, pieces))
 
     def count(batches):
-        seen: Counter = Counter()
         for batch in batches:
-            for group in _words(batch.column(0)):
-                for words in group:
-                    seen.update(words)
-                if len(seen) > CACHED_WORDS:
-                    yield summed(seen)
-                    seen.clear()
-        yield summed(seen)
-
-    counted = docs.select(F.col(f"`{text_col}`")).mapInArrow(count, "pair long, n long")
+            times = dict(zip(*(column.to_pylist() for column in batch.columns)))
+            links, linked = [np.zeros(0, dtype=int)], [np.zeros(0, dtype=int)]
+            with no_collection():
+                for found in aligner.value.load().align_split(list(times)):
+                    first, last = found.bounds
+                    word = np.repeat(np.arange(len(first)), last - first)
+                    links.append(found.links[np.arange(len(word)) + (last - np.cumsum(last - first))[word]])
+                    linked.append(np.array([times[text] for text in found.texts])[word])
+            pairs, place = np.unique(np.concatenate(links), return_inverse=True)
+            sums = np.zeros(len(pairs), dtype=int)
+            np.add.at(sums, place, np.concatenate(linked))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(sums)], ["pair", "n"])
+
+    counted = count_words(docs, WordSplitter(pieces), text_col).mapInArrow(count, "pair long, n long")
     return counted.groupBy("pair").agg(F.sum("n").alias("n"))
 
 
@@ -219,22 +281,28 @@ class LinkScores:
     Sent to a worker as a broadcast value, it keeps the words it has seen from task to task.
     """
 
-    def __init__(self, aligner: WordAligner, pairs: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, aligner: WordAligner, splitter: WordSplitter, pairs: np.ndarray, counts: np.ndarray) -> None:
         order = np.argsort(pairs)
-        self._aligner, self._pairs, self._counts = aligner, pairs[order], counts[order]
+        self._aligner, self._splitter = aligner, splitter
+        self._pairs, self._counts = pairs[order], counts[order]
         self._best = np.zeros(int(pairs.max() >> _ID_BITS) + 1 if len(pairs) else 1, dtype=int)
         np.maximum.at(self._best, self._pairs >> _ID_BITS, self._counts)
-        self._forget()
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_place": {}, "_groups": [], "_numbers": np.zeros((0, 6), dtype=int)}
-
-    def _forget(self) -> None:
-        self.__dict__ |= {"_place": {}, "_groups": [], "_numbers": np.zeros((0, 6), dtype=int)}
+        # Of known words: their places, groups and numbers, and the places of those that came again.
+        self._place: dict[str, int] = {}
+        self._groups: list[str] = []
+        self._numbers = np.zeros((0, 6), dtype=int)
+        self._again: set[int] = set()
+
+    def _keep(self, places: list[int]) -> None:
+        """Forget all words but those at ``places``."""
+        words = list(self._place)
+        self._place = {words[place]: i for i, place in enumerate(places)}
+        self._groups = [self._groups[place] for place in places]
+        self._numbers, self._again = self._numbers[places], set()
 
     def _learn(self, words: list[str]) -> None:
         numbers = [self._numbers]
-        for found in self._aligner.load().align(words):
+        for found in self._aligner.load().align_split(words):
             self._place.update(zip(found.texts, range(len(self._groups), len(self._groups) + len(found.texts))))
             self._groups += found.groups()
             count = np.zeros(len(found.links), dtype=int)
@@ -242,22 +310,30 @@ class LinkScores:
                 place = np.minimum(np.searchsorted(self._pairs, found.links), len(self._pairs) - 1)
                 count = np.where(self._pairs[place] == found.links, self._counts[place], 0)
             best = (count > 0) & (count == self._best[np.minimum(found.links >> _ID_BITS, len(self._best) - 1)])
-            sums = [np.diff(np.append(0, np.cumsum(x))[found.bounds]) for x in (best, count)]
+            first, last = found.bounds
+            sums = [x[last] - x[first] for x in (np.append(0, np.cumsum(x)) for x in (best, count))]
             numbers.append(np.column_stack([found.counts(), *sums]))
         self._numbers = np.concatenate(numbers)
 
-    def read(self, texts: list[list[str]]) -> tuple[np.ndarray, list[str]]:
-        """Per text, given as words: its six numbers, and its groups."""
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Per text: its six numbers, and its groups."""
         if len(self._groups) > CACHED_WORDS:
-            self._forget()
-        if new := set().union(*texts) - self._place.keys():
-            self._learn(list(new))
-        numbers, groups = np.zeros((len(texts), 6), dtype=int), []
-        for i, words in enumerate(texts):
-            places = list(map(self._place.__getitem__, words))
-            numbers[i] = self._numbers[places].sum(axis=0)
-            groups.append(";".join(map(self._groups.__getitem__, places)))
-        return numbers, groups
+            # Words that came again are likely to do so once more.
+            self._keep(sorted(self._again) if len(self._again) < CACHED_WORDS // 2 else [])
+        words, bounds = self._splitter.split(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        places = [self._place.get(word, -1) for word in distinct]
+        self._again.update(places)
+        self._again.discard(-1)
+        if new := [word for word, place in zip(distinct, places) if place < 0]:
+            self._learn(new)
+            places = [self._place[word] if place < 0 else place for word, place in zip(distinct, places)]
+        sums = np.zeros((len(words) + 1, 6), dtype=int)
+        np.cumsum(self._numbers[places][coded.indices.to_numpy()], axis=0, out=sums[1:])
+        groups = pa.array([self._groups[place] for place in places], pa.large_string()).take(coded.indices)
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(bounds, groups), pa.scalar(";", pa.large_string()))
+        return np.diff(sums[bounds], axis=0), joined
 
 
 def align_tokens(
@@ -277,7 +353,7 @@ def align_tokens(
     often), ``count_sum`` (the corpus-wide counts of all links) and ``groups``, written ``a1,a2|b1;a3|b2``.
     """
     keep = docs.columns if keep is None else keep
-    context = docs.sparkSession.sparkContext
+    context, splitter = docs.sparkSession.sparkContext, WordSplitter(pieces)
     counts = stored(count_links(docs, byte_level, pieces, text_col))
     parts = max(1, -(-counts.count() // pairs_at_once))
     row = F.struct(*[F.col(f"`{name}`") for name in keep]).alias("row")
@@ -289,7 +365,7 @@ def align_tokens(
     for part in range(parts):
         own = counts.where(F.pmod(F.shiftright("pair", _ID_BITS), F.lit(parts)) == part).toArrow()
         scores = context.broadcast(
-            LinkScores(WordAligner(byte_level, pieces), own["pair"].to_numpy(), own["n"].to_numpy())
+            LinkScores(WordAligner(byte_level, pieces), splitter, own["pair"].to_numpy(), own["n"].to_numpy())
         )
         found = _add_scores(found, scores, done if part == parts - 1 else None)
     return found
@@ -301,19 +377,16 @@ def _add_scores(docs: DataFrame, scores, done: T.StructType | None) -> DataFrame
 
     def add(batches):
         for batch in batches:
-            row = 0
-            for texts in _words(batch.column(1)):
-                part = batch.slice(row, len(texts))
+            for part in _parts(batch, 1, READ_BYTES):
                 with no_collection():
-                    numbers, groups = scores.value.read(texts)
+                    numbers, groups = scores.value.read(part.column(1))
                 numbers[:, 4] += part.column(2).to_numpy()
                 numbers[:, 5] += part.column(3).to_numpy()
                 columns = [pa.array(numbers[:, i]) for i in range(6)]
                 if done:
-                    found = pa.StructArray.from_arrays([*columns, pa.array(groups, pa.string())], done.fieldNames())
+                    found = pa.StructArray.from_arrays([*columns, groups.cast(pa.string())], done.fieldNames())
                     yield pa.RecordBatch.from_arrays([part.column(0), found], schema.names)
                 else:
                     yield pa.RecordBatch.from_arrays([*part.columns[:2], *columns[4:]], schema.names)
-                row += len(texts)
 
     return docs.mapInArrow(add, schema)

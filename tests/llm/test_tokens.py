@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -146,6 +147,34 @@ def test_words_with_white_space_at_an_end_share_a_block():
     assert block.texts == words and block.groups() == [group for one in alone for group in one.groups()]
 
 
+def test_texts_share_words_whatever_signs_stand_behind(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY), "rb") as file:
+        splitter = token_alignment.WordSplitter(file.read())
+    texts = ["one, two.\nOne* two  one's", None, "one"]
+    words, bounds = splitter.split(pa.array(texts))
+    expected = [" one", ",", " two", ".", "\nOne", "*", " two  one", "'s", " one"]
+    assert words.to_pylist() == expected and bounds.tolist() == [0, 8, 8, 9]
+    table = spark.createDataFrame([(text,) for text in texts], "text string").repartition(3)
+    counted = token_alignment.count_words(table, splitter).collect()
+    assert sorted((r.word, r.n) for r in counted) == sorted(Counter(expected).items())
+
+
+def test_forgotten_words_are_read_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY), "rb") as file:
+        pieces = file.read()
+    aligner, splitter = token_alignment.WordAligner(read_vocabulary(), pieces), token_alignment.WordSplitter(pieces)
+    pairs = np.zeros(0, dtype=int)
+    texts = [pa.array([f"one two, {word} {word}*"]) for word in ("three", "four", "five", "three", "six", "two")]
+    scores = token_alignment.LinkScores(aligner, splitter, pairs, pairs)
+    expected = [scores.read(text) for text in texts]
+    for limit in (0, 4, 9):
+        monkeypatch.setattr(token_alignment, "CACHED_WORDS", limit)
+        scores = token_alignment.LinkScores(aligner, splitter, pairs, pairs)
+        for text, (numbers, groups) in zip(texts, expected, strict=True):
+            found = scores.read(text)
+            assert (found[0] == numbers).all() and found[1] == groups
+
+
 def test_alignment_equals_a_walk_over_whole_encodings(docs):
     byte_level = read_vocabulary()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY), "rb") as file:
